@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscore.plans.sightings import is_keyed, unkeyed_reason
+from firmscore.plans.sightings import is_header, unkeyed_reason
 from firmscore.schema import REGISTRY, CompanyTable
 from firmscore.sources.csv_files import reading_options
 from firmscore.sources.files import Location
@@ -17,6 +17,7 @@ from firmscore.sources.workspace import Scratch
 
 LOAD_NO = "load_no"
 SOURCE_FILE = "source_file"
+BROKEN_LINE = "broken_line"
 
 _WRONG_HEADER = re.compile(r"CSV header .*?CSV file: (\S+)", re.DOTALL)
 
@@ -31,29 +32,31 @@ def load_exports(
 ) -> DataFrame:
     """Add the files of `exports_path` that are not loaded yet to a catalog table, and return it.
 
-    Stray header lines and rows without keys go to `<catalog_table>_quarantine`, with their file and
-    the reason. Both tables, and the record of loaded files, live below `warehouse_path`. Each load
-    is one partition of both, so a load that is repeated after a stop replaces its own rows.
+    Stray header lines, malformed lines and rows without keys go to `<catalog_table>_quarantine`,
+    with their file and the reason. Both tables, and the record of loaded files, live below
+    `warehouse_path`. Each load is one partition of both, so a load that is repeated after a stop
+    replaces its own rows.
 
     A file whose header does not fit the table's schema raises `SchemaError`, and nothing of that
     load is written until the file is corrected or taken away.
     """
+    is_malformed = F.isnotnull(BROKEN_LINE) & ~is_header()
+    reason = F.when(is_malformed, "malformed").otherwise(unkeyed_reason())
 
     def load(batch: DataFrame, load_no: int) -> None:
         with Scratch(spark, "exports") as scratch:
-            rows = scratch.materialize(batch)
+            rows = scratch.materialize(batch).withColumn("reason", reason)
             parts = {
-                catalog_table: rows.where(is_keyed()).drop(SOURCE_FILE),
-                quarantine_of(catalog_table): rows.where(~is_keyed()).withColumn(
-                    "reason", unkeyed_reason()
-                ),
+                catalog_table: rows.where(F.isnull("reason")).select(*table.columns),
+                quarantine_of(catalog_table): rows.where(F.isnotnull("reason")),
             }
             for name, part in parts.items():
                 _replace_load(part, name, f"{warehouse_path}/{name}", load_no)
 
+    options = reading_options(mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN_LINE)
     query = (
-        spark.readStream.schema(table.schema)
-        .options(**reading_options(**csv_options))
+        spark.readStream.schema(table.schema.add(BROKEN_LINE, "string"))
+        .options(**options | csv_options)
         .csv(exports_path)
         .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
         .writeStream.foreachBatch(load)

@@ -1,6 +1,6 @@
-"""Building a stored table load by load, as `load_date` divides the input, and reporting the changes.
+"""Building a stored table load by load, as `load_date` divides the input, and listing the changes.
 
-Each job starts its store afresh. Later loads can then be merged into it with `StoredRegistry.merge`,
+Each job starts its store afresh. Later loads can then be merged into it with `merge_registry`,
 `merge_features` or `merge_scores`.
 """
 
@@ -12,7 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscore.jobs.stored_profiles import merge_features, merge_scores, stored_scores
+from firmscore.jobs.stored_profiles import (
+    merge_features,
+    merge_registry,
+    merge_scores,
+    stored_scores,
+)
 from firmscore.jobs.stored_registry import StoredRegistry
 from firmscore.model.provision import saved_model
 from firmscore.model.saved import COMPANY_SCORE
@@ -59,7 +64,7 @@ def registry_upsert(
     first, final = _merge_in_turn(
         Store(spark, store_path or output_folder(spark, "registry")),
         split_into_loads(read_tables(spark, source, [REGISTRY]), load_starts),
-        merge=lambda store, load: StoredRegistry(store).merge(load[REGISTRY]),
+        merge=merge_registry,
         read=lambda store: StoredRegistry(store).read(),
     )
     return row_actions(first, final, ID)

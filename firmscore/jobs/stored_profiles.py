@@ -22,10 +22,12 @@ from firmscore.plans.profile import (
     PAIR_KEY,
     SATELLITE_ORDER,
     attach_satellites,
+    count_pairs,
+    satellite_sightings,
     summarize_names,
     summarize_pairs,
 )
-from firmscore.plans.sightings import stacked_sightings
+from firmscore.plans.sightings import comes_from
 from firmscore.schema import (
     COLLECTED_AT,
     ID,
@@ -33,7 +35,6 @@ from firmscore.schema import (
     NAME,
     REGISTRY,
     SATELLITES,
-    SOURCE_TABLE,
     STANDARD_CODES,
     CompanyTable,
 )
@@ -53,7 +54,8 @@ class StoredProfiles:
     The store keeps each level of the profile's reduction: distinct sightings, summaries per id and
     name, and summaries per name. A load changes some rows of each level, and only those are carried
     to the next. That also reaches companies which the load touches indirectly, through a shared
-    name or the fill time. The table always equals a full run over all loads.
+    name or the fill time. The table always equals a full run over all loads. As in the feature
+    table, satellites that are only counted have null attributes.
 
     A merge is staged in the store, and the caller publishes it with `store.commit()`.
     """
@@ -106,14 +108,14 @@ class StoredProfiles:
         """Add the sightings that are new to their pairs, and return the pairs that changed."""
         if not satellites:
             return None
-        arrived = stacked_sightings(satellites).select(*SATELLITE_ORDER.columns, SOURCE_TABLE)
+        arrived = satellite_sightings(satellites)
         if _SIGHTINGS not in self._store:
             new = self._store.append(_SIGHTINGS, arrived.distinct())
-            return self._store.replace(_PAIRS, summarize_pairs(new, COUNTED_ONLY), PAIR_KEY)
+            return self._store.replace(_PAIRS, _pairs_of(new), PAIR_KEY)
 
         known = self._stored_for(_SIGHTINGS, arrived.select(*PAIR_KEY).distinct())
         new = self._store.append(_SIGHTINGS, _new_rows(arrived, known))
-        additions = summarize_pairs(new, COUNTED_ONLY)
+        additions = _pairs_of(new)
         both = additions.unionByName(self._stored_for(_PAIRS, new.select(*PAIR_KEY).distinct()))
         pairs = newest_per_key(both, PAIR_KEY, SATELLITE_ORDER, n_records=F.sum(N_RECORDS))
         return self._store.merge(_PAIRS, pairs, PAIR_KEY)
@@ -147,6 +149,11 @@ class StoredProfiles:
         return self._store.read(table).join(keys, keys.columns, "left_semi")
 
 
+def merge_registry(store: Store, load: Tables) -> None:
+    """Stage a load in the stored cleaned registry."""
+    StoredRegistry(store).merge(load[REGISTRY])
+
+
 def merge_features(store: Store, load: Tables) -> DataFrame:
     """Stage a load in the stored feature table, and return the rows that changed.
 
@@ -181,6 +188,13 @@ def _stored_features(store: Store, lookups: DataFrame) -> StoredProfiles:
     return StoredProfiles(store, FEATURES_TABLE, lambda rows: derive_features(rows, lookups))
 
 
+def _pairs_of(sightings: DataFrame) -> DataFrame:
+    counted = comes_from(COUNTED_ONLY)
+    return union_all(
+        [summarize_pairs(sightings.where(~counted)), count_pairs(sightings.where(counted))]
+    )
+
+
 def _new_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct arrived rows that are not known. Unlike an anti join, this combines copies first."""
     both = union_all([arrived, known.withColumn("_is_known", F.lit(True))])

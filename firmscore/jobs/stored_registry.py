@@ -66,11 +66,11 @@ class StoredRegistry:
         held = (
             self.store.read(_HOLDERS)
             .join(arrivals, NAME, "left_semi")
-            .select(NAME, REGISTRY_ORDER.sort_key().alias("_held"))
+            .select(NAME, REGISTRY_ORDER.sort_key.alias("_held"))
         )
         winners = (
             arrivals.join(held, NAME, "left")
-            .where(F.isnull("_held") | (REGISTRY_ORDER.sort_key() < F.col("_held")))
+            .where(F.isnull("_held") | (REGISTRY_ORDER.sort_key < F.col("_held")))
             .select(*arrivals.columns, F.col("_held")[ID].alias("previous_id"))
         )
         return ids_in(self.store.merge(_HOLDERS, winners, [NAME]), ID, "previous_id")

@@ -106,11 +106,11 @@ def rank_scores(scores: DataFrame) -> DataFrame:
         .count()
     )
     ranks = with_rows_before(counts, F.desc(COMPANY_SCORE), within=["scope"]).select(
-        F.concat_ws(":", COMPANY_SCORE, "scope"), F.col(ROWS_BEFORE) + 1
+        _place_in(F.col("scope")), F.col(ROWS_BEFORE) + 1
     )
     ranked = scores
     for rank, scope in scopes.items():
-        ranked = ranked.withColumn("_place", F.concat_ws(":", COMPANY_SCORE, scope))
+        ranked = ranked.withColumn("_place", _place_in(scope))
         ranked = join_many_to_one(ranked, ranks.toDF("_place", rank), "_place")
     return (
         ranked.withColumn("_n", scores.agg(F.count("*")).scalar())
@@ -128,6 +128,11 @@ def score_ranking(
     return rank_scores(materialize(scores, "scores"))
 
 
+def _place_in(scope: Column) -> Column:
+    """A score and scope as one join key. Adding zero gives -0.0 the same text as 0.0."""
+    return F.concat_ws(":", F.col(COMPANY_SCORE) + 0.0, scope)
+
+
 def _model_and_labelled(
     spark: SparkSession, source: SourceLike, model_path: str | None
 ) -> tuple[ScoringModel, DataFrame]:

@@ -83,7 +83,8 @@ def fit(estimator: Estimator, rows: DataFrame) -> Model:
         .sortWithinPartitions(ID)
         .select(feature_vector(), SCORE, WEIGHT)
     )
-    return estimator.copy().fit(examples)
+    # Without the checkpoint, each of the fit's many jobs would ship the whole plan above to its tasks.
+    return estimator.copy().fit(examples.checkpoint())
 
 
 def predict(model: Model, rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

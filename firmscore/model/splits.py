@@ -1,7 +1,8 @@
 """Repeatable assignment of companies to the train or test side and to cross-validation folds.
 
 Both follow from a seeded hash of the id alone. All labels of a company therefore stay together,
-and neither row order nor other companies can move it.
+and neither row order nor other companies can move it. The hash is MD5, so that any database can
+reproduce the assignment.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ N_FOLDS = 10
 
 def with_splits(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """The rows with their company's `split` and `fold`, which are independent of each other."""
-    is_test = _draw(SPLIT, seed, 100) < TEST_PERCENT
+    is_test = _draw(seed, 100) < TEST_PERCENT
     return rows.withColumns(
-        {SPLIT: F.when(is_test, TEST).otherwise(TRAIN), FOLD: _draw(FOLD, seed, n_folds)}
+        {SPLIT: F.when(is_test, TEST).otherwise(TRAIN), FOLD: _draw(seed + 1, n_folds)}
     )
 
 
@@ -42,5 +43,6 @@ def holdout_split(spark: SparkSession, source: SourceLike) -> DataFrame:
     return with_splits(companies_of(tables[REGISTRY]).join(counts, NAME).select(ID, "n_labels"))
 
 
-def _draw(purpose: str, seed: int, outcomes: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), ID), F.lit(outcomes)).cast("int")
+def _draw(seed: int, outcomes: int) -> Column:
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), ID))
+    return (F.conv(digest.substr(1, 8), 16, 10).cast("long") % outcomes).cast("int")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ class NewestFirst:
     def columns(self) -> list[str]:
         return [*self.keys, self.time, *self.attributes]
 
+    @cached_property
     def sort_key(self) -> Column:
         """A struct that holds the row's columns and whose ascending order is this order."""
         fields = [staleness(F.col(self.time)), *self.keys]
@@ -44,7 +46,7 @@ def newest_per_key(
     shuffle and a hot key costs no more than any other.
     """
     reduced = rows.groupBy(*keys).agg(
-        F.min(order.sort_key()).alias("_newest"),
+        F.min(order.sort_key).alias("_newest"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     return reduced.select(

@@ -14,15 +14,16 @@ def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "inne
     would skip that shuffle and so switch the splitting off. Joining on the key's bytes, which
     nothing else is partitioned by, keeps it on. Spark still broadcasts `one` when it is small.
     """
-    key_bytes = F.col(key).cast("binary")
-    left = many.withColumn("_key_bytes", key_bytes)
-    right = one.withColumn("_key_bytes", key_bytes).drop(key)
-    return left.join(right, "_key_bytes", how).drop("_key_bytes")
+    same_key = F.expr(f"CAST(`{key}` AS binary) = CAST(_key AS binary)")
+    return many.join(one.withColumnRenamed(key, "_key"), same_key, how).drop("_key")
 
 
 def with_key_in(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs in `members`, where it is unique."""
-    return join_many_to_one(rows, members.select(key), key, "left_semi")
+    """The rows whose `key` occurs in `members`, where it is unique.
+
+    A semi join would be pushed below the aggregates that shrink `rows`; an inner join stays put.
+    """
+    return join_many_to_one(rows, members.select(key), key)
 
 
 def with_key_not_in(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:

@@ -59,7 +59,7 @@ def newest_rows(rows: DataFrame, order: NewestFirst, limit: int, rank: str = "ra
     before = F.col(ROWS_BEFORE)
     ranks = F.sequence(before + 1, F.least(before + F.col("count"), F.lit(limit)))
     return (
-        with_rows_before(copies, order.sort_key())
+        with_rows_before(copies, order.sort_key)
         .where(before < limit)
         .select(F.explode(ranks).alias(rank), *order.columns)
     )

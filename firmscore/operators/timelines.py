@@ -45,16 +45,13 @@ def changes(rows: DataFrame, key: str, time: str, values: Sequence[str]) -> Data
 
 def _monthly_runs(rows: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
     """Runs cut at the turn of each month, where the parts of one run share their `run_no`."""
+    # Not nullable, so that the join below adds no filter and both its sides share their shuffles.
+    month = F.coalesce(F.unix_date(F.trunc(F.col(time).cast("date"), "month")), F.lit(0))
     in_month = Window.partitionBy(key, "_month").orderBy(time)
     whole_month = in_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     next_position = F.coalesce(F.lead("_position").over(in_month), F.col("_month_rows") + 1)
     parts = (
-        rows.select(
-            key,
-            time,
-            F.struct(*values).alias("current"),
-            F.trunc(F.col(time).cast("date"), "month").alias("_month"),
-        )
+        rows.select(key, time, F.struct(*values).alias("current"), month.alias("_month"))
         .withColumns(
             {
                 "previous": F.lag("current").over(in_month),

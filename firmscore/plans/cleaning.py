@@ -6,15 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscore.functions.text import without_placeholder
-from firmscore.functions.times import parse_time
 from firmscore.operators.dedup import fill_with_most_frequent, newest_per_key
 from firmscore.operators.frames import union_all
 from firmscore.operators.joins import with_key_in
 from firmscore.operators.ranking import newest_rows
-from firmscore.plans.sightings import is_keyed, newest_first, sightings, unkeyed_reason
-from firmscore.schema import CHANGES, COLLECTED_AT, ID, KEYS, NAME, REGISTRY, CompanyTable
+from firmscore.plans.sightings import (
+    collected_at,
+    is_keyed,
+    newest_first,
+    sightings,
+    unkeyed_reason,
+)
+from firmscore.schema import CHANGES, COLLECTED_AT, CONTACTS, ID, KEYS, NAME, REGISTRY, CompanyTable
 from firmscore.sources.store import publish
-from firmscore.sources.tables import SourceLike, read_table, read_tables
+from firmscore.sources.tables import (
+    FrameSource,
+    Source,
+    SourceLike,
+    as_source,
+    read_table,
+    read_tables,
+)
 from firmscore.sources.workspace import materialize, output_folder
 
 REGISTRY_ORDER = newest_first(REGISTRY.attributes)
@@ -75,6 +87,11 @@ def clean_changes(spark: SparkSession, source: SourceLike) -> DataFrame:
     return clean_satellite(spark, source, CHANGES)
 
 
+def clean_contacts(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The newest contact page of each company that has one, cleaned."""
+    return clean_satellite(spark, source, CONTACTS)
+
+
 def newest_registry_rows(
     spark: SparkSession, source: SourceLike, limit: int = CAPPED_RUN_ROWS
 ) -> DataFrame:
@@ -83,6 +100,14 @@ def newest_registry_rows(
     return newest_rows(rows, REGISTRY_ORDER, limit, rank="recency_rank")
 
 
+def capped_source(spark: SparkSession, source: SourceLike, limit: int = CAPPED_RUN_ROWS) -> Source:
+    """The source with only its newest registry rows, for a run on a budget."""
+    as_text = F.col(COLLECTED_AT).cast("string")
+    rows = newest_registry_rows(spark, source, limit).withColumn(REGISTRY.time_column, as_text)
+    capped = FrameSource({REGISTRY: materialize(rows, "capped-registry")})
+    return as_source(source).with_table(REGISTRY, capped)
+
+
 def rejected_rows(registry: DataFrame) -> DataFrame:
     """The whole raw rows that cleaning drops, with `collected_at` and the `reason`.
 
@@ -90,16 +115,11 @@ def rejected_rows(registry: DataFrame) -> DataFrame:
     survives gives its reason. The verdicts return by row number, which no hot key can skew.
     """
     # Written once, because row numbers would differ between two evaluations.
+    row_number = F.monotonically_increasing_id().alias("_row")
     numbered = materialize(
-        registry.withColumns(
-            {
-                COLLECTED_AT: parse_time(F.col(REGISTRY.time_column)),
-                "_row": F.monotonically_increasing_id(),
-            }
-        ),
-        "numbered-registry",
+        registry.select("*", collected_at(REGISTRY.time_column), row_number), "numbered-registry"
     )
-    order = newest_first([*REGISTRY.attributes, "_row"])
+    order = newest_first((*REGISTRY.attributes, "_row"))
     originals = (
         numbered.where(is_keyed()).groupBy(*REGISTRY_ORDER.columns).agg(F.min("_row").alias("_row"))
     )

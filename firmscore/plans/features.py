@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from firmscore.functions.capital import capital_class, parse_capital
 from firmscore.functions.encoders import ATTRIBUTE_ENCODERS, OWNERSHIP_GROUP
 from firmscore.functions.text import presence_flag, standard_legal_form
-from firmscore.functions.times import parse_time, repair_time, time_literal, whole_days_between
+from firmscore.functions.times import repair_time, time_literal, whole_days_between
 from firmscore.plans.cleaning import clean_registry
 from firmscore.plans.lookups import attach_classes, code_lookups
 from firmscore.plans.profile import build_profile
+from firmscore.plans.sightings import collected_at
 from firmscore.schema import (
     CHANGES,
     COLLECTED_AT,
@@ -69,6 +71,7 @@ def capital() -> Column:
     return parse_capital(F.col("company_regis_capital")).alias("capital")
 
 
+@cache
 def feature(name: str) -> Column:
     """One feature, derived from a profile row that has its lookup classes."""
     if name in ATTRIBUTE_ENCODERS:
@@ -122,8 +125,7 @@ def features_as_of(spark: SparkSession, source: SourceLike, cutoff: date = LABEL
     """
     tables = dict(read_tables(spark, source, FEATURE_INPUTS))
     for table in COMPANY_TABLES:
-        collected_at = parse_time(F.col(table.time_column))
-        tables[table] = tables[table].where(collected_at < time_literal(cutoff))
+        tables[table] = tables[table].where(collected_at(table.time_column) < time_literal(cutoff))
     return build_features(tables)
 
 

@@ -55,13 +55,9 @@ def vanished_companies(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     Each comes with its newest name, the id that took it, and whether a company still bears it.
     """
-    pairs = (
-        sightings(read_table(spark, source, REGISTRY), REGISTRY)
-        .groupBy(*KEYS)
-        .agg(F.max(COLLECTED_AT).alias(COLLECTED_AT), F.count("*").alias("n_rows"))
-    )
-    ids = newest_per_key(pairs, [ID], newest_first(), n_rows=F.sum("n_rows"))
-    holders = newest_per_key(pairs, [NAME], newest_first())
+    rows = sightings(read_table(spark, source, REGISTRY), REGISTRY)
+    ids = newest_per_key(rows, [ID], newest_first(), n_rows=F.count("*"))
+    holders = newest_per_key(rows, [NAME], newest_first())
     companies = newest_per_key(holders, [ID], newest_first())
     fates = holders.select(NAME, F.col(ID).alias("lost_to_id")).join(
         companies.select(NAME, F.lit(True).alias("name_survives")), NAME, "left"

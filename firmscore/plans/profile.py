@@ -8,6 +8,7 @@ companies in a single one-to-one join.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,28 +40,35 @@ PAIR_KEY = (ID, NAME, SOURCE_TABLE)
 NAME_KEY = (NAME, SOURCE_TABLE)
 
 
-def satellite_sightings(tables: Tables) -> DataFrame:
-    """The stacked sightings of the satellites among `tables`, with each record once."""
-    rows = stacked_sightings(only(tables, SATELLITES)).select(*SATELLITE_ORDER.columns, SOURCE_TABLE)
-    records = rows.where(comes_from(RECORD_TABLES)).distinct()
-    return records.unionByName(rows.where(comes_from(SNAPSHOT_TABLES)))
+def satellite_sightings(satellites: Tables) -> DataFrame:
+    """The stacked sightings of the satellites, repeats included."""
+    return stacked_sightings(satellites).select(*SATELLITE_ORDER.columns, SOURCE_TABLE)
 
 
-def summarize_pairs(rows: DataFrame, counted_only: Collection[CompanyTable] = ()) -> DataFrame:
-    """Per table, id and name: the newest of the stacked sightings, and their number.
+def summarize_pairs(rows: DataFrame) -> DataFrame:
+    """Per table, id and name: the newest of the stacked sightings, and their number."""
+    return newest_per_key(rows, PAIR_KEY, SATELLITE_ORDER, n_records=F.count("*"))
 
-    The attributes of the `counted_only` tables are left null, which spares sorting their rows.
-    """
-    is_counted_only = comes_from(counted_only)
-    described = newest_per_key(
-        rows.where(~is_counted_only), PAIR_KEY, SATELLITE_ORDER, n_records=F.count("*")
+
+def count_pairs(rows: DataFrame) -> DataFrame:
+    """As `summarize_pairs` with null attributes, which spares sorting the rows."""
+    no_attributes = [F.expr(f"CAST(NULL AS string) AS {slot}") for slot in SATELLITE_SLOTS]
+    return rows.groupBy(*PAIR_KEY).agg(
+        F.max(COLLECTED_AT).alias(COLLECTED_AT), F.count("*").alias(N_RECORDS), *no_attributes
     )
-    counted = (
-        rows.where(is_counted_only)
-        .groupBy(*PAIR_KEY)
-        .agg(F.max(COLLECTED_AT).alias(COLLECTED_AT), F.count("*").alias(N_RECORDS))
+
+
+def summarize_satellites(tables: Tables, counted_only: Collection[CompanyTable] = ()) -> DataFrame:
+    """The pair summaries of the satellites among `tables`; equal records count once.
+
+    The attributes of the `counted_only` tables are left null.
+    """
+    described = [table for table in SATELLITES if table not in counted_only]
+    return union_all(
+        summarize(_without_repeated_records(group))
+        for summarize, wanted in [(summarize_pairs, described), (count_pairs, counted_only)]
+        if (group := only(tables, wanted))
     )
-    return union_all([described, counted])
 
 
 def summarize_names(pairs: DataFrame, companies: DataFrame) -> DataFrame:
@@ -90,25 +98,14 @@ def attach_satellites(
         raise ValueError(f"satellites are joined on {ID} or {NAME}, not on {join_key}")
     if join_key == NAME:
         names = without_former_names(names)
-    summary = F.struct(SATELLITE_ORDER.sort_key().alias("newest"), N_RECORDS)
-    side_by_side = (
-        names.select(join_key, SOURCE_TABLE, summary.alias("_summary"))
-        .groupBy(join_key)
-        .agg(
-            *(
-                F.expr(f"min(_summary) FILTER (WHERE {SOURCE_TABLE} = '{table.name}')").alias(
-                    table.name
-                )
-                for table in satellites
-            )
-        )
-        .select(join_key, *(column for table in satellites for column in _unpacked(table)))
-    )
-    counts = [table.count_column for table in satellites if table.count_column]
-    return (
-        companies.join(side_by_side, join_key, "left")
-        .select(*companies.columns, *side_by_side.columns[1:])
-        .withColumns({count: F.coalesce(count, F.lit(0)) for count in counts})
+    summary = F.struct(SATELLITE_ORDER.sort_key.alias("newest"), N_RECORDS)
+    winners = [
+        F.expr(f"min(_summary) FILTER (WHERE {SOURCE_TABLE} = '{table.name}') AS {table.name}")
+        for table in satellites
+    ]
+    side_by_side = names.withColumn("_summary", summary).groupBy(join_key).agg(*winners)
+    return companies.join(side_by_side, join_key, "left").select(
+        *companies.columns, *(column for table in satellites for column in _unpacked(table))
     )
 
 
@@ -120,7 +117,7 @@ def build_profile(
     satellites = list(only(tables, SATELLITES))
     if not satellites:
         return companies
-    names = summarize_names(summarize_pairs(satellite_sightings(tables), counted_only), companies)
+    names = summarize_names(summarize_satellites(tables, counted_only), companies)
     return attach_satellites(companies, names, satellites, join_key)
 
 
@@ -142,7 +139,8 @@ def record_counts(spark: SparkSession, source: SourceLike) -> DataFrame:
     """
     tables = read_tables(spark, source, [REGISTRY, *RECORD_TABLES])
     facts_per_id = (
-        satellite_sightings(tables)
+        satellite_sightings(only(tables, RECORD_TABLES))
+        .distinct()
         .groupBy(*PAIR_KEY, *SATELLITE_SLOTS)
         .agg(F.max(COLLECTED_AT).alias(COLLECTED_AT), F.count("*").alias(N_RECORDS))
     )
@@ -158,12 +156,23 @@ def record_counts(spark: SparkSession, source: SourceLike) -> DataFrame:
     return names.select(SOURCE_TABLE, NAME, ID, COLLECTED_AT, N_RECORDS, "n_facts")
 
 
-def _unpacked(table: CompanyTable) -> list[Column]:
+def _without_repeated_records(satellites: Tables) -> DataFrame:
+    """Snapshots are not counted, so their repeats are harmless and need no shuffle of their own."""
+    parts = []
+    if snapshots := only(satellites, SNAPSHOT_TABLES):
+        parts.append(satellite_sightings(snapshots))
+    if records := only(satellites, RECORD_TABLES):
+        parts.append(satellite_sightings(records).distinct())
+    return union_all(parts)
+
+
+@cache
+def _unpacked(table: CompanyTable) -> tuple[Column, ...]:
     """The profile columns held in the summary struct that is named after the table."""
     columns = [
         without_placeholder(F.col(f"{table.name}.newest.{slot}")).alias(attribute)
         for attribute, slot in zip(table.attributes, SATELLITE_SLOTS)
     ]
     if table.count_column:
-        columns.append(F.col(f"{table.name}.{N_RECORDS}").alias(table.count_column))
-    return columns
+        columns.append(F.coalesce(f"{table.name}.{N_RECORDS}", F.lit(0)).alias(table.count_column))
+    return tuple(columns)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from functools import cache
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,7 @@ def is_header() -> Column:
     return F.col(NAME).eqNullSafe(NAME)
 
 
+@cache
 def is_keyed() -> Column:
     """Whether a row has both an id and a name and is no header line."""
     return F.isnotnull(ID) & F.isnotnull(NAME) & (F.col(NAME) != NAME)
@@ -46,15 +48,21 @@ def unkeyed_reason() -> Column:
     return F.when(is_header(), "header").when(~is_keyed(), "null_key")
 
 
-def newest_first(attributes: Sequence[str] = ()) -> NewestFirst:
+@cache
+def newest_first(attributes: tuple[str, ...] = ()) -> NewestFirst:
     """The order in which the versions of a company compete."""
     return NewestFirst(COLLECTED_AT, KEYS, attributes)
 
 
+@cache
+def collected_at(time_column: str) -> Column:
+    """A row's collection time, null if it is unreadable."""
+    return parse_time(F.col(time_column)).alias(COLLECTED_AT)
+
+
 def sightings(raw: DataFrame, table: CompanyTable) -> DataFrame:
-    """The keyed rows of one table: id, name, `collected_at` (null if unreadable) and attributes."""
-    collected_at = parse_time(F.col(table.time_column)).alias(COLLECTED_AT)
-    return raw.where(is_keyed()).select(*KEYS, collected_at, *table.attributes)
+    """The keyed rows of one table: id, name, `collected_at` and the raw attributes."""
+    return raw.where(is_keyed()).select(*KEYS, collected_at(table.time_column), *table.attributes)
 
 
 def stack(tables: Tables) -> DataFrame:
@@ -64,7 +72,7 @@ def stack(tables: Tables) -> DataFrame:
     companies happens once. Spark still prunes the tables and columns that a query does not use.
     """
     rows = union_all(_in_slots(raw, table) for table, raw in tables.items())
-    return rows.withColumn(COLLECTED_AT, parse_time(F.col(TIME_TEXT)))
+    return rows.select("*", collected_at(TIME_TEXT))
 
 
 def stacked_sightings(tables: Tables) -> DataFrame:

@@ -96,19 +96,16 @@ SATELLITES = (*SNAPSHOT_TABLES, *RECORD_TABLES)
 COMPANY_TABLES = (REGISTRY, *SATELLITES)
 
 LABELS = Table("score_labels", (LABEL_LINE,))
+
+# The standard codes are three lookup sheets, one below the other; `row_no` is their line order.
+SHEET_TABLES = (
+    Table("industry", ("category_code", "category_name", "main_category")),
+    Table("company_type", ("company_type_name", "company_main_type_name")),
+    Table("district", ("district_symbol", "district_name")),
+)
 STANDARD_CODES = Table(
     "standard_codes",
-    (
-        ROW_NO,
-        "sheet",
-        "category_code",
-        "category_name",
-        "main_category",
-        "company_type_name",
-        "company_main_type_name",
-        "district_symbol",
-        "district_name",
-    ),
+    (ROW_NO, "sheet", *(column for sheet in SHEET_TABLES for column in sheet.columns)),
 )
 
 ALL_TABLES = (*COMPANY_TABLES, STANDARD_CODES, LABELS)
