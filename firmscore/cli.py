@@ -164,7 +164,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     elif args.output.endswith(".csv"):
         write_csv(result, args.output)
     else:
-        result.write.parquet(args.output, mode="overwrite")
+        result.write.parquet(args.output)
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
@@ -290,9 +290,10 @@ def _parser() -> ArgumentParser:
     option("--database-properties", metavar="FILE")
     option("--table", default=SYNCED_TABLE)
 
-    listing = [f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in REPORTS.items()]
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in REPORTS.items()}
+    listing = [f"  {name}\n      {summary}" for name, summary in summaries.items()]
     option = command("report", _report, source, epilog="\n".join(["queries:", *listing]))
     option("name", choices=REPORTS, metavar="QUERY")
-    option("--output", help="Parquet folder to replace, or CSV if the name ends in .csv")
+    option("--output", help="new folder for Parquet files, or CSV if its name ends in .csv")
     option("--model", help="model store, for the queries that use or save a model")
     return parser

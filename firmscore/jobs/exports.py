@@ -86,9 +86,8 @@ def _replace_load(rows: DataFrame, name: str, folder: str, load_no: int) -> None
     spark = rows.sparkSession
     if not spark.catalog.tableExists(name):
         _register(spark, name, folder, rows.schema.toDDL())
-    spark.sql(
-        f"INSERT OVERWRITE {name} PARTITION ({LOAD_NO} = {load_no}) SELECT * FROM {{rows}}", rows=rows
-    )
+    partition = f"PARTITION ({LOAD_NO} = {load_no})"
+    spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT * FROM {{rows}}", rows=rows)
 
 
 def _register(spark: SparkSession, name: str, folder: str, columns: str) -> None:

@@ -59,7 +59,7 @@ def publish_scores(
     The table is in `database` if one is given, and else in the catalog with its files below
     `output_path`. With `table=None` only the CSV files are written.
     """
-    write_csv(scores, f"{output_path}/{SCORE_TABLE}.csv", quoteAll="true")
+    write_csv(scores, f"{output_path}/{SCORE_TABLE}.csv", mode="overwrite", quoteAll="true")
     if table is None:
         return
     if database is not None:

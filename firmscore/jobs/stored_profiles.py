@@ -130,7 +130,7 @@ class StoredProfiles:
     def _merge_names(self, touched: DataFrame, companies: DataFrame) -> DataFrame:
         """Summarize the touched names again; return the ids that had them or have them now."""
         summaries = summarize_names(self._stored_for(_PAIRS, touched), companies)
-        earlier = self._stored_for(_NAMES, touched).select(*NAME_KEY, F.col(ID).alias("previous_id"))
+        earlier = self._stored_for(_NAMES, touched).selectExpr(*NAME_KEY, f"{ID} AS previous_id")
         changes = summaries.join(earlier, list(NAME_KEY), "full").withColumn(DELETED, F.isnull(ID))
         return ids_in(self._store.merge(_NAMES, changes, NAME_KEY), ID, "previous_id")
 
@@ -196,7 +196,7 @@ def _pairs_of(sightings: DataFrame) -> DataFrame:
 
 
 def _new_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct arrived rows that are not known. Unlike an anti join, this combines copies first."""
+    """The distinct rows that are not known yet. Unlike an anti join, this combines copies first."""
     both = union_all([arrived, known.withColumn("_is_known", F.lit(True))])
     tallies = both.groupBy(*arrived.columns).agg(F.count("_is_known").alias("_times_known"))
     return tallies.where(F.col("_times_known") == 0).drop("_times_known")

@@ -47,7 +47,7 @@ class StoredRegistry:
         return blank_placeholders(self.store.read(_COMPANIES), REGISTRY)
 
     def merge(self, load: DataFrame) -> DataFrame:
-        """Merge raw registry rows, and return the distinct ids whose stored row may have changed."""
+        """Merge raw registry rows, and return the distinct ids whose row may have changed."""
         arrivals = newest_per_key(sightings(load, REGISTRY), [NAME], REGISTRY_ORDER)
         if _HOLDERS in self.store:
             changes = self._elect_again(self._pass_names_on(arrivals))
@@ -76,7 +76,7 @@ class StoredRegistry:
         return ids_in(self.store.merge(_HOLDERS, winners, [NAME]), ID, "previous_id")
 
     def _elect_again(self, ids: DataFrame) -> DataFrame:
-        """For each id, the newest row among the names that it holds, or a delete if it holds none."""
+        """For each id, the newest row among the names it holds, or a delete if it holds none."""
         holders = with_key_in(self.store.read(_HOLDERS), ids, ID)
         elected = newest_per_key(holders, [ID], REGISTRY_ORDER)
         return ids.join(elected, ID, "left").withColumn(DELETED, F.isnull(NAME))

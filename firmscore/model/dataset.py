@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from firmscore.plans.cleaning import companies_of
 from firmscore.plans.features import AGE, build_features, feature
 from firmscore.plans.labels import SCORE, count_malformed, join_labels, labels_of
-from firmscore.schema import ALL_TABLES, FEATURES, KEYS, LABELS, NAME, REGISTRY
+from firmscore.plans.lookups import code_lookups
+from firmscore.schema import ALL_TABLES, FEATURES, ID, KEYS, LABELS, NAME, REGISTRY, STANDARD_CODES
+from firmscore.session import concurrently
 from firmscore.sources.store import Store
 from firmscore.sources.tables import SourceLike, read_tables
 from firmscore.sources.workspace import materialize, output_folder
@@ -42,17 +45,31 @@ class AgeScaling:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """One row per matched label, with the company's keys, the score and the model's input."""
+    """One row per matched label with keys, score and model input, and what prepared that input."""
 
     rows: DataFrame
     scaling: AgeScaling
+    lookups: DataFrame
     n_malformed_labels: int
 
     @classmethod
-    def build(cls, features: DataFrame, label_lines: DataFrame) -> TrainingSet:
-        labelled = materialize(label_features(features, label_lines), "labelled")
+    def build(cls, features: DataFrame, lookups: DataFrame, label_lines: DataFrame) -> TrainingSet:
+        labelled, n_malformed = concurrently(
+            features.sparkSession,
+            [
+                lambda: materialize(label_features(features, label_lines), "labelled"),
+                lambda: count_malformed(label_lines),
+            ],
+        )
         scaling = AgeScaling.fit(labelled)
-        return cls(model_matrix(labelled, scaling), scaling, count_malformed(label_lines))
+        return cls(model_matrix(labelled, scaling), scaling, lookups, n_malformed)
+
+    def statistics(self) -> dict[str, Any]:
+        """What is saved about the set, as JSON values."""
+        return {
+            "age_statistics": asdict(self.scaling),
+            "n_malformed_labels": self.n_malformed_labels,
+        }
 
 
 def label_features(features: DataFrame, label_lines: DataFrame) -> DataFrame:
@@ -76,10 +93,11 @@ def model_matrix(features: DataFrame, scaling: AgeScaling) -> DataFrame:
     return features.withColumns({**filled, AGE: scaling.scale(F.col(AGE))})
 
 
-def read_training_set(spark: SparkSession, source: SourceLike) -> TrainingSet:
+def read_training_set(spark: SparkSession, source: SourceLike, join_key: str = ID) -> TrainingSet:
     """The training set of the raw tables and label lines."""
     tables = read_tables(spark, source, ALL_TABLES)
-    return TrainingSet.build(build_features(tables), tables[LABELS])
+    lookups = code_lookups(tables[STANDARD_CODES])
+    return TrainingSet.build(build_features(tables, join_key, lookups), lookups, tables[LABELS])
 
 
 def training_set(
@@ -88,7 +106,7 @@ def training_set(
     """The rows to train on. Their age statistics are saved, with the count of malformed labels."""
     training = read_training_set(spark, source)
     store = Store(spark, statistics_path or output_folder(spark, "training-statistics"))
-    store.properties = asdict(training.scaling) | {"n_malformed_labels": training.n_malformed_labels}
+    store.properties = training.statistics()
     store.commit()
     return training.rows
 

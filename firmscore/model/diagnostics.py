@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscore.model.dataset import label_features, model_matrix
-from firmscore.model.fitting import WEIGHT, feature_vector, residual
+from firmscore.model.fitting import PREDICTION, WEIGHT, feature_vector, residual
 from firmscore.model.provision import model_and_features, saved_model
 from firmscore.model.saved import COMPANY_SCORE, ScoringModel
 from firmscore.model.splits import TEST, TRAIN, on_side, with_splits
@@ -93,6 +93,26 @@ def error_by_segment(
     )
 
 
+def score_calibration(
+    spark: SparkSession, source: SourceLike, model_path: str | None = None, band_width: int = 10
+) -> DataFrame:
+    """Per band of predicted scores, what the raters gave to the test labels in that band.
+
+    Where the model is well calibrated, `mean_score` is close to `mean_prediction`.
+    """
+    model, labelled = _model_and_labelled(spark, source, model_path)
+    return (
+        model.predict(labelled.where(on_side(TEST)))
+        .groupBy((F.floor(F.col(PREDICTION) / band_width) * band_width).alias("band_start"))
+        .agg(
+            F.count("*").alias("n_test"),
+            F.avg(PREDICTION).alias("mean_prediction"),
+            F.avg(SCORE).alias("mean_score"),
+            F.avg(F.abs(residual())).alias("mae"),
+        )
+    )
+
+
 def rank_scores(scores: DataFrame) -> DataFrame:
     """The scored companies with their `overall_rank`, `industry_rank` and `decile`.
 

@@ -31,7 +31,7 @@ def explain_scores(model: ScoringModel, features: DataFrame, n_reasons: int) ->
     weakness = F.transform("contribution", lambda contribution: -F.abs(contribution))
     reasons = F.sort_array(F.arrays_zip(weakness, "feature", "feature_value", "contribution"))
     contribution = F.col("reason.contribution")
-    direction = F.when(contribution > 0, "raises").when(contribution < 0, "lowers").otherwise("none")
+    direction = F.when(contribution > 0, "raises").when(contribution < 0, "lowers")
     return explained.select(
         *KEYS, COMPANY_SCORE, F.posexplode(F.slice(reasons, 1, n_reasons)).alias("index", "reason")
     ).select(
@@ -42,7 +42,7 @@ def explain_scores(model: ScoringModel, features: DataFrame, n_reasons: int) ->
         "reason.feature",
         "reason.feature_value",
         contribution,
-        direction.alias("direction"),
+        direction.otherwise("none").alias("direction"),
     )
 
 

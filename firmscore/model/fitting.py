@@ -83,7 +83,7 @@ def fit(estimator: Estimator, rows: DataFrame) -> Model:
         .sortWithinPartitions(ID)
         .select(feature_vector(), SCORE, WEIGHT)
     )
-    # Without the checkpoint, each of the fit's many jobs would ship the whole plan above to its tasks.
+    # Without the checkpoint, each of the fit's many jobs would ship the plan above to its tasks.
     return estimator.copy().fit(examples.checkpoint())
 
 

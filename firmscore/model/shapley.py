@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class _Condition(NamedTuple):
-    """The path to a leaf needs `above < value <= up_to`; a `share` of training rows went its way."""
+    """A leaf needs `above < value <= up_to`, and a `share` of the training rows went its way."""
 
     above: float = -math.inf
     up_to: float = math.inf

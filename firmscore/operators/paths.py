@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmscore.operators.frames import union_all
 from firmscore.operators.joins import join_many_to_one, with_key_in
-from firmscore.sources.workspace import materialize
+from firmscore.sources.workspace import Scratch, materialize
 
 # Most searches end within this many steps; only longer ones pay for building shortcuts.
 STEPS_BEFORE_SHORTCUTS = 8
@@ -24,24 +24,25 @@ def nearest_targets(edges: DataFrame, tail: str, head: str, targets: DataFrame)
     long chain takes a logarithmic number of steps. Shortcuts are real paths, and the search ends
     only when no answer improves, so they never change the result.
     """
-    links = materialize(
-        edges.select(F.col(tail).alias("node"), F.col(head).alias("via"), F.lit(1).alias("length")),
-        "links",
-    ).withColumn("length", F.col("length").cast("long"))
-    answers = materialize(
-        targets.toDF("node").selectExpr("node", "0L AS hops", "node AS target", "true AS is_new"),
-        "paths",
+    spark = edges.sparkSession
+    links = edges.selectExpr(f"`{tail}` AS node", f"`{head}` AS via", "1L AS length")
+    links = materialize(links, "links")
+    scratch = Scratch(spark, "paths")
+    answers = scratch.materialize(
+        targets.toDF("node").selectExpr("node", "0L AS hops", "node AS target", "true AS is_new")
     )
-    shortcuts, step = None, 0
+    shortcuts, step = _onward_links(links), 0
     while not (improved := answers.where("is_new")).isEmpty():
+        superseded, scratch = scratch, Scratch(spark, "paths")
         candidates = [answers.withColumn("is_new", F.lit(False)), _extend(improved, links)]
         if step >= STEPS_BEFORE_SHORTCUTS:
-            shortcuts = _doubled(_onward_links(links) if shortcuts is None else shortcuts)
+            shortcuts = scratch.materialize(_doubled(shortcuts))
             candidates.append(_extend(answers, shortcuts))
         best = F.min(F.struct("hops", "target", "is_new")).alias("_best")
-        answers = materialize(
-            union_all(candidates).groupBy("node").agg(best).select("node", "_best.*"), "paths"
+        answers = scratch.materialize(
+            union_all(candidates).groupBy("node").agg(best).select("node", "_best.*")
         )
+        superseded.discard()
         step += 1
     return answers.drop("is_new")
 
@@ -72,5 +73,4 @@ def _doubled(shortcuts: DataFrame) -> DataFrame:
     doubled = join_many_to_one(shortcuts, following, "via").selectExpr(
         "node", "_next_via AS via", "length + _next_length AS length"
     )
-    useful = (F.col("node") != F.col("via")) & (F.col("length") < 2**48)
-    return materialize(doubled.where(useful), "shortcuts")
+    return doubled.where((F.col("node") != F.col("via")) & (F.col("length") < 2**48))

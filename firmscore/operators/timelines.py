@@ -33,8 +33,8 @@ def runs(rows: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFra
 def changes(rows: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
     """The rows whose `values` differ from those of the key's row before.
 
-    Beside the key and time, the structs `previous` and `current` hold the values. `rows` has one row
-    per key and non-null time.
+    Beside the key and time, the structs `previous` and `current` hold the values. `rows` has one
+    row per key and non-null time.
     """
     return (
         _monthly_runs(rows, key, time, values)

@@ -1,4 +1,4 @@
-"""Where ids and names disagree: conflicts, lost companies, orphans and clusters of aliases."""
+"""Where ids, names and contacts fail to tell companies apart, or to hold one together."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from firmscore.operators.dedup import NewestFirst, newest_per_key
 from firmscore.operators.frames import union_all
 from firmscore.operators.joins import join_many_to_one, with_key_not_in
 from firmscore.plans.cleaning import companies_of
+from firmscore.plans.profile import build_profile
 from firmscore.plans.sightings import is_keyed, newest_first, sightings, stacked_sightings
 from firmscore.schema import (
     COLLECTED_AT,
     COMPANY_TABLES,
+    CONTACTS,
     ID,
     KEYS,
     NAME,
@@ -37,9 +39,9 @@ def identity_conflicts(spark: SparkSession, source: SourceLike) -> DataFrame:
         .groupBy(*KEYS)
         .agg(F.max(COLLECTED_AT).alias(COLLECTED_AT), F.bit_or("table_bits").alias("table_bits"))
     )
-    both_ways = F.stack(F.lit(2), F.lit(ID), ID, NAME, F.lit(NAME), NAME, ID)
+    both_ways = f"stack(2, '{ID}', {ID}, {NAME}, '{NAME}', {NAME}, {ID})"
     keys = newest_per_key(
-        pairs.select(both_ways.alias("key_kind", "key_text", "partner"), COLLECTED_AT, "table_bits"),
+        pairs.selectExpr("*", f"{both_ways} AS (key_kind, key_text, partner)"),
         ["key_text", "key_kind"],
         NewestFirst(COLLECTED_AT, ["partner"]),
         n_partners=F.count("*"),
@@ -67,7 +69,7 @@ def vanished_companies(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def orphan_records(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Satellite ids that belong to no company, and the company that their names point to, if one."""
+    """Satellite ids that belong to no company, with the one company that their names point to."""
     tables = read_tables(spark, source, COMPANY_TABLES)
     companies = companies_of(tables[REGISTRY])
     pairs = stacked_sightings(only(tables, SATELLITES)).groupBy(*KEYS, SOURCE_TABLE).count()
@@ -110,6 +112,23 @@ def identity_clusters(spark: SparkSession, source: SourceLike) -> DataFrame:
         .withColumn("component", F.coalesce("component", ID))
     )
     clusters = members.groupBy("component").agg(
-        F.min(ID).alias("cluster_id"), F.count("*").alias("n_ids"), F.sum("n_names").alias("n_names")
+        F.min(ID).alias("cluster_id"),
+        F.count("*").alias("n_ids"),
+        F.sum("n_names").alias("n_names"),
     )
     return join_many_to_one(members.drop("n_names"), clusters, "component").drop("component")
+
+
+def shared_contacts(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Emails, telephone numbers and websites that stand on the current pages of several companies.
+
+    Each sets a contact flag for all of them, although it is usually a filing agent's or a filler.
+    """
+    return (
+        build_profile(read_tables(spark, source, [REGISTRY, CONTACTS]))
+        .unpivot(ID, CONTACTS.attributes, "attribute", "contact")
+        .where(F.isnotnull("contact"))
+        .groupBy("attribute", "contact")
+        .agg(F.count("*").alias("n_companies"), F.min(ID).alias("example_id"))
+        .where(F.col("n_companies") > 1)
+    )

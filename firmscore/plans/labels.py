@@ -29,7 +29,8 @@ def labels_of(lines: DataFrame) -> DataFrame:
 def count_malformed(lines: DataFrame) -> int:
     """Count, and log, the lines that `labels_of` drops."""
     malformed = _split(lines).where(F.isnull(SCORE)).count()
-    logger.log(logging.WARNING if malformed else logging.INFO, "%d malformed label lines", malformed)
+    if malformed:
+        logger.warning("dropped %d malformed label lines", malformed)
     return malformed
 
 

@@ -27,9 +27,9 @@ METHODS = ("spelling", "abbreviation", "trade_name")
 def match_names(mentions: DataFrame, companies: DataFrame, known_names: DataFrame) -> DataFrame:
     """The `mentions` whose `raw_name` fits exactly one company, with that company.
 
-    `known_names` holds the distinct pairs of an id and a name that it has borne. A company's current
-    name outranks any former one, and then the surest method decides. If two companies fit equally
-    well, the mention stays unmatched.
+    `known_names` holds the distinct pairs of an id and a name that it has borne. A current name
+    outranks any former one, and then the surest method decides. If two companies fit equally well,
+    the mention stays unmatched.
     """
     best_fit = F.min(F.struct("is_former_name", "_method", "_is_unique", *KEYS))
     return (

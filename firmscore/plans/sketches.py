@@ -81,6 +81,7 @@ def approx_industry_quantiles(spark: SparkSession, source: SourceLike) -> DataFr
     sector = INDUSTRIES.feature
     lookups = code_lookups(tables[STANDARD_CODES])
     quantiles = F.percentile_approx("value", [p / 100 for p in PERCENTILES], _QUANTILE_ACCURACY)
+    with_percentiles = F.arrays_zip(F.lit(list(PERCENTILES)), "quantiles")
     return (
         attach_classes(companies_of(tables[REGISTRY]), lookups, [INDUSTRIES])
         .select(F.coalesce(sector, F.lit(0)).alias(sector), capital(), feature(AGE))
@@ -88,9 +89,6 @@ def approx_industry_quantiles(spark: SparkSession, source: SourceLike) -> DataFr
         .where(F.isnotnull("value"))
         .groupBy(sector, "quantity")
         .agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
-        .select(
-            "*",
-            F.inline(F.arrays_zip(F.lit(list(PERCENTILES)), "quantiles")).alias("pct", "approx_value"),
-        )
+        .select("*", F.inline(with_percentiles).alias("pct", "approx_value"))
         .select(sector, "quantity", "pct", "n_values", "approx_value")
     )

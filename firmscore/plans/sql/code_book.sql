@@ -30,7 +30,10 @@ cells AS (
     FROM keyed_rows JOIN company_tables USING (source_table)
 ),
 spellings AS (
-    SELECT attribute, raw_text, count(*) AS n_rows FROM cells WHERE raw_text IS NOT NULL GROUP BY ALL
+    SELECT attribute, raw_text, count(*) AS n_rows
+    FROM cells
+    WHERE raw_text IS NOT NULL
+    GROUP BY ALL
 )
 SELECT attribute, raw_text,
     coalesce(arg_min(code, priority) FILTER (regexp_matches(raw_text, pattern)), 0) AS code,

@@ -17,6 +17,7 @@ SELECT source_table, join_key, satellite_rows, matched_companies,
     satellite_rows - matched_companies AS unused_rows,
     rows_after
 FROM (
-    SELECT *, unnest(['chanle_id', 'company_name']) AS join_key, unnest(matches) AS matched_companies
+    SELECT *, unnest(['chanle_id', 'company_name']) AS join_key,
+        unnest(matches) AS matched_companies
     FROM counts
 )

@@ -13,7 +13,8 @@ WITH entries AS (
     WHERE sheet = 'district' AND coalesce(district_symbol, district_name) IS NOT NULL
 ),
 kept AS (
-    SELECT * FROM entries WHERE row_no IN (SELECT min(row_no) FROM entries GROUP BY sheet, lookup_key)
+    SELECT * FROM entries
+    WHERE row_no IN (SELECT min(row_no) FROM entries GROUP BY sheet, lookup_key)
 ),
 codes AS (
     SELECT *, row_number() OVER (PARTITION BY sheet ORDER BY class_name)::INT AS class_code

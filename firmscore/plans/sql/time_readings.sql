@@ -1,5 +1,5 @@
 -- uses: raw_rows
--- Every text that is read as a time: strictly (parsed), and with a date inside it accepted (repaired).
+-- Every text that is read as a time: as a whole (parsed), or else by a date inside it (repaired).
 WITH texts AS (
     SELECT time_text AS text FROM raw_rows
     UNION SELECT company_registration_time FROM company_registry

@@ -55,6 +55,7 @@ _QUERIES = (
     identity.vanished_companies,
     identity.orphan_records,
     identity.identity_clusters,
+    identity.shared_contacts,
     name_matching.fuzzy_name_matches,
     history.registry_history,
     history.state_transitions,
@@ -82,6 +83,7 @@ _QUERIES = (
     diagnostics.boosting_curve,
     diagnostics.feature_importance,
     diagnostics.error_by_segment,
+    diagnostics.score_calibration,
     diagnostics.score_ranking,
     explanations.score_explanations,
     refresh.registry_upsert,

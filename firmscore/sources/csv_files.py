@@ -21,9 +21,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, **options: str) -> None:
-    """Replace the CSV files in `folder` by the rows."""
-    rows.write.options(**{**_DIALECT, **options}).csv(folder, mode="overwrite")
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists", **options: str) -> None:
+    """Write the rows as a folder of CSV files, each with a header line."""
+    rows.write.options(**_DIALECT | options).csv(folder, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:

@@ -33,7 +33,7 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, text: str) -> None:
-        """Create the file so that it appears whole or not at all, and never over an existing one."""
+        """Create the file, which must be new, so that it appears whole or not at all."""
         draft = self._hadoop_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(self._file_system.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))

@@ -84,7 +84,8 @@ def raise_default_alerts(
         .where((feature("execute_perform") == WHOLLY_UNMET) & F.isnotnull(COLLECTED_AT))
         .select(ID, F.col(COLLECTED_AT).cast("date").alias("alert_day"))
     )
-    return sink.start(
-        first_arrivals(default_days),
-        lambda store, new_days: store.append(ALERTS_TABLE, join_many_to_one(new_days, operating, ID)),
-    )
+
+    def append_alerts(store: Store, new_days: DataFrame) -> None:
+        store.append(ALERTS_TABLE, join_many_to_one(new_days, operating, ID))
+
+    return sink.start(first_arrivals(default_days), append_alerts)

@@ -20,10 +20,10 @@ _LAST_BATCH = "last_batch"
 def arriving_files(
     spark: SparkSession, inbox: str, tables: Iterable[Table], files_per_batch: int | None = None
 ) -> Tables:
-    """Per table, the stream of Parquet files that arrive in `<inbox>/<table>`, by declared schema."""
+    """Per table, the Parquet files that arrive in `<inbox>/<table>`, read by declared schema."""
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return {
-        table: spark.readStream.schema(table.schema).options(**limit).parquet(f"{inbox}/{table.name}")
+        table: spark.readStream.load(f"{inbox}/{table.name}", "parquet", table.schema, **limit)
         for table in tables
     }
 
@@ -55,7 +55,9 @@ class StoreSink:
     path: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, merge: Callable[[Store, DataFrame], object]) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, merge: Callable[[Store, DataFrame], object]
+    ) -> StreamingQuery:
         """Let `merge` stage each batch in the store, and publish it together with its number.
 
         Spark repeats the last batch after a stop; the stored number tells whether it was published.

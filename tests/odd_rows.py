@@ -1,4 +1,4 @@
-"""Odd rows, all made up for the tests: few keys in every combination, tied times and broken text."""
+"""Odd rows, all made up for the tests: tangled keys, tied times and broken text."""
 
 from __future__ import annotations
 
@@ -42,8 +42,9 @@ TIMES = [
     "1678-01-01",
 ]
 DATES = [*TIMES, "2010年3月5日", "成立于2017-3-7", "2017-03-08", "2010年2月30日 2011-1-1", "2261-12-31"]
+CAPITALS = ["0", "-0.0", "-5", " 10 ", "10.01", "5.", ".5", "1e3", "1e999", "nan"]
 VALUES = {
-    "company_regis_capital": ["0", "-0.0", "-5", " 10 ", "10.01", "5.", ".5", "1e3", "1e999", "nan"],
+    "company_regis_capital": CAPITALS,
     "company_operat_state": ["存续", "非正常", "正常注销", "吊销，未注销", "吊销,未注销", "迁出", "停业"],
     "company_type": ["个体(x)", "个体（x）", "台港澳", "港澳台", "一人有限责任公司"],
     "company_registration_time": DATES,
@@ -82,9 +83,8 @@ def odd_rows(seed: int, rows_per_table: int = 90) -> dict[Table, list[dict]]:
         rivals = [row | {last: value_of(last)} for row in chance.sample(rows, len(rows) // 3)]
         copies = chance.sample(rows, len(rows) // 3)
         header = {column: column for column in table.columns}
-        tables[table] = [
-            row | {LOAD_DATE: chance.choice(load_dates)} for row in [*rows, header, *rivals, *copies]
-        ]
+        arrived = [*rows, header, *rivals, *copies]
+        tables[table] = [row | {LOAD_DATE: chance.choice(load_dates)} for row in arrived]
 
     endings = ["_京_90", "_京_40分", "_京_65.5_x", "__-3", "_京_无", "_90", ""]
     lines = [name and name + chance.choice(endings) for name in NAMES * 3]

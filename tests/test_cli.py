@@ -37,21 +37,25 @@ def test_train_on_label_files_and_then_score(spark, small, tmp_path, capsys):
     assert_same_rows(scores, [(name, 42.0) for name in names])
 
     run(f"report feature_importance {common} --output {tmp_path}/importance")
-    assert [row.importance for row in spark.read.parquet(f"{tmp_path}/importance").collect()] == [0] * 20
+    importances = spark.read.parquet(f"{tmp_path}/importance").collect()
+    assert [row.importance for row in importances] == [0] * 20
 
 
 def test_merge_and_stream_store_the_same_registry(spark, small, tmp_path):
-    write_file(tmp_path / "inbox" / REGISTRY.name / "0.parquet", REGISTRY, read_rows(small, REGISTRY))
+    delivery = tmp_path / "inbox" / REGISTRY.name / "0.parquet"
+    write_file(delivery, REGISTRY, read_rows(small, REGISTRY))
     run(f"merge registry --source {small} --store {tmp_path}/merged")
     run(f"stream registry --inbox {tmp_path}/inbox --store {tmp_path}/streamed")
     for name in ["merged", "streamed"]:
-        assert_as_defined(StoredRegistry(Store(spark, tmp_path / name)).read(), small, "clean_registry")
+        stored = StoredRegistry(Store(spark, tmp_path / name))
+        assert_as_defined(stored.read(), small, "clean_registry")
 
 
 def test_sync_takes_connection_properties_from_a_file(spark, small, tmp_path):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    (tmp_path / "database.properties").write_text("# A new database.\n\ncreate = true\n")
-    run(f"sync --source {small} --database {url} --database-properties {tmp_path}/database.properties")
+    properties = tmp_path / "database.properties"
+    properties.write_text("# A new database.\n\ncreate = true\n")
+    run(f"sync --source {small} --database {url} --database-properties {properties}")
     assert_as_defined(read_synced_registry(spark, Database(url)), small, "clean_registry")
 
 

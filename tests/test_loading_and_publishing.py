@@ -34,7 +34,7 @@ def load(spark, exports, table, tmp_path):
 
 
 def test_exports_are_split_into_table_and_quarantine_unchanged(spark, dirty, exports, table, load):
-    write_csv(read_table(spark, dirty, REGISTRY), str(exports), maxRecordsPerFile="400")
+    write_csv(read_table(spark, dirty, REGISTRY), str(exports), "append", maxRecordsPerFile="400")
     kept, set_aside = [], []
     for row in read_rows(dirty, REGISTRY):
         if row[NAME] == NAME:
@@ -45,7 +45,8 @@ def test_exports_are_split_into_table_and_quarantine_unchanged(spark, dirty, exp
             kept.append(row.values())
     for _ in range(2):
         assert_same_rows(load(), kept)
-        assert_same_rows(spark.table(quarantine_of(table)).select(*REGISTRY.columns, "reason"), set_aside)
+        quarantine = spark.table(quarantine_of(table))
+        assert_same_rows(quarantine.select(*REGISTRY.columns, "reason"), set_aside)
 
 
 def test_only_new_files_are_added_even_if_the_catalog_entry_was_lost(spark, exports, table, load):
@@ -73,7 +74,7 @@ def test_malformed_lines_are_quarantined_as_they_stood(spark, exports, table, lo
     assert_same_rows(quarantine, [(line, "malformed") for line in broken])
 
 
-@pytest.mark.parametrize("header", [HEADER.replace("company_type", "kind"), "chanle_id,company_name"])
+@pytest.mark.parametrize("header", [HEADER.replace("company_type", "kind"), f"{ID},{NAME}"])
 def test_a_file_with_another_header_is_refused_until_it_is_corrected(exports, load, header):
     (exports / "good.csv").write_text(f"{HEADER}\n1,,,,,,,,,,a\n")
     (exports / "wrong.csv").write_text(f"{header}\n2,,,,,,,,,,b\n")

@@ -72,9 +72,11 @@ def test_a_load_reaches_companies_through_shared_names_and_the_fill_time(spark,
     def registered(company_id, time):
         return visit(REGISTRY, company_id, company_id, time, None, None, None, None, "2018-01-01")
 
+    companies = {"untimed": None, "a": "2018-01-11", "z": "2018-02-01"}
+    managers = {"a": "2018-01-02", "b": None}
     first = {
-        REGISTRY: [registered("untimed", None), registered("a", "2018-01-11"), registered("z", "2018-02-01")],
-        MANAGERS: [visit(MANAGERS, "a", "shared", "2018-01-02"), visit(MANAGERS, "b", "shared", None)],
+        REGISTRY: [registered(*company) for company in companies.items()],
+        MANAGERS: [visit(MANAGERS, key, "shared", time) for key, time in managers.items()],
     }
     store = Store(spark, tmp_path / "store")
     merge_features(store, load_of(spark, tmp_path / "first", first))
@@ -85,7 +87,9 @@ def test_a_load_reaches_companies_through_shared_names_and_the_fill_time(spark,
     )
 
 
-def test_refreshed_scores_equal_a_full_run_also_under_a_new_model(spark, dirty, empty, model_path, tmp_path):
+def test_refreshed_scores_equal_a_full_run_also_under_a_new_model(
+    spark, dirty, empty, model_path, tmp_path
+):
     def features_by_name(condition=None) -> dict:
         _, rows = run_sql(dirty, sql_definition("company_features", condition))
         return {name: features for _, name, *features in rows}

@@ -32,9 +32,9 @@ def training_rows(spark, n_labels: int):
     """Labels of 40 companies, several each, whose score follows their age with some noise."""
     return (
         spark.range(n_labels)
-        .selectExpr("string(id % 40) AS chanle_id", "double(id % 40) AS exist_days", "id % 7 AS noise")
+        .selectExpr("string(id % 40) AS chanle_id", "double(id % 40) AS exist_days", "id")
         .withColumns({name: F.lit(0.0) for name in FEATURES if name != "exist_days"})
-        .withColumn("score", 2 * F.col("exist_days") + F.col("noise"))
+        .withColumn("score", 2 * F.col("exist_days") + F.col("id") % 7)
     )
 
 
@@ -82,12 +82,13 @@ def test_out_of_fold_predictions_come_from_all_labels_of_the_other_folds(spark):
     for fold, held_out in predicted.groupby("fold"):
         others = predicted[predicted["fold"] != fold]
         line = np.polyfit(others["exist_days"], others["score"], 1)
-        assert np.allclose(held_out["prediction"], np.polyval(line, held_out["exist_days"]), atol=1e-3)
+        expected = np.polyval(line, held_out["exist_days"])
+        assert np.allclose(held_out["prediction"], expected, atol=1e-3)
 
 
 def test_a_fit_does_not_depend_on_row_order_or_partitioning(spark):
     rows, estimator = training_rows(spark, 110), BoostingSettings(n_trees=3).estimator()
-    shuffled = rows.repartition(5).sortWithinPartitions(F.desc("noise"))
+    shuffled = rows.repartition(5).sortWithinPartitions(F.desc("id"))
     assert_same_rows(predict(fit(estimator, rows), rows), predict(fit(estimator, shuffled), rows))
 
 
@@ -99,7 +100,8 @@ def test_a_fit_without_rows_is_an_error(spark, fitter):
 
 def test_equal_scores_share_ranks_and_deciles(spark):
     scores = [(str(n), n % 3, 50.0 if n % 2 else n * 0.1 - 1) for n in range(47)] + [("z", 0, -0.0)]
-    table = literal_table(spark, scores, "chanle_id string, category_class int, company_score double")
+    columns = "chanle_id string, category_class int, company_score double"
+    table = literal_table(spark, scores, columns)
     expected = []
     for company, sector, score in scores:
         higher = [other_sector for _, other_sector, other in scores if other > score]
@@ -110,7 +112,12 @@ def test_equal_scores_share_ranks_and_deciles(spark):
 
 def test_contributions_are_the_shapley_values_over_all_feature_orders(spark):
     node = Row(*"tree node value cover feature_index threshold left_child right_child".split())
-    splits = [(0, 100, 0, 1.0, 1, 2), (1, 60, 1, 0.5, 3, 4), (3, 45, 0, 0.0, 5, 6), (4, 15, 2, 0.5, 7, 8)]
+    splits = [
+        (0, 100, 0, 1.0, 1, 2),
+        (1, 60, 1, 0.5, 3, 4),
+        (3, 45, 0, 0.0, 5, 6),
+        (4, 15, 2, 0.5, 7, 8),
+    ]
     leaves = [(2, 9.0, 40), (5, 1.0, 5), (6, 4.0, 40), (7, -3.0, 10), (8, 20.0, 5)]
     tree = {n: node(0, n, 0.0, *rest) for n, *rest in splits}
     tree |= {n: node(0, n, value, cover, -1, None, -1, -1) for n, value, cover in leaves}
@@ -132,5 +139,6 @@ def test_contributions_are_the_shapley_values_over_all_feature_orders(spark):
         expected = [0.0] * 4
         for order in permutations(range(4)):
             for n, feature in enumerate(order):
-                expected[feature] += (expectation(row, order[: n + 1]) - expectation(row, order[:n])) / 24
+                added = expectation(row, order[: n + 1]) - expectation(row, order[:n])
+                expected[feature] += added / math.factorial(4)
         assert found == pytest.approx(expected)

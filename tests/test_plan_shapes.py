@@ -62,7 +62,7 @@ def test_the_lookups_are_broadcast_once_while_they_are_small(spark, small):
 
 def test_an_id_with_a_third_of_all_rows_is_split_between_tasks(large):
     def table_of(table, company_id: str):
-        blank = {name: F.lit(None).cast("string") for name in [table.time_column, *table.attributes]}
+        blank = dict.fromkeys([table.time_column, *table.attributes], F.lit(None).cast("string"))
         keys = [f"{company_id} AS chanle_id", "md5(string(id)) AS company_name"]
         return large.range(0, 150_000, 1, 8).selectExpr(*keys).withColumns(blank)
 

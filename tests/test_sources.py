@@ -39,9 +39,10 @@ from firmscore.sources.tables import (
 from firmscore.sources.workspace import Scratch, shared_folder
 from tests.support import assert_as_defined, assert_same_rows, defined_rows, read_rows
 
-# Made up to trip CSV and database round trips.
-AWKWARD_TEXTS = [None, "", " ", " a ", "007", ",", '"', '""', 'a"b', "\\", '\\"', "\\N", "null", "#x"]
-AWKWARD_TEXTS += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "\t", "\0", "﻿a", "𠮷", "长" * 40_000]
+# Made up for the tests: texts that CSV files and databases tend to alter.
+AWKWARD_TEXTS = [None, "", " ", " a ", "007", ",", '"', '""', 'a"b', "\\", '\\"', "\\N"]
+AWKWARD_TEXTS += ["null", "#x", "a\nb", "a\r\nb", "a\rb", "\r", "\n", "\t", "\0", "\ufeffa", "𠮷"]
+AWKWARD_TEXTS += ["长" * 40_000]
 
 
 def new_database() -> Database:
@@ -69,7 +70,8 @@ def test_a_missing_table_is_named_by_every_kind_of_source(spark, tmp_path):
 def test_other_columns_are_ignored_and_load_date_may_be_absent(spark, small):
     registry = read_table(spark, small, REGISTRY).drop("load_date").withColumn("index", F.rand())
     shouted = registry.toDF(*(name.upper() for name in registry.columns))
-    assert_as_defined(clean_registry(spark, FrameSource({REGISTRY: shouted})), small, "clean_registry")
+    cleaned = clean_registry(spark, FrameSource({REGISTRY: shouted}))
+    assert_as_defined(cleaned, small, "clean_registry")
 
 
 @pytest.mark.parametrize("kind", ["orc", "catalog", "database"])
@@ -129,7 +131,8 @@ def test_labels_are_read_from_text_files_and_malformed_lines_counted(spark, tmp_
     (tmp_path / "one.txt").write_bytes("甲_北京_90\r\n 乙_广东_评分：40分_x\r\n\r\n".encode())
     (tmp_path / "two.txt").write_bytes("甲_北京_90\n__-3.5\n甲_90\n甲_北京_无".encode())
     source = FolderSource("unused").with_table(LABELS, LabelFiles(str(tmp_path)))
-    assert_same_rows(parse_labels(spark, source), [("甲", 90.0), ("甲", 90.0), (" 乙", 40.0), ("", 3.0)])
+    expected = [("甲", 90.0), ("甲", 90.0), (" 乙", 40.0), ("", 3.0)]
+    assert_same_rows(parse_labels(spark, source), expected)
     assert "3 malformed label lines" in caplog.text
 
 

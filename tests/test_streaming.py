@@ -1,4 +1,4 @@
-"""Each stream is fed shuffled odd rows, is stopped in the middle of a batch, and is started again."""
+"""Each stream is fed shuffled odd rows, stopped in the middle of a batch, and started again."""
 
 from __future__ import annotations
 
@@ -66,13 +66,15 @@ def consume(spark, tmp_path, monkeypatch):
                 raise RuntimeError("stopped by the test")
 
         def until_consumed() -> None:
-            start(arriving_files(spark, str(tmp_path / "inbox"), tables, 1), sink).awaitTermination()
+            streams = arriving_files(spark, str(tmp_path / "inbox"), tables, files_per_batch=1)
+            start(streams, sink).awaitTermination()
 
         deliver(tables, 0)
         deliver(tables, 1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Store, "commit", stopping_commit)
+        monkeypatch.setattr(Store, "commit", stopping_commit)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
             until_consumed()
+        monkeypatch.undo()
         deliver(tables, 2)
         until_consumed()
         store = Store(spark, sink.path)
@@ -152,7 +154,8 @@ def test_late_rows_count_towards_their_own_day(spark, consume, tmp_path):
 @pytest.mark.parametrize("stop_after_commit", [False, True])
 def test_each_alert_is_raised_exactly_once(spark, consume, whole, stop_after_commit):
     def start(streams, sink):
-        return monitors.raise_default_alerts(streams[COURT_DEFAULTS], clean_registry(spark, whole), sink)
+        registry = clean_registry(spark, whole)
+        return monitors.raise_default_alerts(streams[COURT_DEFAULTS], registry, sink)
 
     features = defined_rows(whole, "company_features")
     operating = {row[ID]: row[NAME] for row in features if row["company_operat_state"] == 5}

@@ -164,8 +164,6 @@ def test_the_training_set_is_filled_and_scaled(spark, example, tmp_path):
     expected = filled | {"score": [90, 40, 65], "exist_days": [1, 0, 0.5]}
     assert by_column(training_set(spark, example, str(tmp_path))) == expected
     assert Store(spark, tmp_path).properties == {
-        "exist_days_mean": 1490,
-        "exist_days_min": -1,
-        "exist_days_max": 2981,
+        "age_statistics": {"exist_days_mean": 1490, "exist_days_min": -1, "exist_days_max": 2981},
         "n_malformed_labels": 1,
     }
