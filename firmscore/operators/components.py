@@ -12,7 +12,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         F.xxhash64(F.lit(seed), "left").alias("left_hash"),
         F.xxhash64(F.lit(seed), "right").alias("right_hash"),
     )
-    stars = materialize(hashed.mapInPandas(_local_stars, "node string, hub string"), "stars")
+    stars = materialize(hashed.mapInArrow(_local_stars, "node string, hub string"), "stars")
     lowest_hub = F.min(F.struct(F.xxhash64(F.lit(seed), "hub"), "hub"))["hub"]
     merged_into = materialize(stars.groupBy("node").agg(lowest_hub.alias("component")), "merges")
 
@@ -73,30 +73,31 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return merged_into, materialize(between, "edges")
 
 
-def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's edges, a bounded chunk at a time, by stars that connect the same nodes."""
     chunk, n_edges = [], 0
     for batch in batches:
         chunk.append(batch)
-        n_edges += len(batch)
+        n_edges += batch.num_rows
         if n_edges >= EDGES_IN_MEMORY:
-            yield _stars(pd.concat(chunk))
+            yield _stars(pa.concat_batches(chunk))
             chunk, n_edges = [], 0
     if n_edges:
-        yield _stars(pd.concat(chunk))
+        yield _stars(pa.concat_batches(chunk))
 
 
-def _stars(edges: pd.DataFrame) -> pd.DataFrame:
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Each node of the edges with its hub: the node of lowest hash that they connect it to."""
-    ends = np.concatenate([edges["left"], edges["right"]])
     by_hash = np.argsort(np.concatenate([edges["left_hash"], edges["right_hash"]]))
-    numbers = np.empty(len(ends), dtype=np.int64)
-    numbers[by_hash], nodes = pd.factorize(ends[by_hash])
+    ends = pa.concat_arrays([edges["left"], edges["right"]]).take(by_hash).dictionary_encode()
+    nodes, numbers = ends.dictionary, np.empty_like(by_hash)
+    numbers[by_hash] = ends.indices
     left, right = np.split(numbers, 2)
 
+    # Nodes are now numbered by hash. Hook the higher hub of each edge under the lower, and flatten.
     hub = np.arange(len(nodes))
     while (hub[left] != hub[right]).any():
         np.minimum.at(hub, np.maximum(hub[left], hub[right]), np.minimum(hub[left], hub[right]))
         while (hub[hub] != hub).any():
             hub = hub[hub]
-    return pd.DataFrame({"node": nodes, "hub": nodes[hub]})
+    return pa.record_batch({"node": nodes, "hub": nodes.take(hub)})

@@ -10,6 +10,8 @@ from firmscore.session import build_session
 from tests.odd_rows import odd_rows
 from tests.support import read_rows, write_tables
 
+JVM_OPTIONS = "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +23,13 @@ def spark(tmp_path_factory):
             # A zone with summer time, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.ui.retainedExecutions": "5",
+            # Thousands of tiny jobs: their fixed costs decide how long the tests take.
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
+            "spark.broadcast.blockSize": "256k",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "5",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
         },

@@ -121,7 +121,7 @@ def test_runs_and_changes_are_stitched_across_months(spark):
 def test_components_span_chains_stars_and_cycles_split_over_many_tasks(spark):
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(2000)]
     edges += [("hub", f"spoke{n}") for n in range(1000)]
-    edges += [("", "a"), ("a", "b"), ("b", ""), ("b", "a"), ("loop", "loop")]
+    edges += [("", "a"), ("a", "b"), ("b", ""), ("b", "a"), ("a\0", "a\0")]
     table = literal_table(spark, edges, "one string, other string").repartition(8)
     found = defaultdict(list)
     for node, component in components.connected_components(table, "one", "other").collect():
@@ -130,7 +130,7 @@ def test_components_span_chains_stars_and_cycles_split_over_many_tasks(spark):
         [f"chain{n}" for n in range(2001)],
         ["hub", *(f"spoke{n}" for n in range(1000))],
         ["", "a", "b"],
-        ["loop"],
+        ["a\0"],
     ]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
     assert all(component in nodes for component, nodes in found.items())
