@@ -5,8 +5,10 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from pathlib import Path
+from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -55,6 +57,16 @@ from firmscore.streaming.runtime import StoreSink, arriving_files
 
 _COMPANY_TABLES = {table.name: table for table in COMPANY_TABLES}
 
+# How a query's parameter is read from text, by the type of its default.
+_READERS: dict[type, Callable[[str], object]] = {
+    NoneType: str,
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    tuple: lambda text: tuple(map(date.fromisoformat, text.split(","))),
+}
+
 
 class UsageError(ValueError):
     """The arguments are valid one by one but do not fit together."""
@@ -110,7 +122,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         needed = COMPANY_TABLES if store.version else FEATURE_INPUTS
         merge_features(store, read_tables(spark, source, needed))
     else:
-        merge_scores(store, read_tables(spark, source, COMPANY_TABLES), _model(spark, args))
+        model = _model(spark, args)
+        merge_scores(store, read_tables(spark, source, COMPANY_TABLES), model)
     store.commit()
 
 
@@ -156,9 +169,7 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run one query, and write its result or show its first rows."""
     query = REPORTS[args.name]
-    takes_model = "model_path" in inspect.signature(query).parameters
-    options = {"model_path": args.model} if takes_model else {}
-    result = query(spark, _source(spark, args), **options)
+    result = query(spark, _source(spark, args), **_arguments_for(query, dict(args.set)))
     if args.output is None:
         result.show(truncate=False)
     elif args.output.endswith(".csv"):
@@ -167,6 +178,21 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.output)
 
 
+def _arguments_for(query: Callable, texts: Mapping[str, str]) -> dict[str, object]:
+    """The texts as arguments of the query, each read as the type of its parameter's default."""
+    parameters = inspect.signature(query).parameters
+    arguments = {}
+    for name, text in texts.items():
+        read = _READERS.get(type(parameters[name].default)) if name in parameters else None
+        if read is None:
+            raise UsageError(f"{query.__name__} has no parameter {name} that can be set")
+        try:
+            arguments[name] = read(text)
+        except ValueError as error:
+            raise UsageError(f"{name}: {error}") from error
+    return arguments
+
+
 def _source(spark: SparkSession, args: Namespace) -> Source:
     if args.source is None:
         raise UsageError("this job needs --source")
@@ -295,5 +321,12 @@ def _parser() -> ArgumentParser:
     option = command("report", _report, source, epilog="\n".join(["queries:", *listing]))
     option("name", choices=REPORTS, metavar="QUERY")
     option("--output", help="new folder for Parquet files, or CSV if its name ends in .csv")
-    option("--model", help="model store, for the queries that use or save a model")
+    option(
+        "--set",
+        type=_pair,
+        action="append",
+        default=[],
+        metavar="PARAMETER=VALUE",
+        help="an argument of the query, such as model_path=/data/model or cutoff=2018-04-16",
+    )
     return parser

@@ -92,10 +92,11 @@ def _replace_load(rows: DataFrame, name: str, folder: str, load_no: int) -> None
 
 def _register(spark: SparkSession, name: str, folder: str, columns: str) -> None:
     """Create the catalog entry, taking over any loads that the folder already holds."""
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    location = Location(spark, folder)
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet "
-        f"PARTITIONED BY ({LOAD_NO} bigint) LOCATION '{location}'"
+        f"PARTITIONED BY ({LOAD_NO} bigint) LOCATION {{location}}",
+        location=location.absolute(),
     )
-    if Location(spark, folder).exists():
+    if location.exists():
         spark.catalog.recoverPartitions(name)

@@ -9,6 +9,7 @@ from firmscore.model.saved import COMPANY_SCORE
 from firmscore.schema import ID, NAME
 from firmscore.sources.csv_files import write_csv
 from firmscore.sources.database import Database
+from firmscore.sources.files import Location
 from firmscore.sources.tables import SourceLike
 from firmscore.sources.workspace import materialize, output_folder
 
@@ -65,5 +66,5 @@ def publish_scores(
     if database is not None:
         database.replace(scores, table)
     else:
-        files = f"{output_path}/{table}.parquet"
+        files = Location(scores.sparkSession, f"{output_path}/{table}.parquet").absolute()
         scores.write.saveAsTable(table, format="parquet", mode="overwrite", path=files)

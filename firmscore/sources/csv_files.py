@@ -1,7 +1,8 @@
 """UTF-8 CSV with header lines, in a dialect that gives back every value exactly.
 
 Quotes are doubled as RFC 4180 says, nothing is trimmed, and a quoted value may hold line breaks.
-An empty field is null, and a quoted empty field is empty text.
+An empty field is null, and a quoted empty field is empty text. Files are written with line feeds;
+in reading, each file's header line shows how its lines end.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -23,7 +23,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists", **options: str) -> None:
     """Write the rows as a folder of CSV files, each with a header line."""
-    rows.write.options(**_DIALECT | options).csv(folder, mode=mode)
+    rows.write.options(**_DIALECT | options).csv(folder, mode=mode, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:

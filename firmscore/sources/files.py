@@ -17,6 +17,10 @@ class Location:
         self._path = self._hadoop_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The full address. A catalog needs it: it takes a relative one to lie in its warehouse."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

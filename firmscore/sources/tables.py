@@ -56,10 +56,7 @@ class FolderSource(Source):
         return spark.read.load(self._path_of(table), format=self.format)
 
     def fingerprint(self, spark: SparkSession, table: Table) -> str | None:
-        location = Location(spark, self._path_of(table))
-        if not location.exists():
-            return None
-        return f"{self._path_of(table)} {location.size()} {location.modified_at()}"
+        return _fingerprint_of(spark, self._path_of(table))
 
     def _path_of(self, table: Table) -> str:
         return f"{self.path}/{self.stored_names.get(table.name, table.name)}.{self.format}"
@@ -101,6 +98,9 @@ class LabelFiles(Source):
     def load(self, spark: SparkSession, table: Table) -> DataFrame:
         return spark.read.text(self.path).select(F.col("value").alias(LABEL_LINE))
 
+    def fingerprint(self, spark: SparkSession, table: Table) -> str | None:
+        return _fingerprint_of(spark, self.path)
+
 
 @dataclass(frozen=True)
 class _SourceWithException(Source):
@@ -183,5 +183,10 @@ def only(tables: Tables, wanted: Iterable[Table]) -> Tables:
     return {table: tables[table] for table in wanted if table in tables}
 
 
+def _fingerprint_of(spark: SparkSession, path: str) -> str | None:
+    location = Location(spark, path)
+    return f"{path} {location.size()} {location.modified_at()}" if location.exists() else None
+
+
 def _widens_to(actual: DataType, wanted: DataType) -> bool:
     return isinstance(actual, IntegralType) and isinstance(wanted, LongType)

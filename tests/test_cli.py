@@ -36,7 +36,8 @@ def test_train_on_label_files_and_then_score(spark, small, tmp_path, capsys):
     scores = read_csv(spark, f"{tmp_path}/out/company_name_score.csv", columns)
     assert_same_rows(scores, [(name, 42.0) for name in names])
 
-    run(f"report feature_importance {common} --output {tmp_path}/importance")
+    report = f"report feature_importance --source {small} --set model_path={tmp_path}/model"
+    run(f"{report} --output {tmp_path}/importance")
     importances = spark.read.parquet(f"{tmp_path}/importance").collect()
     assert [row.importance for row in importances] == [0] * 20
 
@@ -59,11 +60,28 @@ def test_sync_takes_connection_properties_from_a_file(spark, small, tmp_path):
     assert_as_defined(read_synced_registry(spark, Database(url)), small, "clean_registry")
 
 
-def test_a_broken_input_ends_with_a_message_instead_of_a_traceback(spark, tmp_path, capsys):
+def test_report_parameters_are_read_by_their_type(spark, small, tmp_path):
+    days = "--set stale_before=2017-07-01 --set today=2017-07-01"
+    run(f"report recrawl_list --source {small} {days} --output {tmp_path}/stale.csv")
+    stale = spark.read.csv(f"{tmp_path}/stale.csv", header=True).dropna().collect()
+    assert stale and all(1 <= int(row.days_stale) <= 30 for row in stale)
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("report clean_registry", "table company_registry cannot be opened"),
+        ("report clean_registry --set limit=3", "clean_registry has no parameter limit"),
+        ("report features_as_of --set cutoff=soon", "cutoff: "),
+        ("merge scores --store {folder}", "this job needs --model"),
+        ("merge scores --store {folder} --model {folder}", "no model has been saved"),
+    ],
+)
+def test_mistakes_end_with_a_short_message(spark, tmp_path, capsys, command, message):
     with pytest.raises(SystemExit) as ended:
-        run(f"report clean_registry --source {tmp_path}")
+        run(f"{command.format(folder=tmp_path)} --source {tmp_path}")
     assert ended.value.code == 2
-    assert "firmscore: table company_registry cannot be opened" in capsys.readouterr().err
+    assert f"firmscore: {message}" in capsys.readouterr().err
 
 
 def test_the_help_describes_every_query(capsys):

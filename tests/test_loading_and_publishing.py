@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import date
 
 import pytest
 
 from firmscore.jobs.exports import load_exports, quarantine_of
+from firmscore.jobs.score import publish_scores
 from firmscore.jobs.sync import database_sync, read_synced_registry
 from firmscore.schema import ID, NAME, REGISTRY
 from firmscore.sources.csv_files import write_csv
@@ -30,7 +32,7 @@ def table() -> str:
 
 @pytest.fixture
 def load(spark, exports, table, tmp_path):
-    return lambda: load_exports(spark, str(exports), table, str(tmp_path / "warehouse"))
+    return lambda: load_exports(spark, str(exports), table, str(tmp_path / "team's warehouse"))
 
 
 def test_exports_are_split_into_table_and_quarantine_unchanged(spark, dirty, exports, table, load):
@@ -58,6 +60,18 @@ def test_only_new_files_are_added_even_if_the_catalog_entry_was_lost(spark, expo
     assert_same_rows(load().select(ID, NAME), [("1", "a"), ("1", "a"), ("2", "b")])
 
 
+def test_files_from_windows_load_beside_others(exports, load):
+    (exports / "unix.csv").write_bytes(f"{HEADER}\n1,,,,,,,,,,甲\n".encode())
+    (exports / "windows.csv").write_bytes(f"{HEADER}\r\n2,,,,,,,,,,乙\r\n".encode("utf-8-sig"))
+    assert_same_rows(load().select(ID, NAME), [("1", "甲"), ("2", "乙")])
+
+
+def test_relative_paths_mean_the_same_for_catalog_tables_as_for_files(spark, table, tmp_path):
+    output = os.path.relpath(tmp_path / "it's here")
+    publish_scores(spark.sql("SELECT 'a' AS company_name, 1D AS company_score"), output, table)
+    assert_same_rows(spark.read.parquet(f"{output}/{table}.parquet"), spark.table(table))
+
+
 def test_header_lines_inside_concatenated_files_are_quarantined(spark, exports, table, load):
     (exports / "joined.csv").write_text(f"{HEADER}\n1,,,,,,,,2018-05-01,,a\n" * 2)
     assert_same_rows(load().select(ID, "load_date"), [("1", date(2018, 5, 1))] * 2)

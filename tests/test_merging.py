@@ -110,6 +110,10 @@ def test_refreshed_scores_equal_a_full_run_also_under_a_new_model(
             assert action == ("insert" if name in final else "delete")
 
     other_path, store = str(tmp_path / "other-model"), Store(spark, path)
-    train_job(spark, dirty, other_path, settings=BoostingSettings(n_trees=4), n_folds=2)
+    labels = tmp_path / "labels.txt"
+    labels.write_text("\n".join(f"{name}_省_{values[0]}" for name, values in final.items()), "utf-8")
+    settings = BoostingSettings(n_trees=4)
+    train_job(spark, dirty, other_path, labels_path=str(labels), settings=settings, n_folds=2)
     merge_scores(store, read_tables(spark, empty, [REGISTRY]), ScoringModel.load(spark, other_path))
     assert_same_rows(stored_scores(store), score_job(spark, dirty, other_path, table=None))
+    assert max(score for _, score in stored_scores(store).collect()) < 6

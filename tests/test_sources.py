@@ -141,9 +141,9 @@ def test_lookups_from_csv_sheets_equal_those_from_the_table(spark, small, tmp_pa
     for sheet in SHEET_TABLES:
         with open(tmp_path / f"{sheet.name}.csv", "w", newline="", encoding="utf-8-sig") as file:
             writer = csv.writer(file)
-            writer.writerow([*sheet.columns, "remark"])
+            writer.writerow(["remark", *sheet.columns])
             own = [row for row in codes if row["sheet"] == sheet.name]
-            writer.writerows([*(row[column] for column in sheet.columns), "x"] for row in own)
+            writer.writerows(["x", *(row[column] for column in sheet.columns)] for row in own)
     prepare_lookups(spark, SheetFiles(str(tmp_path)), str(tmp_path / "store"))
     assert_same_rows(
         Store(spark, tmp_path / "store").read(LOOKUPS_TABLE).drop("row_no"),
