@@ -76,6 +76,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger(firmscore.__name__).setLevel(logging.INFO)
     try:
         args.run(build_session(f"firmscore {args.command}", dict(args.conf)), args)
     except (SchemaError, UsageError, FileNotFoundError) as error:
@@ -254,7 +255,7 @@ def _source_options(required: bool = True) -> ArgumentParser:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="firmscore", description=firmscore.__doc__)
+    parser = ArgumentParser("firmscore", description=firmscore.__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *parents: ArgumentParser, epilog: str = "") -> Callable:

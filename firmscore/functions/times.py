@@ -16,6 +16,7 @@ FIRST_YEAR = 1678
 LAST_YEAR = 2261
 
 SECONDS_PER_DAY = 86_400
+DAYS_PER_YEAR = 365
 
 # Y-M-D or Y/M/D with an optional clock, YYYYMMDD, and a date anywhere inside other text.
 _SEPARATED = r"\A[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}(?: [0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?\z"

@@ -1,4 +1,5 @@
 -- uses: training_set
+-- Without input rows this gives no rows, where the query still lists every feature.
 WITH cells AS MATERIALIZED (
     UNPIVOT (
         SELECT row_number() OVER () AS label_no, * EXCLUDE (chanle_id, company_name)

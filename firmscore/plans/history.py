@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmscore.functions.encoders import UNKNOWN
-from firmscore.functions.times import repair_time
+from firmscore.functions.times import DAYS_PER_YEAR, repair_time
 from firmscore.operators import timelines
 from firmscore.operators.dedup import newest_per_key
 from firmscore.plans.cleaning import REGISTRY_ORDER, companies_of
@@ -15,8 +15,6 @@ from firmscore.plans.sightings import is_keyed, sightings
 from firmscore.schema import CHANGES, COLLECTED_AT, ID, NAME, REGISTRY
 from firmscore.sources.tables import SourceLike, read_table, read_tables
 
-DAYS_PER_YEAR = 365
-
 
 def coded_sightings(registry: DataFrame) -> DataFrame:
     """The name, state and capital class of each id at each readable collection time."""

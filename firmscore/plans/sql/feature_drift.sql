@@ -1,4 +1,5 @@
 -- uses: feature_cells, parse_labels
+-- Without input rows this gives no rows, where the query still lists every feature.
 WITH bins AS (
     SELECT feature, if(feature = 'exist_days', floor(value / 365), value) AS bin,
         count(*) FILTER (company_name IN (SELECT company_name FROM parse_labels)) AS labelled,

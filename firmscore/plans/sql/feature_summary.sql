@@ -1,4 +1,5 @@
 -- uses: feature_cells
+-- Without input rows this gives no rows, where the query still lists every feature.
 SELECT feature,
     count(*) - count(value) AS n_null,
     count(*) FILTER (value = 0) AS n_zero,

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmscore.functions.encoders import OPERATING
+from firmscore.functions.times import DAYS_PER_YEAR
 from firmscore.operators.frames import complete_report
 from firmscore.operators.ranking import median_of_marked, with_middle_marked
 from firmscore.plans.features import AGE, FEATURE_INPUTS, STATE, build_features, feature
-from firmscore.plans.history import DAYS_PER_YEAR
 from firmscore.plans.labels import labels_of
 from firmscore.plans.lookups import DISTRICTS, INDUSTRIES, attach_classes, code_lookups
 from firmscore.plans.profile import build_profile

@@ -14,6 +14,7 @@ Nothing is ever deleted here; `folders_in_use` tells housekeeping what to keep.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -26,6 +27,8 @@ from firmscore.operators.frames import union_all
 from firmscore.sources.files import Location
 from firmscore.sources.workspace import write_and_read
 
+logger = logging.getLogger(__name__)
+
 # The boolean column by which a row given to `Store.merge` deletes its key.
 DELETED = "is_deleted"
 
@@ -129,6 +132,7 @@ class Store:
         }
         self._version_file(self.version + 1).publish_text(json.dumps(content, indent=2))
         self.version += 1
+        logger.info("published version %d of %s", self.version, self.path)
 
     def folders_in_use(self) -> list[str]:
         """The folders that this version reads. Others belong to older versions or stopped runs."""

@@ -7,7 +7,10 @@ from pathlib import Path
 import pytest
 
 import firmscore
+from firmscore.plans.features import FEATURE_INPUTS, company_features
 from firmscore.reports import REPORTS
+from firmscore.schema import COMPANY_TABLES
+from firmscore.sources.tables import FrameSource, read_tables
 from tests.support import assert_as_defined
 
 DEFINED = {path.stem for path in Path(firmscore.__file__).parent.glob("*/sql/*.sql")}
@@ -18,6 +21,13 @@ def test_query_matches_its_definition(spark, dirty, name):
     assert_as_defined(REPORTS[name](spark, dirty), dirty, name)
 
 
+def test_row_order_repeats_and_partitioning_do_not_change_the_features(spark, dirty):
+    frames = dict(read_tables(spark, dirty, FEATURE_INPUTS))
+    for table in COMPANY_TABLES:
+        frames[table] = frames[table].union(frames[table]).repartition(3)
+    assert_as_defined(company_features(spark, FrameSource(frames)), dirty, "company_features")
+
+
 @pytest.mark.parametrize(
     "name",
     [
