@@ -11,9 +11,9 @@ from firmscore.jobs.score import SCORE_TABLE
 from firmscore.jobs.stored_registry import StoredRegistry, ids_in
 from firmscore.model.saved import COMPANY_SCORE, ScoringModel
 from firmscore.operators.dedup import newest_per_key
-from firmscore.operators.diff import DELETE, changed_rows
+from firmscore.operators.diff import DELETE, UNCHANGED, compare_versions
 from firmscore.operators.frames import union_all
-from firmscore.operators.joins import with_key_in
+from firmscore.operators.key_filter import KeyFilter
 from firmscore.plans.features import COUNTED_ONLY, FEATURES_TABLE, derive_features
 from firmscore.plans.lookups import LOOKUPS_TABLE, code_lookups
 from firmscore.plans.profile import (
@@ -41,7 +41,6 @@ from firmscore.schema import (
 from firmscore.session import concurrently
 from firmscore.sources.store import DELETED, Store
 from firmscore.sources.tables import Tables, only
-from firmscore.sources.workspace import Scratch
 
 _SIGHTINGS = "satellite_sightings"
 _PAIRS = "pair_summaries"
@@ -54,9 +53,12 @@ class StoredProfiles:
     The store keeps each level of the profile's reduction: distinct sightings, summaries per id and
     name, and summaries per name. A load changes some rows of each level, and only those are carried
     to the next. That also reaches companies which the load touches indirectly, through a shared
-    name or the fill time. The table always equals a full run over all loads. As in the feature
+    name or the fill time, so the table always equals a full run over all loads. As in the feature
     table, satellites that are only counted have null attributes.
 
+    Stored rows are found with a `KeyFilter`. The few others that it lets through come out of the
+    recomputation unchanged and are not written.
+
     A merge is staged in the store, and the caller publishes it with `store.commit()`.
     """
 
@@ -88,21 +90,17 @@ class StoredProfiles:
                 lambda: self._merge_pairs(only(load, self._satellites)),
             ],
         )
-        companies = self._registry.read()
         if is_first:
-            names = summarize_names(self._store.read(_PAIRS), companies)
-            names = self._store.replace(_NAMES, names, NAME_KEY)
-            return self._store.merge(self._table, self._rows_of(companies, names), [ID])
-
-        with Scratch(self._store.spark, "merge") as scratch:
-            touched_names = scratch.materialize(self._names_touched_by(changed_ids, changed_pairs))
-            affected = [changed_ids, self._merge_names(touched_names, companies)]
-            if self._registry.fill_time != earlier_fill_time:
-                untimed = self._registry.read_unfilled().where(F.isnull(COLLECTED_AT))
-                affected.append(untimed.select(ID))
-            if derive_all:
-                affected.append(companies.select(ID))
-            return self._merge_rows(scratch.materialize(union_all(affected).distinct()), companies)
+            names = summarize_names(self._store.read(_PAIRS), self._registry.read())
+            self._store.replace(_NAMES, names, NAME_KEY)
+            return self._store.merge(self._table, self._derived_rows(), [ID])
+
+        affected = [changed_ids, self._merge_names(changed_ids, changed_pairs)]
+        if self._registry.fill_time != earlier_fill_time:
+            affected.append(self._registry.read_unfilled().where(F.isnull(COLLECTED_AT)).select(ID))
+        narrow = None if derive_all else KeyFilter(union_all(affected))
+        changes = _changes(self._store.read(self._table, narrow), self._derived_rows(narrow), [ID])
+        return self._store.merge(self._table, changes.drop("before"), [ID])
 
     def _merge_pairs(self, satellites: Tables) -> DataFrame | None:
         """Add the sightings that are new to their pairs, and return the pairs that changed."""
@@ -113,40 +111,38 @@ class StoredProfiles:
             new = self._store.append(_SIGHTINGS, arrived.distinct())
             return self._store.replace(_PAIRS, _pairs_of(new), PAIR_KEY)
 
-        known = self._stored_for(_SIGHTINGS, arrived.select(*PAIR_KEY).distinct())
+        known = self._store.read(_SIGHTINGS, KeyFilter(arrived))
         new = self._store.append(_SIGHTINGS, _new_rows(arrived, known))
-        additions = _pairs_of(new)
-        both = additions.unionByName(self._stored_for(_PAIRS, new.select(*PAIR_KEY).distinct()))
-        pairs = newest_per_key(both, PAIR_KEY, SATELLITE_ORDER, n_records=F.sum(N_RECORDS))
-        return self._store.merge(_PAIRS, pairs, PAIR_KEY)
-
-    def _names_touched_by(self, ids: DataFrame, pairs: DataFrame | None) -> DataFrame:
-        """Names with a changed pair, or with rows under an id that may have come or gone."""
-        touched = with_key_in(self._store.read(_PAIRS), ids, ID).select(*NAME_KEY)
-        if pairs is not None:
-            touched = touched.unionByName(pairs.select(*NAME_KEY))
-        return touched.distinct()
-
-    def _merge_names(self, touched: DataFrame, companies: DataFrame) -> DataFrame:
-        """Summarize the touched names again; return the ids that had them or have them now."""
-        summaries = summarize_names(self._stored_for(_PAIRS, touched), companies)
-        earlier = self._stored_for(_NAMES, touched).selectExpr(*NAME_KEY, f"{ID} AS previous_id")
-        changes = summaries.join(earlier, list(NAME_KEY), "full").withColumn(DELETED, F.isnull(ID))
-        return ids_in(self._store.merge(_NAMES, changes, NAME_KEY), ID, "previous_id")
+        stored = self._store.read(_PAIRS, KeyFilter(new.select(*PAIR_KEY)))
+        pairs = newest_per_key(
+            union_all([stored, _pairs_of(new).withColumn("has_news", F.lit(True))]),
+            PAIR_KEY,
+            SATELLITE_ORDER,
+            n_records=F.sum(N_RECORDS),
+            has_news=F.bool_or("has_news"),
+        )
+        return self._store.merge(_PAIRS, pairs.where("has_news").drop("has_news"), PAIR_KEY)
 
-    def _merge_rows(self, ids: DataFrame, companies: DataFrame) -> DataFrame:
-        names = with_key_in(self._store.read(_NAMES), ids, ID)
-        rows = self._rows_of(companies.join(ids, ID, "left_semi"), names)
-        changes = changed_rows(self._stored_for(self._table, ids), rows, ID)
-        marked = changes.withColumn(DELETED, F.col("action") == DELETE).drop("action")
-        return self._store.merge(self._table, marked, [ID])
+    def _merge_names(self, changed_ids: DataFrame, changed_pairs: DataFrame | None) -> DataFrame:
+        """Summarize names again; return the ids that had or now have one whose summary changed.
 
-    def _rows_of(self, companies: DataFrame, names: DataFrame) -> DataFrame:
-        return self._derive(attach_satellites(companies, names, self._satellites))
+        A name is due if one of its pairs changed, or if one of its ids may have come or gone.
+        """
+        touched = self._store.read(_PAIRS, KeyFilter(changed_ids)).select(*NAME_KEY)
+        if changed_pairs is not None:
+            touched = touched.unionByName(changed_pairs.select(*NAME_KEY))
+        due = KeyFilter(touched)
+        summaries = summarize_names(self._store.read(_PAIRS, due), self._registry.read())
+        changes = (
+            _changes(self._store.read(_NAMES, due), summaries, NAME_KEY)
+            .withColumn("previous_id", F.col("before")[ID])
+            .drop("before")
+        )
+        return ids_in(self._store.merge(_NAMES, changes, NAME_KEY), ID, "previous_id")
 
-    def _stored_for(self, table: str, keys: DataFrame) -> DataFrame:
-        """The stored rows with the given keys. While those are few, the table is only scanned."""
-        return self._store.read(table).join(keys, keys.columns, "left_semi")
+    def _derived_rows(self, narrow: KeyFilter | None = None) -> DataFrame:
+        companies, names = self._registry.read(narrow), self._store.read(_NAMES, narrow)
+        return self._derive(attach_satellites(companies, names, self._satellites))
 
 
 def merge_registry(store: Store, load: Tables) -> None:
@@ -188,6 +184,16 @@ def _stored_features(store: Store, lookups: DataFrame) -> StoredProfiles:
     return StoredProfiles(store, FEATURES_TABLE, lambda rows: derive_features(rows, lookups))
 
 
+def _changes(stored: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What to merge into `stored` to get `current`, with each row's old values in `before`."""
+    action = F.col("action")
+    return (
+        compare_versions(stored, current, *keys)
+        .where(action != UNCHANGED)
+        .select(*keys, "after.*", (action == DELETE).alias(DELETED), "before")
+    )
+
+
 def _pairs_of(sightings: DataFrame) -> DataFrame:
     counted = comes_from(COUNTED_ONLY)
     return union_all(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmscore.functions.times import time_literal
 from firmscore.operators.dedup import most_frequent, newest_per_key
-from firmscore.operators.joins import with_key_in
+from firmscore.operators.key_filter import KeyFilter
 from firmscore.plans.cleaning import REGISTRY_ORDER, blank_placeholders
 from firmscore.plans.sightings import sightings
 from firmscore.schema import COLLECTED_AT, ID, NAME, REGISTRY
@@ -36,10 +36,10 @@ class StoredRegistry:
     def fill_time(self) -> str | None:
         return self.store.properties.get(_FILL_TIME)
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: KeyFilter | None = None) -> DataFrame:
         """One cleaned row per company."""
         filled = F.coalesce(COLLECTED_AT, time_literal(self.fill_time))
-        companies = self.store.read(_COMPANIES).withColumn(COLLECTED_AT, filled)
+        companies = self.store.read(_COMPANIES, narrow).withColumn(COLLECTED_AT, filled)
         return blank_placeholders(companies, REGISTRY)
 
     def read_unfilled(self) -> DataFrame:
@@ -48,9 +48,11 @@ class StoredRegistry:
 
     def merge(self, load: DataFrame) -> DataFrame:
         """Merge raw registry rows, and return the distinct ids whose row may have changed."""
-        arrivals = newest_per_key(sightings(load, REGISTRY), [NAME], REGISTRY_ORDER)
+        rows = sightings(load, REGISTRY)
+        arrivals = newest_per_key(rows, [NAME], REGISTRY_ORDER)
         if _HOLDERS in self.store:
-            changes = self._elect_again(self._pass_names_on(arrivals))
+            holders = self.store.read(_HOLDERS, KeyFilter(rows.select(NAME)))
+            changes = self._elect_again(self._pass_names_on(holders, arrivals))
         else:
             holders = self.store.replace(_HOLDERS, arrivals, [NAME])
             changes = newest_per_key(holders, [ID], REGISTRY_ORDER)
@@ -61,27 +63,22 @@ class StoredRegistry:
         self.store.properties[_FILL_TIME] = fill_time.select(as_text).first()[0]
         return changes.select(ID)
 
-    def _pass_names_on(self, arrivals: DataFrame) -> DataFrame:
+    def _pass_names_on(self, holders: DataFrame, arrivals: DataFrame) -> DataFrame:
         """Store the arrivals that beat their name's holder; return the ids that won or lost one."""
-        held = (
-            self.store.read(_HOLDERS)
-            .join(arrivals, NAME, "left_semi")
-            .select(NAME, REGISTRY_ORDER.sort_key.alias("_held"))
-        )
+        held = holders.select(NAME, REGISTRY_ORDER.sort_key.alias("_held"))
         winners = (
             arrivals.join(held, NAME, "left")
             .where(F.isnull("_held") | (REGISTRY_ORDER.sort_key < F.col("_held")))
             .select(*arrivals.columns, F.col("_held")[ID].alias("previous_id"))
         )
-        return ids_in(self.store.merge(_HOLDERS, winners, [NAME]), ID, "previous_id")
+        return ids_in(self.store.merge(_HOLDERS, winners, [NAME]), ID, "previous_id").distinct()
 
     def _elect_again(self, ids: DataFrame) -> DataFrame:
         """For each id, the newest row among the names it holds, or a delete if it holds none."""
-        holders = with_key_in(self.store.read(_HOLDERS), ids, ID)
-        elected = newest_per_key(holders, [ID], REGISTRY_ORDER)
+        elected = newest_per_key(self.store.read(_HOLDERS, KeyFilter(ids)), [ID], REGISTRY_ORDER)
         return ids.join(elected, ID, "left").withColumn(DELETED, F.isnull(NAME))
 
 
 def ids_in(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct non-null ids that stand in any of the columns."""
-    return rows.select(F.explode(F.array(*columns)).alias(ID)).dropna().distinct()
+    """The non-null ids that stand in any of the columns."""
+    return rows.select(F.explode(F.array(*columns)).alias(ID)).dropna()

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 INSERT, UPDATE, DELETE, UNCHANGED = "insert", "update", "delete", "unchanged"
 
 
-def compare_versions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """One row per value of the unique `key` in either table.
+def compare_versions(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
+    """One row per value of the unique `keys` in either table.
 
     The structs `before` and `after` hold the other columns, and are null where the key is absent.
     `action` says what turns the one into the other; null equals null.
     """
-    values = F.struct(*(name for name in after.columns if name != key))
+    values = F.struct(*(name for name in after.columns if name not in keys))
     action = (
         F.when(F.isnull("before"), INSERT)
         .when(F.isnull("after"), DELETE)
@@ -22,9 +22,9 @@ def compare_versions(before: DataFrame, after: DataFrame, key: str) -> DataFrame
         .otherwise(UPDATE)
     )
     return (
-        before.select(key, values.alias("before"))
-        .join(after.select(key, values.alias("after")), key, "full")
-        .select(key, action.alias("action"), "before", "after")
+        before.select(*keys, values.alias("before"))
+        .join(after.select(*keys, values.alias("after")), list(keys), "full")
+        .select(*keys, action.alias("action"), "before", "after")
     )
 
 

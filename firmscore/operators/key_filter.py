@@ -1,0 +1,30 @@
+"""Narrowing a large table to the keys of a smaller one, without shuffling the large table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many rows of two longs, however many keys it is given.
+FILTER_WORDS = 2**21
+
+
+class KeyFilter:
+    """Keeps every row whose key is among `keys`, and drops most others: a Bloom filter as a table.
+
+    Rows with equal keys share their fate, so a group is kept whole or not at all. Up to about
+    twenty million keys few others get through; far beyond that all do. So use it only to save work
+    in front of a step that gives the same result either way.
+    """
+
+    def __init__(self, keys: DataFrame):
+        digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+        self._word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+        three_bits = [f"(1L << int(({digest} >> {shift}) & 63))" for shift in (46, 52, 58)]
+        self._bits = F.expr(" | ".join(three_bits))
+        words = keys.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_set"))
+        self._words = F.broadcast(words)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        is_set = F.col("_set").bitwiseAND(self._bits) == self._bits
+        return rows.join(self._words, (self._word == F.col("_word")) & is_set, "left_semi")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscore.functions.text import without_placeholder
@@ -45,7 +47,7 @@ def newest_per_company(rows: DataFrame, table: CompanyTable) -> DataFrame:
 
 def blank_placeholders(rows: DataFrame, table: CompanyTable) -> DataFrame:
     """The rows with placeholder attributes made null. Keys keep their text."""
-    return rows.withColumns({name: without_placeholder(F.col(name)) for name in table.attributes})
+    return rows.withColumns({name: _blanked(name) for name in table.attributes})
 
 
 def clean_table(
@@ -148,3 +150,8 @@ def registry_rejects(
     rejects = rejected_rows(read_table(spark, source, REGISTRY))
     stored = publish(rejects, quarantine_path or output_folder(spark, "quarantine"), REJECTS_TABLE)
     return stored.select(*KEYS, COLLECTED_AT, "reason")
+
+
+@cache
+def _blanked(attribute: str) -> Column:
+    return without_placeholder(F.col(attribute))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -29,6 +29,8 @@ from firmscore.sources.workspace import write_and_read
 
 logger = logging.getLogger(__name__)
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 # The boolean column by which a row given to `Store.merge` deletes its key.
 DELETED = "is_deleted"
 
@@ -75,17 +77,24 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._layouts
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows as they stand now; later changes do not affect the returned frame."""
+    def read(self, table: str, narrow: RowFilter | None = None) -> DataFrame:
+        """The table's rows as they stand now; later changes do not affect the returned frame.
+
+        `narrow` is applied before changes are resolved, so the bulk rows it drops are not shuffled.
+        """
         if table not in self:
             raise FileNotFoundError(f"no table {table} has been stored at {self.path}")
-        layout = self._layouts[table]
+        layout, narrow = self._layouts[table], narrow or (lambda rows: rows)
         if not layout.keys or not layout.additions:
-            return self._scan(layout.schema, layout.bulk, *layout.additions)
-        changed_keys = self._scan(layout.schema, *layout.additions).select(*layout.keys)
+            return narrow(self._scan(layout.schema, layout.bulk, *layout.additions))
         bulk = self._scan(layout.schema, layout.bulk)
-        untouched = bulk.join(changed_keys, layout.keys, "left_anti").select(*bulk.columns)
-        return untouched.unionByName(self._added_rows(layout).where(~F.col(DELETED)).drop(DELETED))
+        added = self._added_rows(layout).where(f"NOT {DELETED}")
+        rows = bulk.selectExpr("*", "true AS _in_bulk").union(
+            added.selectExpr(*bulk.columns, "false")
+        )
+        outdated = self._scan(layout.schema, *layout.additions).withColumn("_in_bulk", F.lit(True))
+        current = narrow(rows).join(outdated, [*layout.keys, "_in_bulk"], "left_anti")
+        return current.select(*bulk.columns)
 
     def replace(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Stage `rows` as the whole table. Give the `keys` of a table that will be merged into."""

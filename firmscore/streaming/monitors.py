@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmscore.functions.encoders import OPERATING, WHOLLY_UNMET
 from firmscore.operators.joins import join_many_to_one
+from firmscore.operators.key_filter import KeyFilter
 from firmscore.plans.features import STATE, feature
 from firmscore.plans.sightings import is_header, is_keyed, sightings, stack
 from firmscore.schema import (
@@ -36,16 +37,16 @@ def count_changes(changes: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Keep `change_counts` current: each name's distinct change records and their latest time."""
 
     def add_to_counts(store: Store, new_records: DataFrame) -> None:
-        tallies = new_records.select(
-            NAME, F.lit(1).alias("n_records"), F.col(COLLECTED_AT).alias("last_collected_at")
+        totals = new_records.groupBy(NAME).agg(
+            F.count("*").alias("n_records"), F.max(COLLECTED_AT).alias("last_collected_at")
         )
         if CHANGE_COUNTS_TABLE in store:
-            names = new_records.select(NAME).distinct()
-            tallies = tallies.unionByName(store.read(CHANGE_COUNTS_TABLE).join(names, NAME, "semi"))
-        totals = tallies.groupBy(NAME).agg(
-            F.sum("n_records").alias("n_records"),
-            F.max("last_collected_at").alias("last_collected_at"),
-        )
+            stored = store.read(CHANGE_COUNTS_TABLE, KeyFilter(new_records.select(NAME)))
+            totals = totals.join(stored.toDF(NAME, "_n", "_last"), NAME, "left").selectExpr(
+                NAME,
+                "n_records + coalesce(_n, 0) AS n_records",
+                "greatest(last_collected_at, _last) AS last_collected_at",
+            )
         store.merge(CHANGE_COUNTS_TABLE, totals, [NAME])
 
     return sink.start(first_arrivals(sightings(changes, CHANGES)), add_to_counts)

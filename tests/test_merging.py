@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from datetime import datetime
 
+import pytest
+
 from firmscore.definitions import sql_definition
 from firmscore.jobs.refresh import score_refresh
 from firmscore.jobs.score import score_job
@@ -18,6 +20,7 @@ from firmscore.jobs.stored_registry import StoredRegistry
 from firmscore.jobs.train import train_job
 from firmscore.model.fitting import BoostingSettings
 from firmscore.model.saved import ScoringModel
+from firmscore.operators import key_filter
 from firmscore.plans.features import FEATURE_INPUTS, FEATURES_TABLE
 from firmscore.schema import COMPANY_TABLES, ID, MANAGERS, NAME, REGISTRY
 from firmscore.sources.store import Store
@@ -53,7 +56,11 @@ def test_names_pass_on_ids_vanish_and_lost_rows_return(spark, tmp_path):
     assert stored() == [("1", "old", 1), ("3", "only", 4)]
 
 
-def test_features_equal_a_full_run_after_every_load_of_tangled_rows(spark, tmp_path):
+@pytest.mark.parametrize("filter_words", [key_filter.FILTER_WORDS, 1], ids=["sharp", "overfull"])
+def test_features_equal_a_full_run_after_every_load_of_tangled_rows(
+    spark, tmp_path, monkeypatch, filter_words
+):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", filter_words)
     rows = odd_rows(seed=3, rows_per_table=40)
     for table in COMPANY_TABLES:
         random.Random(3).shuffle(rows[table])
