@@ -40,6 +40,11 @@ def load_exports(
     A file whose header does not fit the table's schema raises `SchemaError`, and nothing of that
     load is written until the file is corrected or taken away.
     """
+    loaded_files = f"{warehouse_path}/{catalog_table}_loaded_files"
+    if spark.catalog.tableExists(catalog_table) and not Location(spark, loaded_files).exists():
+        # Loads would be numbered from 0 again and replace the earlier ones.
+        raise FileNotFoundError(f"table {catalog_table} exists, but not its record {loaded_files}")
+
     is_malformed = F.isnotnull(BROKEN_LINE) & ~is_header()
     reason = F.when(is_malformed, "malformed").otherwise(unkeyed_reason())
 
@@ -60,7 +65,7 @@ def load_exports(
         .csv(exports_path)
         .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
         .writeStream.foreachBatch(load)
-        .option("checkpointLocation", f"{warehouse_path}/{catalog_table}_loaded_files")
+        .option("checkpointLocation", loaded_files)
         .trigger(availableNow=True)
         .start()
     )

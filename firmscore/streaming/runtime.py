@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmscore.schema import Table
+from firmscore.sources.files import Location
 from firmscore.sources.store import Store
 from firmscore.sources.tables import Tables
 from firmscore.sources.workspace import Scratch
@@ -62,7 +63,10 @@ class StoreSink:
 
         Spark repeats the last batch after a stop; the stored number tells whether it was published.
         """
-        spark = stream.sparkSession
+        spark, checkpoint = stream.sparkSession, f"{self.path}/checkpoint"
+        has_batches = _LAST_BATCH in Store(spark, self.path).properties
+        if has_batches and not Location(spark, checkpoint).exists():
+            raise FileNotFoundError(f"without {checkpoint}, stored rows would be counted again")
 
         def publish(batch: DataFrame, number: int) -> None:
             store = Store(spark, self.path)
@@ -78,7 +82,7 @@ class StoreSink:
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(publish)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

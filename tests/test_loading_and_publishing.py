@@ -98,6 +98,21 @@ def test_a_file_with_another_header_is_refused_until_it_is_corrected(exports, lo
     assert_same_rows(load().select(NAME), zip("ab"))
 
 
+def test_a_refused_file_may_also_be_taken_away(exports, load):
+    (exports / "good.csv").write_text(f"{HEADER}\n1,,,,,,,,,,a\n")
+    (exports / "wrong.csv").write_text("other\n2\n")
+    with pytest.raises(SchemaError, match="wrong.csv"):
+        load()
+    (exports / "wrong.csv").unlink()
+    assert_same_rows(load().select(NAME), zip("a"))
+
+
+def test_a_table_is_not_loaded_without_its_record_of_files(spark, exports, table, load, tmp_path):
+    load()
+    with pytest.raises(FileNotFoundError, match="its record"):
+        load_exports(spark, str(exports), table, str(tmp_path / "elsewhere"))
+
+
 def test_a_sync_replaces_the_database_copy_and_loses_nothing(spark, small, dirty):
     database = Database.in_process(uuid.uuid4().hex)
     database.replace(spark.range(3), "clean_registry")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import defaultdict
 
 import pytest
@@ -33,6 +34,7 @@ from tests.support import (
     assert_as_defined,
     assert_same_rows,
     defined_rows,
+    visit,
     write_file,
     write_tables,
 )
@@ -133,6 +135,31 @@ def test_a_change_counts_once_however_often_it_arrives(consume, whole, stop_afte
     )
 
 
+def test_a_store_is_not_continued_without_its_checkpoint(spark, tmp_path):
+    write_file(tmp_path / "inbox" / CHANGES.name / "0.parquet", CHANGES, ROWS[CHANGES])
+    changes = arriving_files(spark, str(tmp_path / "inbox"), [CHANGES])[CHANGES]
+    monitors.count_changes(changes, StoreSink(str(tmp_path / "store"))).awaitTermination()
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=lambda *_: ["checkpoint"])
+    with pytest.raises(FileNotFoundError, match="counted again"):
+        monitors.count_changes(changes, StoreSink(str(tmp_path / "copy")))
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
+    inbox, sink = tmp_path / "inbox", StoreSink(str(tmp_path / "store"), "100 milliseconds")
+    (inbox / CHANGES.name).mkdir(parents=True)
+    query = monitors.count_changes(arriving_files(spark, str(inbox), [CHANGES])[CHANGES], sink)
+    try:
+        for count, fact in enumerate(["2015-01-01", "2016-01-01"], 1):
+            write_file(tmp_path / "draft", CHANGES, [visit(CHANGES, "1", "甲", None, fact)])
+            (tmp_path / "draft").rename(inbox / CHANGES.name / f"{count}.parquet")
+            while Store(spark, sink.path).version < count:
+                query.processAllAvailable()
+            counts = Store(spark, sink.path).read(monitors.CHANGE_COUNTS_TABLE)
+            assert_same_rows(counts, [("甲", count, None)])
+    finally:
+        query.stop()
+
+
 def test_late_rows_count_towards_their_own_day(spark, consume, tmp_path):
     store = consume(COMPANY_TABLES, monitors.count_collected_rows, stop_after_commit=True)
     delivered = {
