@@ -130,7 +130,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current while files arrive in an inbox."""
-    _start_stream(spark, args, StoreSink(args.store, args.interval)).awaitTermination()
+    sink = StoreSink(args.store, args.interval, args.state_partitions)
+    _start_stream(spark, args, sink).awaitTermination()
 
 
 def _start_stream(spark: SparkSession, args: Namespace, sink: StoreSink) -> StreamingQuery:
@@ -305,6 +306,7 @@ def _parser() -> ArgumentParser:
     option("--model", help="model store, for scores")
     option("--interval", help='keep running, with a batch every so often, such as "5 minutes"')
     option("--files-per-batch", type=int)
+    option("--state-partitions", type=int, help="fixed at the stream's first start")
 
     option = command("load-csv", _load_csv)
     option("--exports", required=True, help="folder of CSV files")

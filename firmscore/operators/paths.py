@@ -20,9 +20,10 @@ def nearest_targets(edges: DataFrame, tail: str, head: str, targets: DataFrame)
     `target` the least target at that distance.
 
     The search spreads backwards from the targets, and only nodes whose answer just improved pass it
-    on. If it runs long, each node also gets one shortcut that doubles in length at every step, so a
-    long chain takes a logarithmic number of steps. Shortcuts are real paths, and the search ends
-    only when no answer improves, so they never change the result.
+    on. If it runs long, each node also gets one shortcut that doubles in length at every step. A
+    plain chain then takes a logarithmic number of steps; where cycles lead the shortcuts astray, it
+    is still one step per hop. Shortcuts are real paths, and the search ends only when no answer
+    improves, so they never change the result.
     """
     spark = edges.sparkSession
     links = edges.selectExpr(f"`{tail}` AS node", f"`{head}` AS via", "1L AS length")

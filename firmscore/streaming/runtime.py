@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,14 @@ class StoreSink:
 
     With an `interval` such as "5 minutes" the stream keeps running. Without one it consumes what
     has arrived and ends, and the next start goes on from there.
+
+    `state_partitions` spreads the stream's state; by default it is the session's number of shuffle
+    partitions. Spark fixes it at the first start, and every batch pays for each of them.
     """
 
     path: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, merge: Callable[[Store, DataFrame], object]
@@ -79,10 +84,23 @@ class StoreSink:
                     store.commit()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(publish)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        with _shuffle_partitions(spark, self.state_partitions):
+            return (
+                stream.writeStream.outputMode("update")
+                .foreachBatch(publish)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**trigger)
+                .start()
+            )
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
+    """Change the setting for a moment; a stream keeps the settings under which it starts."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, number or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

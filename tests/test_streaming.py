@@ -145,7 +145,8 @@ def test_a_store_is_not_continued_without_its_checkpoint(spark, tmp_path):
 
 
 def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
-    inbox, sink = tmp_path / "inbox", StoreSink(str(tmp_path / "store"), "100 milliseconds")
+    inbox = tmp_path / "inbox"
+    sink = StoreSink(str(tmp_path / "store"), "100 milliseconds", state_partitions=2)
     (inbox / CHANGES.name).mkdir(parents=True)
     query = monitors.count_changes(arriving_files(spark, str(inbox), [CHANGES])[CHANGES], sink)
     try:
@@ -158,6 +159,8 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
             assert_same_rows(counts, [("甲", count, None)])
     finally:
         query.stop()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_late_rows_count_towards_their_own_day(spark, consume, tmp_path):
