@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscore.plans.cleaning import companies_of
+from firmscore.plans.cleaning import company_keys
 from firmscore.plans.labels import labels_of
 from firmscore.schema import ID, LABELS, NAME, REGISTRY
 from firmscore.sources.tables import SourceLike, read_tables
@@ -40,7 +40,7 @@ def holdout_split(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each labelled company with its number of labels, its side of the split and its fold."""
     tables = read_tables(spark, source, [REGISTRY, LABELS])
     counts = labels_of(tables[LABELS]).groupBy(NAME).agg(F.count("*").alias("n_labels"))
-    return with_splits(companies_of(tables[REGISTRY]).join(counts, NAME).select(ID, "n_labels"))
+    return with_splits(company_keys(tables[REGISTRY]).join(counts, NAME).select(ID, "n_labels"))
 
 
 def _draw(seed: int, outcomes: int) -> Column:

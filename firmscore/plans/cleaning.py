@@ -73,6 +73,12 @@ def companies_of(registry: DataFrame) -> DataFrame:
     return clean_table(registry, REGISTRY)
 
 
+def company_keys(registry: DataFrame) -> DataFrame:
+    """Only the id and name of each company. Attributes cannot change those, so none is read."""
+    holders = newest_per_key(sightings(registry, REGISTRY), [NAME], newest_first())
+    return newest_per_key(holders, [ID], newest_first()).select(*KEYS)
+
+
 def clean_registry(spark: SparkSession, source: SourceLike) -> DataFrame:
     """One newest, cleaned registry row per company."""
     return companies_of(read_table(spark, source, REGISTRY))
@@ -81,7 +87,7 @@ def clean_registry(spark: SparkSession, source: SourceLike) -> DataFrame:
 def clean_satellite(spark: SparkSession, source: SourceLike, table: CompanyTable) -> DataFrame:
     """The cleaned rows of one satellite that belong to a company."""
     tables = read_tables(spark, source, [REGISTRY, table])
-    return clean_table(tables[table], table, companies_of(tables[REGISTRY]))
+    return clean_table(tables[table], table, company_keys(tables[REGISTRY]))
 
 
 def clean_changes(spark: SparkSession, source: SourceLike) -> DataFrame:

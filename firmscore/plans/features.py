@@ -13,9 +13,9 @@ from firmscore.functions.capital import capital_class, parse_capital
 from firmscore.functions.encoders import ATTRIBUTE_ENCODERS, OWNERSHIP_GROUP
 from firmscore.functions.text import presence_flag, standard_legal_form
 from firmscore.functions.times import repair_time, time_literal, whole_days_between
-from firmscore.plans.cleaning import clean_registry
+from firmscore.plans.cleaning import clean_registry, company_keys
 from firmscore.plans.lookups import attach_classes, code_lookups
-from firmscore.plans.profile import build_profile
+from firmscore.plans.profile import build_profile, with_satellites
 from firmscore.plans.sightings import collected_at
 from firmscore.schema import (
     CHANGES,
@@ -172,5 +172,6 @@ def court_default_codes(spark: SparkSession, source: SourceLike) -> DataFrame:
 def _features_of(
     spark: SparkSession, source: SourceLike, satellites: Sequence[CompanyTable]
 ) -> DataFrame:
-    profile = build_profile(read_tables(spark, source, [REGISTRY, *satellites]))
+    tables = read_tables(spark, source, [REGISTRY, *satellites])
+    profile = with_satellites(company_keys(tables[REGISTRY]), tables)
     return profile.select(ID, *map(feature, satellite_features(satellites)))

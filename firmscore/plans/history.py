@@ -9,7 +9,7 @@ from firmscore.functions.encoders import UNKNOWN
 from firmscore.functions.times import DAYS_PER_YEAR, repair_time
 from firmscore.operators import timelines
 from firmscore.operators.dedup import newest_per_key
-from firmscore.plans.cleaning import REGISTRY_ORDER, companies_of
+from firmscore.plans.cleaning import REGISTRY_ORDER, company_keys
 from firmscore.plans.features import CAPITAL_CLASS, STATE, feature
 from firmscore.plans.sightings import is_keyed, sightings
 from firmscore.schema import CHANGES, COLLECTED_AT, ID, NAME, REGISTRY
@@ -60,7 +60,7 @@ def change_activity(spark: SparkSession, source: SourceLike) -> DataFrame:
         .where(is_keyed())
         .select(ID, F.unix_date(repair_time(F.col("change_time")).cast("date")).alias("day"))
         .distinct()
-        .join(companies_of(tables[REGISTRY]), ID, "left_semi")
+        .join(company_keys(tables[REGISTRY]), ID, "left_semi")
     )
     # A company has at most one row per calendar day here, however many raw rows it has. Its one
     # row for unreadable dates stays, since filtering on the date would parse every text twice.

@@ -10,8 +10,8 @@ from firmscore.operators.components import connected_components
 from firmscore.operators.dedup import NewestFirst, newest_per_key
 from firmscore.operators.frames import union_all
 from firmscore.operators.joins import join_many_to_one, with_key_not_in
-from firmscore.plans.cleaning import companies_of
-from firmscore.plans.profile import build_profile
+from firmscore.plans.cleaning import company_keys
+from firmscore.plans.profile import with_satellites
 from firmscore.plans.sightings import is_keyed, newest_first, sightings, stacked_sightings
 from firmscore.schema import (
     COLLECTED_AT,
@@ -71,7 +71,7 @@ def vanished_companies(spark: SparkSession, source: SourceLike) -> DataFrame:
 def orphan_records(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Satellite ids that belong to no company, with the one company that their names point to."""
     tables = read_tables(spark, source, COMPANY_TABLES)
-    companies = companies_of(tables[REGISTRY])
+    companies = company_keys(tables[REGISTRY])
     pairs = stacked_sightings(only(tables, SATELLITES)).groupBy(*KEYS, SOURCE_TABLE).count()
     orphans = with_key_not_in(pairs, companies, ID)
     n_candidates = F.count("candidate")
@@ -124,8 +124,9 @@ def shared_contacts(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     Each sets a contact flag for all of them, although it is usually a filing agent's or a filler.
     """
+    tables = read_tables(spark, source, [REGISTRY, CONTACTS])
     return (
-        build_profile(read_tables(spark, source, [REGISTRY, CONTACTS]))
+        with_satellites(company_keys(tables[REGISTRY]), tables)
         .unpivot(ID, CONTACTS.attributes, "attribute", "contact")
         .where(F.isnotnull("contact"))
         .groupBy("attribute", "contact")

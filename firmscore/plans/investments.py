@@ -9,7 +9,7 @@ from firmscore.functions.encoders import CLOSED_STATES, WHOLLY_UNMET
 from firmscore.operators.components import connected_components
 from firmscore.operators.joins import join_many_to_one, with_key_in
 from firmscore.operators.paths import nearest_targets
-from firmscore.plans.cleaning import companies_of
+from firmscore.plans.cleaning import company_keys
 from firmscore.plans.features import STATE, feature
 from firmscore.plans.identity import ids_by_real_name
 from firmscore.plans.profile import build_profile
@@ -41,7 +41,7 @@ def resolve_links(investments: DataFrame, companies: DataFrame) -> DataFrame:
 def investment_links(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each investor and investee pair of companies, with when it was first and last seen."""
     tables = read_tables(spark, source, [REGISTRY, INVESTMENTS])
-    return resolve_links(tables[INVESTMENTS], companies_of(tables[REGISTRY]))
+    return resolve_links(tables[INVESTMENTS], company_keys(tables[REGISTRY]))
 
 
 def investee_risk(spark: SparkSession, source: SourceLike) -> DataFrame:

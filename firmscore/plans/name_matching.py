@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from firmscore.functions.names import plain_name, short_name, trade_name
 from firmscore.functions.text import PLACEHOLDERS, is_placeholder
 from firmscore.operators.joins import join_many_to_one
-from firmscore.plans.cleaning import companies_of
+from firmscore.plans.cleaning import company_keys
 from firmscore.plans.investments import INVESTEE_NAME
 from firmscore.plans.labels import labels_of
 from firmscore.plans.sightings import is_keyed
@@ -57,7 +57,7 @@ def fuzzy_name_matches(spark: SparkSession, source: SourceLike) -> DataFrame:
     company's id and name, the `method` that found it, and whether a former name was the link.
     """
     tables = read_tables(spark, source, [REGISTRY, INVESTMENTS, LABELS])
-    companies = companies_of(tables[REGISTRY]).select(*KEYS)
+    companies = company_keys(tables[REGISTRY])
     labelled = labels_of(tables[LABELS]).select(F.lit(LABELS.name), NAME)
     invested = tables[INVESTMENTS].where(is_keyed()).select(F.lit(INVESTMENTS.name), INVESTEE_NAME)
     unmatched = (

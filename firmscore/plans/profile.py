@@ -17,7 +17,7 @@ from firmscore.functions.text import without_placeholder
 from firmscore.operators.dedup import newest_per_key
 from firmscore.operators.frames import union_all
 from firmscore.operators.joins import with_key_in
-from firmscore.plans.cleaning import companies_of
+from firmscore.plans.cleaning import companies_of, company_keys
 from firmscore.plans.sightings import SATELLITE_SLOTS, comes_from, newest_first, stacked_sightings
 from firmscore.schema import (
     COLLECTED_AT,
@@ -109,11 +109,13 @@ def attach_satellites(
     )
 
 
-def build_profile(
-    tables: Tables, join_key: str = ID, counted_only: Collection[CompanyTable] = ()
+def with_satellites(
+    companies: DataFrame,
+    tables: Tables,
+    join_key: str = ID,
+    counted_only: Collection[CompanyTable] = (),
 ) -> DataFrame:
-    """The profile of the registry's companies in whichever satellites `tables` holds."""
-    companies = companies_of(tables[REGISTRY])
+    """The companies with the attributes and counts of whichever raw satellites `tables` holds."""
     satellites = list(only(tables, SATELLITES))
     if not satellites:
         return companies
@@ -121,6 +123,13 @@ def build_profile(
     return attach_satellites(companies, names, satellites, join_key)
 
 
+def build_profile(
+    tables: Tables, join_key: str = ID, counted_only: Collection[CompanyTable] = ()
+) -> DataFrame:
+    """The cleaned registry of `tables` with its satellites."""
+    return with_satellites(companies_of(tables[REGISTRY]), tables, join_key, counted_only)
+
+
 def company_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
     """One wide row per company, with all eight satellites joined by id."""
     return build_profile(read_tables(spark, source, COMPANY_TABLES), ID)
@@ -138,17 +147,12 @@ def record_counts(spark: SparkSession, source: SourceLike) -> DataFrame:
     and `n_facts` shows how far repeated collection inflates the counts that the model sees.
     """
     tables = read_tables(spark, source, [REGISTRY, *RECORD_TABLES])
-    facts_per_id = (
-        satellite_sightings(only(tables, RECORD_TABLES))
-        .distinct()
-        .groupBy(*PAIR_KEY, *SATELLITE_SLOTS)
-        .agg(F.max(COLLECTED_AT).alias(COLLECTED_AT), F.count("*").alias(N_RECORDS))
-    )
+    records = satellite_sightings(only(tables, RECORD_TABLES)).distinct()
     facts = newest_per_key(
-        with_key_in(facts_per_id, companies_of(tables[REGISTRY]), ID),
+        with_key_in(records, company_keys(tables[REGISTRY]), ID),
         [*NAME_KEY, *SATELLITE_SLOTS],
         newest_first(),
-        n_records=F.sum(N_RECORDS),
+        n_records=F.count("*"),
     )
     names = newest_per_key(
         facts, NAME_KEY, newest_first(), n_records=F.sum(N_RECORDS), n_facts=F.count("*")

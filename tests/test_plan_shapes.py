@@ -46,12 +46,20 @@ def test_each_table_is_scanned_once_and_nothing_needs_a_broadcast(large, small,
     assert plan.count("FileScan parquet") == n_tables
 
 
-def test_filters_and_column_lists_reach_the_scan(spark, small):
-    scans = re.findall("FileScan.*", final_plan(identity.identity_conflicts(spark, small)))
-    assert len(scans) == 9
-    for scan in scans:
-        assert "PushedFilters: [IsNotNull(" in scan
-        assert len(re.search(r"parquet \[(.*?)\]", scan)[1].split(",")) == 3
+@pytest.mark.parametrize(
+    ("query", "columns_read"),
+    [
+        (identity.identity_conflicts, [3] * 9),
+        (identity.orphan_records, [2] * 8 + [3]),
+        (features.court_default_codes, [3, 5]),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_filters_and_column_lists_reach_the_scan(spark, small, query, columns_read):
+    scans = re.findall("FileScan.*", final_plan(query(spark, small)))
+    assert all("PushedFilters: [IsNotNull(" in scan for scan in scans)
+    widths = [len(re.search(r"parquet \[(.*?)\]", scan)[1].split(",")) for scan in scans]
+    assert sorted(widths) == columns_read
 
 
 def test_the_lookups_are_broadcast_once_while_they_are_small(spark, small):
