@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmscore.operators.joins import join_many_to_one
-from firmscore.sources.workspace import materialize
+from firmscore.sources.workspace import Scratch, materialize
 
 # Tasks carry the helpers below with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,28 +28,30 @@ EDGES_IN_MEMORY = 500_000
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """One row per `node` of the undirected text `edges`, with its `component`.
+    """One row per `node` of the undirected `edges`, with its `component`.
 
-    A component is named after an arbitrary one of its nodes.
+    Nodes are texts or integers. A component is named after an arbitrary one of its nodes.
     """
     remaining = edges.select(F.col(left).alias("left"), F.col(right).alias("right"))
-    passes: list[DataFrame] = []
-    while not passes or not remaining.isEmpty():
-        merged_into, remaining = _contract(remaining, seed=len(passes))
-        passes.append(merged_into)
-
-    components = passes.pop()
-    for merged_into in reversed(passes):
-        onward = components.toDF("component", "_onward")
-        followed = join_many_to_one(merged_into, onward, "component", "left")
-        components = materialize(
-            followed.select("node", F.coalesce("_onward", "component").alias("component")),
-            "components",
-        )
-    return components
-
-
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    with Scratch(edges.sparkSession, "contraction") as scratch:
+        passes: list[DataFrame] = []
+        while not passes or not remaining.isEmpty():
+            merged_into, remaining = _contract(remaining, len(passes), scratch)
+            passes.append(merged_into)
+
+        components = passes.pop()
+        while passes:
+            onward = components.toDF("component", "_onward")
+            followed = join_many_to_one(passes.pop(), onward, "component", "left")
+            components = followed.select(
+                "node", F.coalesce("_onward", "component").alias("component")
+            )
+            if passes:
+                components = scratch.materialize(components)
+        return materialize(components, "components")
+
+
+def _contract(edges: DataFrame, seed: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The component that each node is merged into, and the edges left between those components."""
     hashed = edges.select(
         "left",
@@ -57,9 +59,10 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         F.xxhash64(F.lit(seed), "left").alias("left_hash"),
         F.xxhash64(F.lit(seed), "right").alias("right_hash"),
     )
-    stars = materialize(hashed.mapInArrow(_local_stars, "node string, hub string"), "stars")
+    node = edges.schema["left"].dataType.simpleString()
+    stars = scratch.materialize(hashed.mapInArrow(_local_stars, f"node {node}, hub {node}"))
     lowest_hub = F.min(F.struct(F.xxhash64(F.lit(seed), "hub"), "hub"))["hub"]
-    merged_into = materialize(stars.groupBy("node").agg(lowest_hub.alias("component")), "merges")
+    merged_into = scratch.materialize(stars.groupBy("node").agg(lowest_hub.alias("component")))
 
     # A node is in at most one star per chunk of edges, but a hub can have any number of nodes.
     spokes = stars.join(merged_into, "node").select("hub", "component").distinct()
@@ -70,7 +73,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .where(F.col("left") != F.col("right"))
         .distinct()
     )
-    return merged_into, materialize(between, "edges")
+    return merged_into, scratch.materialize(between)
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

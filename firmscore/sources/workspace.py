@@ -7,11 +7,12 @@ executor, cut long lineages, and give the optimizer true sizes to plan with.
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscore.session import runs_in_one_process
+from firmscore.session import runs_in_one_process, with_settings
 from firmscore.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,14 +21,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. MLlib is made to checkpoint there as well.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out. It gets a new temporary folder, which
+    is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not runs_in_one_process(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="firmscore-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "firmscore").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -51,6 +53,7 @@ class Scratch:
         self._spark = spark
         self._folder = TemporaryFolder(spark, output_folder(spark, "scratch"), purpose)
         self.path = self._folder.path
+        self._tables: list[tuple[DataFrame, TemporaryFolder]] = []
 
     def __enter__(self) -> Scratch:
         return self
@@ -60,13 +63,36 @@ class Scratch:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, as a working table."""
-        return write_and_read(self._spark, rows, f"{self.path}/{uuid.uuid4().hex}")
+        folder = TemporaryFolder(self._spark, self.path, "table")
+        table = write_and_read(self._spark, rows, f"{folder.path}/rows")
+        self._tables.append((table, folder))
+        return table
+
+    def keep_only(self, needed: DataFrame | None) -> None:
+        """Remove every working table but this result of `materialize`."""
+        for table, folder in self._tables:
+            if table is not needed:
+                folder.remove()
+        self._tables = [(table, folder) for table, folder in self._tables if table is needed]
 
     def discard(self) -> None:
         """Remove the working tables; frames that read them become unusable."""
+        self.keep_only(None)
         self._folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, as a working table that lasts until the application ends."""
     return Scratch(rows.sparkSession, purpose).materialize(rows)
+
+
+@contextmanager
+def frugal_scratch(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
+    """A `Scratch` for a chain of large steps, which frees each step's shuffle files as it ends.
+
+    Spark otherwise keeps them until the plans happen to be garbage collected, so the chain would
+    need disk for all of its shuffles at once.
+    """
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with with_settings(spark, cleanup), Scratch(spark, purpose) as scratch:
+        yield scratch
