@@ -6,6 +6,7 @@ executor, cut long lineages, and give the optimizer true sizes to plan with.
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,12 @@ from firmscore.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A working table gets one file per core, or more if a file would stem from more input than this.
+INPUT_BYTES_PER_FILE = 128 << 20
+
+# Writers and readers hold a whole row group in memory, and a file is split only between groups.
+ROW_GROUP_BYTES = 8 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. MLlib is made to checkpoint there as well.
@@ -42,7 +49,7 @@ def output_folder(spark: SparkSession, name: str) -> str:
 
 def write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return the written table."""
-    rows.write.parquet(folder)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -64,7 +71,7 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, as a working table."""
         folder = TemporaryFolder(self._spark, self.path, "table")
-        table = write_and_read(self._spark, rows, f"{folder.path}/rows")
+        table = write_and_read(self._spark, _in_few_files(rows), f"{folder.path}/rows")
         self._tables.append((table, folder))
         return table
 
@@ -96,3 +103,15 @@ def frugal_scratch(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with with_settings(spark, cleanup), Scratch(spark, purpose) as scratch:
         yield scratch
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Merge small partitions of a result that comes from files alone, whose size is known."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = [leaves.apply(number) for number in range(leaves.size())]
+    if any(leaf.nodeName() != "LogicalRelation" for leaf in leaves):
+        return rows
+    input_bytes = sum(int(leaf.computeStats().sizeInBytes()) for leaf in leaves)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files = cores * max(1, math.ceil(input_bytes / INPUT_BYTES_PER_FILE / cores))
+    return rows.coalesce(min(n_files, 2**31 - 1))
