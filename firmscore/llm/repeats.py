@@ -12,21 +12,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from firmscore.llm.arrays import chunks, runs_of
-from firmscore.llm.words import scrambled
+from firmscore.llm.arrays import chunks, offsets_of, reduce_lists, runs_of
+from firmscore.llm.words import CHUNK_BYTES, scrambled
+from firmscore.sources.workspace import Scratch
 
 OCCURRENCE = np.dtype(
     [("fingerprint", "<u8"), ("doc_id", "<i8"), ("position", "<i4"), ("state", "i1")]
 )
 
 # The state of an occurrence: no equal is known, it is the first of several, or it follows another.
-# A note is not compared with anything; it only takes a number to its document's report.
+# A note is not compared with anything; it only takes two numbers to its document's report.
 ALONE, FIRST, LATER, NOTE = range(4)
 
 # A task holds about this many occurrences at a time.
@@ -35,7 +37,8 @@ GROUP_SIZE = 750_000
 # A chunk is split into at most this many packets, or they would be too small to save anything.
 FAN_OUT = 8192
 
-_PACKETS = "address long, occurrences binary"
+_PACKETS = "address long, size long, n_notes long, occurrences binary"
+_CODEC = "zstd"
 _BYTES_PER_WORD = 6
 
 Batches = Iterator[pa.RecordBatch]
@@ -50,54 +53,73 @@ def occurrences(fingerprints, doc_ids, positions=0, state: int = ALONE) -> np.nd
     return made
 
 
-def estimated_words(documents: DataFrame) -> int:
-    """Roughly the number of words in the column `text`."""
-    return (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+@dataclass(frozen=True)
+class Repeats:
+    """A working table of the notes, and of the occurrences whose fingerprint is not alone."""
 
+    packets: DataFrame
+    hops: list[int]
+    n_repeated: int
+    n_notes: int
 
-def report_repeats(
-    documents: DataFrame,
-    find: Callable[[Batches], Iterator[np.ndarray]],
-    expected: int,
-    report: Callable[[np.ndarray], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """What `report` makes of the occurrences whose fingerprint is not alone in the corpus.
+    @classmethod
+    def find(
+        cls, texts: DataFrame, extract: Callable[[pa.RecordBatch], np.ndarray], scratch: Scratch
+    ) -> Repeats:
+        """Compare what `extract` takes from chunks of `text`s, which have distinct `doc_id`s."""
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        hops = _hops(texts.sparkSession, n_bytes // _BYTES_PER_WORD)
 
-    `find` turns rows of `documents`, one per `doc_id`, into chunks of occurrences, of which there
-    are roughly `expected` in all. `report` gets those of many whole documents at a time, ordered by
-    document and position, and returns rows of `schema`.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    hops = _hops(max(math.ceil(expected / GROUP_SIZE), min(cores, expected // 50_000 + 1)))
+        def send(batches: Batches) -> Batches:
+            for chunk in chunks(batches, "text", CHUNK_BYTES):
+                yield _pack(_compare(extract(chunk)), _by_fingerprint, hops[0])
+
+        # In a fixed order, a task that runs again cuts the same chunks and sends the same packets.
+        sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, _PACKETS)
+        return cls._among(sent, hops, scratch)
+
+    def find_next(self, derive: Callable[[np.ndarray], np.ndarray], scratch: Scratch) -> Repeats:
+        """Compare the occurrences that `derive` makes of these, which it gets as `report` does."""
+        hops = _hops(self.packets.sparkSession, self.n_repeated + self.n_notes)
+
+        def send(repeated: np.ndarray) -> pa.Table:
+            return pa.table(_pack(_compare(derive(repeated)), _by_fingerprint, hops[0]))
 
-    def send(batches: Batches) -> Batches:
-        for found in find(batches):
-            yield _pack(_compare(found), _by_fingerprint, hops[0])
+        return self._among(self.by_document(send, _PACKETS), hops, scratch)
 
-    def answer(packets: pa.Table) -> pa.Table:
-        compared = _compare(_unpack(packets))
-        repeated = compared.compress(compared["state"] != ALONE)
-        return pa.table(_pack(repeated, _by_document, hops[0]))
+    def by_document(self, report: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """What `report` makes of many whole documents' occurrences, each in order of position."""
 
-    def receive(packets: pa.Table) -> pa.Table:
-        repeated = _unpack(packets)
-        return report(repeated.take(np.lexsort((repeated["position"], repeated["doc_id"]))))
+        def receive(packets: pa.Table) -> pa.Table:
+            repeated = _unpack(packets)
+            documents = np.asarray(pa.array(repeated["doc_id"]).dictionary_encode().indices)
+            places = (documents.astype(np.int64) << 32) + repeated["position"]
+            return report(repeated.take(np.argsort(places)))
 
-    # In a fixed order, a task that is run again cuts the same chunks and sends the same packets.
-    sent = documents.sortWithinPartitions("doc_id").mapInArrow(send, _PACKETS)
-    answers = _grouped(sent, _by_fingerprint, hops).applyInArrow(answer, _PACKETS)
-    return _grouped(answers, _by_document, hops).applyInArrow(receive, schema)
+        return _grouped(self.packets, _by_document, self.hops).applyInArrow(receive, schema)
+
+    @classmethod
+    def _among(cls, sent: DataFrame, hops: list[int], scratch: Scratch) -> Repeats:
+        def answer(packets: pa.Table) -> pa.Table:
+            compared = _compare(_unpack(packets))
+            repeated = compared.compress(compared["state"] != ALONE)
+            return pa.table(_pack(repeated, _by_document, hops[0]))
+
+        answers = _grouped(sent, _by_fingerprint, hops).applyInArrow(answer, _PACKETS)
+        packets = scratch.materialize(answers)
+        n_occurrences, n_notes = packets.agg(F.sum("size"), F.sum("n_notes")).fillna(0).first()
+        return cls(packets, hops, n_occurrences - n_notes, n_notes)
 
 
 def _compare(found: np.ndarray) -> np.ndarray:
     """Among occurrences not yet known to follow another, mark those with equal fingerprints."""
     unsettled = np.flatnonzero(found["state"] <= FIRST)
-    order = unsettled[np.argsort(found["fingerprint"][unsettled])]
-    _, sizes = runs_of(found["fingerprint"][order])
-    equal = order[np.repeat(sizes > 1, sizes)]
+    fingerprints = found["fingerprint"][unsettled]
+    order = np.argsort(fingerprints)
+    _, sizes = runs_of(fingerprints[order])
+    equal, sizes = unsettled[order[np.repeat(sizes > 1, sizes)]], sizes[sizes > 1]
 
-    starts, sizes = runs_of(found["fingerprint"][equal])
+    starts = offsets_of(sizes)[:-1]
     is_first = np.ones(len(equal), bool)
     for field in ("doc_id", "position"):
         values = np.where(is_first, found[field][equal], np.iinfo(OCCURRENCE[field]).max)
@@ -107,7 +129,8 @@ def _compare(found: np.ndarray) -> np.ndarray:
 
 
 def _by_document(found: np.ndarray) -> np.ndarray:
-    return scrambled(found["doc_id"])
+    """A few neighbouring ids go together, so that packets compress better."""
+    return scrambled(found["doc_id"] >> 6)
 
 
 def _by_fingerprint(found: np.ndarray) -> np.ndarray:
@@ -115,9 +138,10 @@ def _by_fingerprint(found: np.ndarray) -> np.ndarray:
     return np.where(found["state"] <= FIRST, found["fingerprint"], _by_document(found))
 
 
-def _hops(n_groups: int) -> list[int]:
-    """The number of groups after each shuffle, ending with `n_groups`."""
-    hops = [n_groups]
+def _hops(spark: SparkSession, n_occurrences: int) -> list[int]:
+    """The number of groups after each shuffle. The last fit a task and keep the cores busy."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_occurrences // 50_000 + 1)
+    hops = [max(math.ceil(n_occurrences / GROUP_SIZE), busy_cores)]
     while hops[0] > FAN_OUT:
         hops.insert(0, math.ceil(hops[0] / FAN_OUT))
     return hops
@@ -139,24 +163,34 @@ def _grouped(packets: DataFrame, route: Route, hops: list[int]) -> GroupedData:
 def _pack(found: np.ndarray, route: Route, n_groups: int) -> pa.RecordBatch:
     """One packet for each of `n_groups` even ranges of the hash that `route` gives.
 
-    A packet holds the first byte of every occurrence, then the second, and so on, which the
-    shuffle's compression shrinks well.
+    A packet holds the first byte of every occurrence, then the second, and so on, which
+    compresses to half its size.
     """
     hashes = route(found)
     order = np.argsort(hashes)
     addresses = (((hashes[order] >> 32) * np.uint64(n_groups)) >> 32).astype(np.int64)
-    rows = found.take(order).view(np.uint8).reshape(-1, OCCURRENCE.itemsize)
+    found = found.take(order)
+    rows = found.view(np.uint8).reshape(-1, OCCURRENCE.itemsize)
     starts, sizes = runs_of(addresses)
-    packets = [rows[start : start + size].tobytes("F") for start, size in zip(starts, sizes)]
+    codec = pa.Codec(_CODEC)
+    packets = [
+        codec.compress(rows[start : start + size].T.ravel(), asbytes=True)
+        for start, size in zip(starts, sizes)
+    ]
     return pa.record_batch(
-        {"address": addresses[starts], "occurrences": pa.array(packets, pa.binary())}
+        {
+            "address": addresses[starts],
+            "size": sizes,
+            "n_notes": reduce_lists(np.add, found["state"] == NOTE, sizes),
+            "occurrences": pa.array(packets, pa.binary()),
+        }
     )
 
 
 def _unpack(packets: pa.Table | pa.RecordBatch) -> np.ndarray:
-    planes = [
-        np.frombuffer(packet.as_buffer(), np.uint8).reshape(OCCURRENCE.itemsize, -1)
-        for packet in packets["occurrences"]
-    ]
-    rows = np.concatenate([np.ascontiguousarray(part.T) for part in planes])
+    codec, offsets = pa.Codec(_CODEC), offsets_of(np.asarray(packets["size"]))
+    rows = np.empty((offsets[-1], OCCURRENCE.itemsize), np.uint8)
+    for packet, part in zip(packets["occurrences"], np.split(rows, offsets[1:-1])):
+        planes = np.frombuffer(codec.decompress(packet.as_buffer(), part.size), np.uint8)
+        part[:] = planes.reshape(OCCURRENCE.itemsize, -1).T
     return rows.view(OCCURRENCE).ravel()

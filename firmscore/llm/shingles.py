@@ -7,7 +7,6 @@ sees only what might be a near copy. Shingles are represented by 64-bit fingerpr
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -19,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscore.llm import repeats
-from firmscore.llm.arrays import chunks, offsets_of, runs_of, to_lists
-from firmscore.llm.words import CHUNK_BYTES, chained, split_words
+from firmscore.llm.arrays import offsets_of, runs_of, to_lists
+from firmscore.llm.words import chained, split_words
 from firmscore.operators.joins import join_many_to_one
 from firmscore.sources.workspace import Scratch
 
@@ -36,10 +35,10 @@ def shingle_sets(
     set. The second has `set_id`, `size` and those `shingles` that also stand in other sets, the
     rarest first in an order common to all sets.
     """
-    find, report = partial(_distinct_shingles, length), partial(_shared_shingles, threshold)
-    documents = scratch.materialize(
-        repeats.report_repeats(texts, find, repeats.estimated_words(texts), report, _SHARED)
-    )
+    shared = repeats.Repeats.find(texts, partial(_distinct_shingles, length), scratch)
+    report = partial(_shared_shingles, threshold)
+    documents = scratch.materialize(shared.by_document(report, _SHARED))
+    scratch.keep_only(documents)
     sets = scratch.materialize(
         documents.where("size(shingles) > 0")
         .groupBy("digest", "size")
@@ -71,22 +70,21 @@ def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _distinct_shingles(length: int, batches: repeats.Batches) -> Iterator[np.ndarray]:
+def _distinct_shingles(length: int, chunk: pa.RecordBatch) -> np.ndarray:
     """Each document's shingles, once each, and a note of their number."""
-    for chunk in chunks(batches, "text", CHUNK_BYTES):
-        doc_ids = np.asarray(chunk["doc_id"])
-        windows = split_words(pc.ascii_lower(chunk["text"])).windows(length, keep_short=True)
-        within_text = chained(windows.texts, windows.fingerprints)
-        order = np.argsort(within_text)
-        distinct = order[runs_of(within_text[order])[0]]
-        texts = windows.texts[distinct]
-        sizes = np.bincount(texts, minlength=len(doc_ids))
-        yield np.concatenate(
-            [
-                repeats.occurrences(windows.fingerprints[distinct], doc_ids[texts]),
-                repeats.occurrences(0, doc_ids, sizes, repeats.NOTE),
-            ]
-        )
+    doc_ids = np.asarray(chunk["doc_id"])
+    windows = split_words(pc.ascii_lower(chunk["text"])).windows(length, keep_short=True)
+    within_text = chained(windows.texts, windows.fingerprints)
+    order = np.argsort(within_text)
+    distinct = order[runs_of(within_text[order])[0]]
+    texts = windows.texts[distinct]
+    sizes = np.bincount(texts, minlength=len(doc_ids))
+    return np.concatenate(
+        [
+            repeats.occurrences(windows.fingerprints[distinct], doc_ids[texts]),
+            repeats.occurrences(0, doc_ids, sizes, repeats.NOTE),
+        ]
+    )
 
 
 def _shared_shingles(threshold: Fraction, repeated: np.ndarray) -> pa.Table:

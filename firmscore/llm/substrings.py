@@ -19,25 +19,24 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from firmscore.llm import repeats
-from firmscore.llm.arrays import chunks, from_lists, reduce_lists, runs_of, to_lists
+from firmscore.llm.arrays import chunks, runs_of, to_lists
+from firmscore.llm.repeats import ALONE, LATER, NOTE, Batches, Repeats, occurrences
 from firmscore.llm.rows import WORD, ids_and_texts, one_row_per_id
-from firmscore.llm.words import CHUNK_BYTES, chained, split_words
-from firmscore.operators.frames import union_all
+from firmscore.llm.words import CHUNK_BYTES, chained, count_words, split_words
 from firmscore.sources.workspace import frugal_scratch, materialize
 
 # Shorter windows repeat by chance so often that comparing them would rule out little.
 SHORTEST_WINDOW = 5
 
-_LEVEL = "doc_id long, later array<int>, starts array<int>, fingerprints array<long>"
-_RESULT = (
-    "doc_id long, text string, n_words long, n_removed long, "
-    "removed array<struct<start: int, end: int>>, longest_repeat long"
-)
-_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+# Findings travel through the levels as notes. A passage to remove has its start as position and its
+# end as fingerprint. The note at this position has the length of the longest repeat instead.
+_LONGEST = -1
+
+_FINDINGS = "removed array<struct<start: int, end: int>>, longest_repeat long"
+_RESULT = f"doc_id long, text string, n_words long, n_removed long, {_FINDINGS}"
 
 
 def remove_repeated_passages(
@@ -62,14 +61,10 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window holds at least one word")
     texts = one_row_per_id(ids_and_texts(documents), "doc_id")
-    findings = (
-        union_all(_repeats_by_level(texts, window, math.inf if measure_repeats else window))
-        .groupBy("doc_id")
-        .agg(F.any_value("later", True).alias("later"), F.max("length").alias("longest_repeat"))
-    )
+    findings = _findings(texts, window, math.inf if measure_repeats else window)
     # A hash join passes the texts through without sorting them.
     marked = texts.join(findings.hint("shuffle_hash"), "doc_id", "left")
-    return marked.mapInArrow(partial(_cut_passages, window), _RESULT)
+    return marked.mapInArrow(_cut_passages, _RESULT)
 
 
 def window_lengths(window: int) -> Iterator[int]:
@@ -83,96 +78,89 @@ def window_lengths(window: int) -> Iterator[int]:
         yield window
 
 
-def _repeats_by_level(texts: DataFrame, window: int, longest: float) -> list[DataFrame]:
-    """For each level from `window` on, the documents in which a window of its `length` repeats.
-
-    At `window` itself, `later` holds the starts of the windows that also start earlier.
-    """
-    candidates, n_candidates = texts, repeats.estimated_words(texts)
-    levels: list[DataFrame] = []
+def _findings(texts: DataFrame, window: int, longest: float) -> DataFrame:
+    """The passages to remove and the longest repeat of each document in which a window repeats."""
     with frugal_scratch(texts.sparkSession, "doubling") as scratch:
+        survivors = Repeats.find(texts, partial(_windows, next(window_lengths(window))), scratch)
         for length, next_length in pairwise(window_lengths(window)):
-            if levels and (n_candidates == 0 or length > longest):
+            if survivors.n_repeated == 0 or next_length > longest:
                 break
-            find = partial(_all_windows, length) if candidates is texts else _stored_windows
-            extend = partial(_extend, next_length - length, length == window)
-            survivors = scratch.materialize(
-                repeats.report_repeats(candidates, find, n_candidates, extend, _LEVEL)
-            )
-            scratch.keep_only(survivors)
-            candidates = survivors.where("size(starts) > 0").drop("later")
-            n_candidates = survivors.agg(F.sum(F.size("starts"))).first()[0] or 0
-            if length >= window:
-                later = ["later"] if length == window else []
-                found = survivors.select("doc_id", F.lit(length).alias("length"), *later)
-                levels.append(materialize(found, "repeats"))
-    return levels
-
-
-def _all_windows(length: int, batches: repeats.Batches) -> Iterator[np.ndarray]:
-    for chunk in chunks(batches, "text", CHUNK_BYTES):
-        windows = split_words(chunk["text"]).windows(length)
-        doc_ids = np.asarray(chunk["doc_id"])[windows.texts]
-        yield repeats.occurrences(windows.fingerprints, doc_ids, windows.starts)
-
-
-def _stored_windows(batches: repeats.Batches) -> Iterator[np.ndarray]:
-    for chunk in chunks(batches, "starts", repeats.GROUP_SIZE):
-        starts, counts = from_lists(chunk["starts"])
-        fingerprints, _ = from_lists(chunk["fingerprints"])
-        doc_ids = np.repeat(np.asarray(chunk["doc_id"]), counts)
-        yield repeats.occurrences(fingerprints.view(np.uint64), doc_ids, starts)
-
-
-def _extend(step: int, list_later: bool, repeated: np.ndarray) -> pa.Table:
-    """Per document, the windows that are `step` words longer and consist of repeated ones only."""
-    doc_ids, starts = repeated["doc_id"], repeated["position"]
-    extends = np.zeros(len(repeated), bool)
-    extends[:-step] = (doc_ids[step:] == doc_ids[:-step]) & (starts[step:] - starts[:-step] == step)
-    heads, fingerprints = np.flatnonzero(extends), repeated["fingerprint"]
-    longer = chained(fingerprints[heads], fingerprints[heads + step]).view(np.int64)
-    is_later = (repeated["state"] == repeats.LATER) & list_later
-
-    firsts, counts = runs_of(doc_ids)
-    n_longer = reduce_lists(np.add, extends, counts)
+            survivors = survivors.find_next(partial(_extend, window, length, next_length), scratch)
+            scratch.keep_only(survivors.packets)
+        report = partial(_report, window, length)
+        return materialize(survivors.by_document(report, f"doc_id long, {_FINDINGS}"), "repeats")
+
+
+def _windows(length: int, chunk: pa.RecordBatch) -> np.ndarray:
+    texts, starts, fingerprints = split_words(chunk["text"]).windows(length)
+    return occurrences(fingerprints, np.asarray(chunk["doc_id"])[texts], starts)
+
+
+def _extend(window: int, length: int, next_length: int, found: np.ndarray) -> np.ndarray:
+    """The windows of `next_length` that consist of repeated ones only, and the notes so far."""
+    repeated, notes = _take_notes(window, length, found)
+    step, doc_ids, starts = next_length - length, repeated["doc_id"], repeated["position"]
+    is_unbroken = (doc_ids[step:] == doc_ids[:-step]) & (starts[step:] - starts[:-step] == step)
+    heads = np.flatnonzero(is_unbroken)
+    longer = repeated.take(heads)
+    longer["fingerprint"] = chained(longer["fingerprint"], repeated["fingerprint"][heads + step])
+    longer["state"] = ALONE
+    return np.concatenate([longer, notes])
+
+
+def _take_notes(window: int, length: int, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The repeated windows of this `length`, and the notes with what they show added."""
+    is_note = found["state"] == NOTE
+    repeated, notes = found.compress(~is_note), found.compress(is_note)
+    if length >= window:
+        doc_ids = repeated["doc_id"][runs_of(repeated["doc_id"])[0]]
+        is_outdated = (notes["position"] == _LONGEST) & np.isin(notes["doc_id"], doc_ids)
+        notes = np.concatenate([notes[~is_outdated], occurrences(length, doc_ids, _LONGEST, NOTE)])
+    if length == window:
+        later = repeated.compress(repeated["state"] == LATER)
+        doc_ids, starts = later["doc_id"], later["position"]
+        opens = np.ones(len(later), bool)
+        opens[1:] = (doc_ids[1:] != doc_ids[:-1]) | (np.diff(starts) > window)
+        ends = starts[np.roll(opens, -1)] + window
+        notes = np.concatenate([notes, occurrences(ends, doc_ids[opens], starts[opens], NOTE)])
+    return repeated, notes
+
+
+def _report(window: int, length: int, found: np.ndarray) -> pa.Table:
+    _, notes = _take_notes(window, length, found)
+    notes = notes[np.lexsort((notes["position"], notes["doc_id"]))]
+    longest, passages = notes[notes["position"] == _LONGEST], notes[notes["position"] != _LONGEST]
+    bounds = [passages["position"], passages["fingerprint"].astype(np.int32)]
+    spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
     return pa.table(
         {
-            "doc_id": doc_ids[firsts],
-            "later": to_lists(starts[is_later], reduce_lists(np.add, is_later, counts)),
-            "starts": to_lists(starts[heads], n_longer),
-            "fingerprints": to_lists(longer, n_longer),
+            "doc_id": longest["doc_id"],
+            "removed": to_lists(spans, runs_of(notes["doc_id"])[1] - 1),
+            "longest_repeat": longest["fingerprint"].astype(np.int64),
         }
     )
 
 
-def _cut_passages(window: int, batches: repeats.Batches) -> repeats.Batches:
+def _cut_passages(batches: Batches) -> Batches:
     for chunk in chunks(batches, "text", CHUNK_BYTES):
-        spans = [_covered(later, window) for later in chunk["later"].to_numpy(zero_copy_only=False)]
+        removed = [spans or [] for spans in chunk["removed"].to_pylist()]
+        texts, is_cut = chunk["text"], pa.array(map(bool, removed))
+        cut = map(_without, texts.filter(is_cut).to_pylist(), filter(None, removed))
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
-                "text": list(map(_without, chunk["text"].to_pylist(), spans)),
-                "n_words": split_words(chunk["text"]).counts,
-                "n_removed": [sum(end - start for start, end in cut) for cut in spans],
-                "removed": pa.array(spans, _SPANS),
-                "longest_repeat": chunk["longest_repeat"].cast(pa.int64()).fill_null(0),
+                "text": pc.replace_with_mask(texts, is_cut, pa.array(cut, texts.type)),
+                "n_words": count_words(texts),
+                "n_removed": [sum(span["end"] - span["start"] for span in own) for own in removed],
+                "removed": pa.array(removed, chunk["removed"].type),
+                "longest_repeat": chunk["longest_repeat"].fill_null(0),
             }
         )
 
 
-def _covered(starts: np.ndarray | None, window: int) -> list[tuple[int, int]]:
-    """The stretches of words that windows with these ascending starts cover."""
-    if starts is None or len(starts) == 0:
-        return []
-    runs = np.split(starts, np.flatnonzero(np.diff(starts) > window) + 1)
-    return [(int(run[0]), int(run[-1]) + window) for run in runs]
-
-
-def _without(text: str, spans: list[tuple[int, int]]) -> str:
-    if not spans:
-        return text
+def _without(text: str, spans: list[dict[str, int]]) -> str:
     # Leading white space, then each word and the white space after it.
-    parts = re.split(f"({WORD})", text)
-    for start, end in spans:
-        parts[2 * start + 1 : 2 * end + 1] = [""] * (2 * (end - start))
+    parts = re.split(f"({WORD})", text, maxsplit=spans[-1]["end"] + 1)
+    for span in reversed(spans):
+        del parts[2 * span["start"] + 1 : 2 * span["end"] + 1]
     return "".join(parts)

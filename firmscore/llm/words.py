@@ -60,6 +60,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes[is_word], counts)
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """The number of words in each non-null text."""
+    parts = pc.ascii_split_whitespace(texts)
+    is_word = np.asarray(pc.binary_length(parts.flatten())) > 0
+    return reduce_lists(np.add, is_word, np.asarray(parts.value_lengths()))
+
+
 def hashes_of(texts: pa.Array) -> np.ndarray:
     """A 64-bit hash of each text."""
     encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
