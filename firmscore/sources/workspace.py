@@ -19,7 +19,7 @@ from firmscore.sources.files import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A working table gets one file per core, or more if a file would stem from more input than this.
-INPUT_BYTES_PER_FILE = 128 << 20
+INPUT_BYTES_PER_FILE = 32 << 20
 
 # Writers and readers hold a whole row group in memory, and a file is split only between groups.
 ROW_GROUP_BYTES = 8 << 20
