@@ -126,11 +126,17 @@ def _merge_in_turn(
     merge: Callable[[Store, Tables], object],
     read: Callable[[Store], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
-    """Publish the loads one by one; return the stored table after the first and after the last."""
+    """Merge the loads one by one; return the stored table after the first and after the last.
+
+    A new store is published after every load. One that has a version is replaced only by the final
+    table, so a rerun that stops half-way takes nothing back.
+    """
+    is_new = store.version == 0
     store.start_over()
     versions = []
     for load in loads:
         merge(store, load)
-        store.commit()
+        if is_new or load is loads[-1]:
+            store.commit()
         versions.append(read(store))
     return versions[0], versions[-1]

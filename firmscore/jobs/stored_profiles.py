@@ -13,7 +13,6 @@ from firmscore.model.saved import COMPANY_SCORE, ScoringModel
 from firmscore.operators.dedup import newest_per_key
 from firmscore.operators.diff import DELETE, UNCHANGED, compare_versions
 from firmscore.operators.frames import union_all
-from firmscore.operators.key_filter import KeyFilter
 from firmscore.plans.features import COUNTED_ONLY, FEATURES_TABLE, derive_features
 from firmscore.plans.lookups import LOOKUPS_TABLE, code_lookups
 from firmscore.plans.profile import (
@@ -39,12 +38,15 @@ from firmscore.schema import (
     CompanyTable,
 )
 from firmscore.session import concurrently
+from firmscore.sources.buckets import KeySet
 from firmscore.sources.store import DELETED, Store
 from firmscore.sources.tables import Tables, only
+from firmscore.sources.workspace import Scratch
 
 _SIGHTINGS = "satellite_sightings"
 _PAIRS = "pair_summaries"
 _NAMES = "name_summaries"
+_SEEN_NAMES = "seen_names"
 
 
 class StoredProfiles:
@@ -56,8 +58,8 @@ class StoredProfiles:
     name or the fill time, so the table always equals a full run over all loads. As in the feature
     table, satellites that are only counted have null attributes.
 
-    Stored rows are found with a `KeyFilter`. The few others that it lets through come out of the
-    recomputation unchanged and are not written.
+    Stored rows are looked up by their buckets. Summaries lie in the buckets of their names, and a
+    list of the names seen under each id leads to them from an id.
 
     A merge is staged in the store, and the caller publishes it with `store.commit()`.
     """
@@ -92,14 +94,15 @@ class StoredProfiles:
         )
         if is_first:
             names = summarize_names(self._store.read(_PAIRS), self._registry.read())
-            self._store.replace(_NAMES, names, NAME_KEY)
-            return self._store.merge(self._table, self._derived_rows(), [ID])
+            self._store.replace(_NAMES, names, NAME_KEY, found_by=[NAME])
+            return self._store.merge(self._table, self._derived_rows(), [ID], found_by=[ID])
 
-        affected = [changed_ids, self._merge_names(changed_ids, changed_pairs)]
+        came_or_went = KeySet(changed_ids.where("came_or_went").select(ID))
+        affected = [changed_ids.select(ID), self._merge_names(came_or_went, changed_pairs)]
         if self._registry.fill_time != earlier_fill_time:
             affected.append(self._registry.read_unfilled().where(F.isnull(COLLECTED_AT)).select(ID))
-        narrow = None if derive_all else KeyFilter(union_all(affected))
-        changes = _changes(self._store.read(self._table, narrow), self._derived_rows(narrow), [ID])
+        ids = None if derive_all else KeySet(union_all(affected))
+        changes = _changes(self._store.read(self._table, ids), self._derived_rows(ids), [ID])
         return self._store.merge(self._table, changes.drop("before"), [ID])
 
     def _merge_pairs(self, satellites: Tables) -> DataFrame | None:
@@ -108,41 +111,50 @@ class StoredProfiles:
             return None
         arrived = satellite_sightings(satellites)
         if _SIGHTINGS not in self._store:
-            new = self._store.append(_SIGHTINGS, arrived.distinct())
-            return self._store.replace(_PAIRS, _pairs_of(new), PAIR_KEY)
-
-        known = self._store.read(_SIGHTINGS, KeyFilter(arrived))
-        new = self._store.append(_SIGHTINGS, _new_rows(arrived, known))
-        stored = self._store.read(_PAIRS, KeyFilter(new.select(*PAIR_KEY)))
-        pairs = newest_per_key(
-            union_all([stored, _pairs_of(new).withColumn("has_news", F.lit(True))]),
-            PAIR_KEY,
-            SATELLITE_ORDER,
-            n_records=F.sum(N_RECORDS),
-            has_news=F.bool_or("has_news"),
-        )
-        return self._store.merge(_PAIRS, pairs.where("has_news").drop("has_news"), PAIR_KEY)
-
-    def _merge_names(self, changed_ids: DataFrame, changed_pairs: DataFrame | None) -> DataFrame:
+            new = self._store.append(_SIGHTINGS, arrived.distinct(), found_by=arrived.columns)
+            changed = fresh = self._store.replace(_PAIRS, _pairs_of(new), PAIR_KEY, found_by=[NAME])
+        else:
+            known = self._store.read(_SIGHTINGS, KeySet(arrived))
+            new = self._store.append(_SIGHTINGS, _new_rows(arrived, known))
+            stored = self._store.read(_PAIRS, KeySet(new.select(*PAIR_KEY), [NAME]))
+            pairs = newest_per_key(
+                union_all([stored, _pairs_of(new).withColumn("has_news", F.lit(True))]),
+                PAIR_KEY,
+                SATELLITE_ORDER,
+                n_records=F.sum(N_RECORDS),
+                has_news=F.bool_or("has_news"),
+                is_fresh=F.count("*") == 1,
+            )
+            changed = self._store.merge(_PAIRS, pairs.where("has_news").drop("has_news"), PAIR_KEY)
+            fresh = changed.where("is_fresh")
+        self._store.append(_SEEN_NAMES, fresh.select(*KEYS).distinct(), found_by=[ID])
+        return changed
+
+    def _merge_names(self, came_or_went: KeySet, changed_pairs: DataFrame | None) -> DataFrame:
         """Summarize names again; return the ids that had or now have one whose summary changed.
 
-        A name is due if one of its pairs changed, or if one of its ids may have come or gone.
+        A name is due if one of its pairs changed, or if one of its ids came or went.
         """
-        touched = self._store.read(_PAIRS, KeyFilter(changed_ids)).select(*NAME_KEY)
+        touched = self._names_of(came_or_went)
         if changed_pairs is not None:
-            touched = touched.unionByName(changed_pairs.select(*NAME_KEY))
-        due = KeyFilter(touched)
-        summaries = summarize_names(self._store.read(_PAIRS, due), self._registry.read())
-        changes = (
-            _changes(self._store.read(_NAMES, due), summaries, NAME_KEY)
-            .withColumn("previous_id", F.col("before")[ID])
-            .drop("before")
-        )
-        return ids_in(self._store.merge(_NAMES, changes, NAME_KEY), ID, "previous_id")
-
-    def _derived_rows(self, narrow: KeyFilter | None = None) -> DataFrame:
-        companies, names = self._registry.read(narrow), self._store.read(_NAMES, narrow)
-        return self._derive(attach_satellites(companies, names, self._satellites))
+            touched = touched.union(changed_pairs.select(NAME))
+        with Scratch(self._store.spark, "due-names") as scratch:
+            due = KeySet(scratch.materialize(touched.distinct()))
+            pairs = scratch.materialize(self._store.read(_PAIRS, due))
+            summaries = summarize_names(pairs, self._registry.read(KeySet(pairs.select(ID))))
+            changes = (
+                _changes(self._store.read(_NAMES, due), summaries, NAME_KEY)
+                .withColumn("previous_id", F.col("before")[ID])
+                .drop("before")
+            )
+            return ids_in(self._store.merge(_NAMES, changes, NAME_KEY), ID, "previous_id")
+
+    def _derived_rows(self, ids: KeySet | None = None) -> DataFrame:
+        names = self._store.read(_NAMES, ids and KeySet(self._names_of(ids)))
+        return self._derive(attach_satellites(self._registry.read(ids), names, self._satellites))
+
+    def _names_of(self, ids: KeySet) -> DataFrame:
+        return self._store.read(_SEEN_NAMES, ids).select(NAME)
 
 
 def merge_registry(store: Store, load: Tables) -> None:
@@ -165,6 +177,7 @@ def merge_scores(store: Store, load: Tables, model: ScoringModel) -> None:
 
     If the stored scores came from another model, all companies are rescored.
     """
+    model.expect_join_key(ID)
     is_new_model = store.properties.get("model") != model.identifier
     store.properties["model"] = model.identifier
     changed = _stored_features(store, model.lookups).merge(load, derive_all=is_new_model)

@@ -6,26 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmscore.functions.times import time_literal
-from firmscore.operators.dedup import most_frequent, newest_per_key
-from firmscore.operators.key_filter import KeyFilter
+from firmscore.operators.dedup import newest_per_key
 from firmscore.plans.cleaning import REGISTRY_ORDER, blank_placeholders
 from firmscore.plans.sightings import sightings
-from firmscore.schema import COLLECTED_AT, ID, NAME, REGISTRY
+from firmscore.schema import COLLECTED_AT, ID, KEYS, NAME, REGISTRY
+from firmscore.session import concurrently
+from firmscore.sources.buckets import KeySet
 from firmscore.sources.store import DELETED, Store
 
 _HOLDERS = "name_holders"
+_HELD_NAMES = "held_names"
 _COMPANIES = "companies"
-_FILL_TIME = "fill_time"
+_FILL_TIME, _FILL_LEAD = "fill_time", "fill_time_lead"
 
 
 class StoredRegistry:
     """The companies of all loads merged so far, whatever their order and however often they came.
 
-    Beside the companies, the store keeps the newest row of every name. A row that lost its id to a
-    newer name is needed again when that name passes to another id. The time that stands in for
-    unreadable ones is stored once and applied on reading, so no row is rewritten when it changes.
+    Beside the companies, the store keeps the newest row of every name, and the names that each id
+    has held. A row that lost its id to a newer name is needed again when that name passes to
+    another id. The time that stands in for unreadable ones is stored once and applied on reading,
+    so no row is rewritten when it changes.
 
-    A merge shuffles and writes only the names and ids that its load touches. It is staged in the
+    A merge looks up and writes only the names and ids that its load touches. It is staged in the
     store, and the caller publishes it with `store.commit()`.
     """
 
@@ -36,49 +39,91 @@ class StoredRegistry:
     def fill_time(self) -> str | None:
         return self.store.properties.get(_FILL_TIME)
 
-    def read(self, narrow: KeyFilter | None = None) -> DataFrame:
-        """One cleaned row per company."""
+    def read(self, ids: KeySet | None = None) -> DataFrame:
+        """One cleaned row per company, or per company among `ids`."""
         filled = F.coalesce(COLLECTED_AT, time_literal(self.fill_time))
-        companies = self.store.read(_COMPANIES, narrow).withColumn(COLLECTED_AT, filled)
-        return blank_placeholders(companies, REGISTRY)
+        return self.read_unfilled(ids).withColumn(COLLECTED_AT, filled)
 
-    def read_unfilled(self) -> DataFrame:
+    def read_unfilled(self, ids: KeySet | None = None) -> DataFrame:
         """As `read`, with unreadable collection times left null."""
-        return blank_placeholders(self.store.read(_COMPANIES), REGISTRY)
+        return blank_placeholders(self.store.read(_COMPANIES, ids), REGISTRY)
 
     def merge(self, load: DataFrame) -> DataFrame:
-        """Merge raw registry rows, and return the distinct ids whose row may have changed."""
+        """Merge raw registry rows, and return the distinct ids whose row may have changed.
+
+        `came_or_went` marks those that were no company before, or are none now.
+        """
         rows = sightings(load, REGISTRY)
         arrivals = newest_per_key(rows, [NAME], REGISTRY_ORDER)
-        if _HOLDERS in self.store:
-            holders = self.store.read(_HOLDERS, KeyFilter(rows.select(NAME)))
-            changes = self._elect_again(self._pass_names_on(holders, arrivals))
-        else:
-            holders = self.store.replace(_HOLDERS, arrivals, [NAME])
-            changes = newest_per_key(holders, [ID], REGISTRY_ORDER)
-        changes = self.store.merge(_COMPANIES, changes, [ID])
-
-        fill_time = most_frequent(self.store.read(_COMPANIES), COLLECTED_AT)
-        as_text = F.col(COLLECTED_AT).cast("string")
-        self.store.properties[_FILL_TIME] = fill_time.select(as_text).first()[0]
-        return changes.select(ID)
-
-    def _pass_names_on(self, holders: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """Store the arrivals that beat their name's holder; return the ids that won or lost one."""
-        held = holders.select(NAME, REGISTRY_ORDER.sort_key.alias("_held"))
+        if _HOLDERS not in self.store:
+            holders = self.store.replace(_HOLDERS, arrivals, [NAME], found_by=[NAME])
+            changes = self._store_companies(newest_per_key(holders, [ID], REGISTRY_ORDER), holders)
+            self._count_times()
+            return changes.select(ID, F.lit(True).alias("came_or_went"))
+
+        winners = self._pass_names_on(arrivals, KeySet(rows.select(NAME)))
+        newly_held = winners.where(~F.col("previous_id").eqNullSafe(F.col(ID)))
+        changes = self._store_companies(self._elect_again(winners), newly_held)
+        self._follow_times(changes)
+        return changes.select(ID, "came_or_went")
+
+    def _pass_names_on(self, arrivals: DataFrame, names: KeySet) -> DataFrame:
+        """Store and return the arrivals that beat their name's holder, with its `previous_id`."""
+        held = self.store.read(_HOLDERS, names).select(NAME, REGISTRY_ORDER.sort_key.alias("_held"))
         winners = (
             arrivals.join(held, NAME, "left")
             .where(F.isnull("_held") | (REGISTRY_ORDER.sort_key < F.col("_held")))
             .select(*arrivals.columns, F.col("_held")[ID].alias("previous_id"))
         )
-        return ids_in(self.store.merge(_HOLDERS, winners, [NAME]), ID, "previous_id").distinct()
+        return self.store.merge(_HOLDERS, winners, [NAME])
+
+    def _elect_again(self, winners: DataFrame) -> DataFrame:
+        """For each id that won or lost a name, the newest row among its names, or else a delete."""
+        ids = KeySet(ids_in(winners, ID, "previous_id"))
+        names = KeySet(self.store.read(_HELD_NAMES, ids).select(NAME).union(winners.select(NAME)))
+        elected = newest_per_key(self.store.read(_HOLDERS, names), [ID], REGISTRY_ORDER)
+        before = self.store.read(_COMPANIES, ids).select(ID, F.struct(COLLECTED_AT).alias("before"))
+        is_gone = F.isnull(NAME)
+        return (
+            ids.rows.distinct()
+            .join(elected, ID, "left")
+            .join(before, ID, "left")
+            .withColumns({DELETED: is_gone, "came_or_went": is_gone != F.isnull("before")})
+        )
+
+    def _store_companies(self, changes: DataFrame, newly_held: DataFrame) -> DataFrame:
+        writes = [
+            lambda: self.store.merge(_COMPANIES, changes, [ID], found_by=[ID]),
+            lambda: self.store.append(_HELD_NAMES, newly_held.select(*KEYS), found_by=[ID]),
+        ]
+        return concurrently(self.store.spark, writes)[0]
 
-    def _elect_again(self, ids: DataFrame) -> DataFrame:
-        """For each id, the newest row among the names it holds, or a delete if it holds none."""
-        elected = newest_per_key(self.store.read(_HOLDERS, KeyFilter(ids)), [ID], REGISTRY_ORDER)
-        return ids.join(elected, ID, "left").withColumn(DELETED, F.isnull(NAME))
+    def _follow_times(self, changes: DataFrame) -> None:
+        """Shorten the fill time's lead by the most that another time gained on it.
+
+        Only when no lead is left can another time be as frequent, and all are counted again.
+        """
+        moves = changes.selectExpr(
+            f"stack(2, {COLLECTED_AT}, 1, before.{COLLECTED_AT}, -1) AS (time, step)"
+        )
+        gains = moves.dropna().groupBy("time").agg(F.sum("step").alias("gain"))
+        is_fill_time = F.col("time").eqNullSafe(time_literal(self.fill_time))
+        own, rivals = gains.agg(
+            F.max(F.when(is_fill_time, F.col("gain"))), F.max(F.when(~is_fill_time, F.col("gain")))
+        ).first()
+        self.store.properties[_FILL_LEAD] += (own or 0) - max(rivals or 0, 0)
+        if self.store.properties[_FILL_LEAD] <= 0:
+            self._count_times()
+
+    def _count_times(self) -> None:
+        """Store the most frequent time, the earliest on ties, and its lead over the next."""
+        counts = self.store.read(_COMPANIES).groupBy(COLLECTED_AT).count().dropna()
+        leaders = counts.orderBy(F.desc("count"), COLLECTED_AT).limit(2)
+        found = leaders.select(F.col(COLLECTED_AT).cast("string"), "count").collect()
+        (time, most), (_, second_most), *_ = [*found, (None, 0), (None, 0)]
+        self.store.properties |= {_FILL_TIME: time, _FILL_LEAD: most - second_most}
 
 
 def ids_in(rows: DataFrame, *columns: str) -> DataFrame:
     """The non-null ids that stand in any of the columns."""
-    return rows.select(F.explode(F.array(*columns)).alias(ID)).dropna()
+    return rows.select(F.explode(F.array_distinct(F.array(*columns))).alias(ID)).dropna()

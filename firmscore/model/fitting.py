@@ -13,7 +13,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscore.model.splits import FOLD, SEED
+from firmscore.model.splits import FOLD, SEED, SPLIT
 from firmscore.operators.frames import union_all
 from firmscore.plans.labels import SCORE
 from firmscore.schema import FEATURES, ID
@@ -22,17 +22,24 @@ from firmscore.sources.workspace import shared_folder
 
 VECTOR, WEIGHT, PREDICTION = "features", "weight", "prediction"
 
-# The column names to give any estimator that is passed to `fit`.
+# The column names to give any estimator that is fitted on `Examples`.
 ESTIMATOR_COLUMNS = {"featuresCol": VECTOR, "labelCol": SCORE, "weightCol": WEIGHT}
 
-# A boosted fit runs hundreds of short jobs, so it only spreads as far as its rows warrant.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
+# MLlib draws its samples partition by partition, so the examples' layout is part of the model.
+# It follows from this number and the data alone, and never from the machine.
+LABELS_PER_TASK = 200_000
+
+_NO_ROWS = "there are no labelled rows to fit a model on"
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The settings of the least-squares gradient-boosted trees."""
+    """The settings of the least-squares gradient-boosted trees.
+
+    `learning_rate` is MLlib's step size. Its trees are fitted to the gradient of the squared error,
+    which is twice the residual, so a rate of 0.1 moves a prediction by 0.2 of its residual. Beyond
+    about `max_bins` squared examples, MLlib takes the split thresholds from a seeded sample.
+    """
 
     n_trees: int = 100
     max_depth: int = 3
@@ -60,49 +67,51 @@ def feature_vector(features: Sequence[str] = FEATURES) -> Column:
     return array_to_vector(F.array(*features)).alias(VECTOR)
 
 
-def fit(estimator: Estimator, rows: DataFrame) -> Model:
-    """Fit a least-squares regressor on training rows; without rows, raise `ValueError`.
+class Examples:
+    """Training rows with their `split` and `fold`, prepared once for any number of fits.
 
     A company's labels become one example with their mean as score and their number as weight. Under
     squared error that is the same problem, and a much-rated company cannot overload a task.
-    Examples are laid out by id, so the fit does not depend on the order of the input.
+    Examples are laid out by id, so no fit depends on the order of the input or the number of cores.
     """
-    n_rows = rows.count()
-    if n_rows == 0:
-        raise ValueError("there are no labelled rows to fit a model on")
-    spark = rows.sparkSession
-    shared_folder(spark)
-    n_tasks = max(
-        min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
-        math.ceil(n_rows / MAX_ROWS_PER_TASK),
-    )
-    examples = (
-        rows.groupBy(ID, *FEATURES)
-        .agg(F.avg(SCORE).alias(SCORE), F.count("*").cast("double").alias(WEIGHT))
-        .repartition(n_tasks, ID)
-        .sortWithinPartitions(ID)
-        .select(feature_vector(), SCORE, WEIGHT)
-    )
-    # Without the checkpoint, each of the fit's many jobs would ship the plan above to its tasks.
-    return estimator.copy().fit(examples.checkpoint())
 
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        n_labels, self._folds = rows.agg(F.count("*"), F.collect_set(FOLD)).first()
+        if n_labels == 0:
+            raise ValueError(_NO_ROWS)
+        shared_folder(rows.sparkSession)
+        # A checkpoint keeps the layout, and spares each of a fit's many jobs the plan above it.
+        self._examples = (
+            rows.groupBy(ID, SPLIT, FOLD, *FEATURES)
+            .agg(F.avg(SCORE).alias(SCORE), F.count("*").cast("double").alias(WEIGHT))
+            .repartition(math.ceil(n_labels / LABELS_PER_TASK), ID)
+            .sortWithinPartitions(ID)
+            .select(feature_vector(), SCORE, WEIGHT, SPLIT, FOLD)
+            .checkpoint()
+        )
 
-def predict(model: Model, rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The rows of a model matrix with the model's `prediction`, unrounded and unclipped."""
-    return model.transform(rows.select("*", feature_vector(features))).drop(VECTOR)
+    def fit(self, estimator: Estimator, where: Column) -> Model:
+        """Fit a least-squares regressor on some sides or folds, which must have rows."""
+        chosen = self._examples.where(where)
+        if chosen.isEmpty():
+            raise ValueError(_NO_ROWS)
+        return estimator.copy().fit(chosen)
+
+    def predict_out_of_fold(self, estimator: Estimator) -> DataFrame:
+        """Each row as predicted by a model fitted on all other folds. The fits run together."""
 
+        def predict_fold(fold: int) -> DataFrame:
+            is_held_out = F.col(FOLD) == fold
+            return predict(self.fit(estimator, ~is_held_out), self._rows.where(is_held_out))
 
-def predict_out_of_fold(estimator: Estimator, rows: DataFrame) -> DataFrame:
-    """Each row with the prediction of a model fitted on all other folds. The fits run together."""
+        fits = [partial(predict_fold, fold) for fold in sorted(self._folds)]
+        return union_all(concurrently(self._rows.sparkSession, fits))
 
-    def predict_fold(fold: int) -> DataFrame:
-        is_held_out = F.col(FOLD) == fold
-        return predict(fit(estimator, rows.where(~is_held_out)), rows.where(is_held_out))
 
-    folds = sorted(rows.agg(F.collect_set(FOLD)).first()[0])
-    if not folds:
-        raise ValueError("there are no labelled rows to fit a model on")
-    return union_all(concurrently(rows.sparkSession, [partial(predict_fold, f) for f in folds]))
+def predict(model: Model, rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The rows of a model matrix with the model's `prediction`, unrounded and unclipped."""
+    return model.transform(rows.select("*", feature_vector(features))).drop(VECTOR)
 
 
 def residual() -> Column:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+# The most that is broadcast on the strength of `total_bytes`.
+MAX_BROADCAST_BYTES = 16 << 20
+
+# What a row takes in a hash table beside its values.
+_ROW_OVERHEAD_BYTES = 64
+
 
 def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on the text or integer column `key`, which is unique in `one` and may be hot in `many`.
@@ -31,3 +37,15 @@ def with_key_in(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
 def with_key_not_in(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` does not occur in `members`, where it is unique."""
     return join_many_to_one(rows, members.select(key), key, "left_anti")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure rows whose size Spark cannot know, and mark them for a broadcast if small."""
+    is_small = rows.agg(total_bytes(rows)).first()[0] <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about how much memory all of the rows take."""
+    values = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return F.coalesce(F.sum(F.octet_length(values) + _ROW_OVERHEAD_BYTES), F.lit(0))

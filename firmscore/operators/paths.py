@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscore.operators.frames import union_all
-from firmscore.operators.joins import join_many_to_one, with_key_in
-from firmscore.sources.workspace import Scratch, materialize
+from firmscore.operators.joins import join_many_to_one
+from firmscore.sources.buckets import KeySet
+from firmscore.sources.store import Store
+from firmscore.sources.workspace import Scratch
 
-# Most searches end within this many steps; only longer ones pay for building shortcuts.
-STEPS_BEFORE_SHORTCUTS = 8
+_ANSWERS = "node string, hops long, target string"
 
 
 def nearest_targets(edges: DataFrame, tail: str, head: str, targets: DataFrame) -> DataFrame:
@@ -19,59 +21,26 @@ def nearest_targets(edges: DataFrame, tail: str, head: str, targets: DataFrame)
     `targets` has one column of distinct text nodes. `hops` is the length of the shortest path and
     `target` the least target at that distance.
 
-    The search spreads backwards from the targets, and only nodes whose answer just improved pass it
-    on. If it runs long, each node also gets one shortcut that doubles in length at every step. A
-    plain chain then takes a logarithmic number of steps; where cycles lead the shortcuts astray, it
-    is still one step per hop. Shortcuts are real paths, and the search ends only when no answer
-    improves, so they never change the result.
+    The search spreads backwards from the targets, one hop at a time. The edges are laid out by
+    their head once, so a hop reads only those into its frontier. It appends the nodes that it is
+    the first to reach, whose answers are final, and they are the next frontier.
     """
     spark = edges.sparkSession
-    links = edges.selectExpr(f"`{tail}` AS node", f"`{head}` AS via", "1L AS length")
-    links = materialize(links, "links")
-    scratch = Scratch(spark, "paths")
-    answers = scratch.materialize(
-        targets.toDF("node").selectExpr("node", "0L AS hops", "node AS target", "true AS is_new")
-    )
-    shortcuts, step = _onward_links(links), 0
-    while not (improved := answers.where("is_new")).isEmpty():
-        superseded, scratch = scratch, Scratch(spark, "paths")
-        candidates = [answers.withColumn("is_new", F.lit(False)), _extend(improved, links)]
-        if step >= STEPS_BEFORE_SHORTCUTS:
-            shortcuts = scratch.materialize(_doubled(shortcuts))
-            candidates.append(_extend(answers, shortcuts))
-        best = F.min(F.struct("hops", "target", "is_new")).alias("_best")
-        answers = scratch.materialize(
-            union_all(candidates).groupBy("node").agg(best).select("node", "_best.*")
-        )
-        superseded.discard()
-        step += 1
-    return answers.drop("is_new")
-
-
-def _extend(answers: DataFrame, links: DataFrame) -> DataFrame:
-    """The answers that nodes get by taking one link to a node that has one."""
-    return join_many_to_one(links, answers.withColumnRenamed("node", "via"), "via").selectExpr(
-        "node", "hops + length AS hops", "target", "true AS is_new"
-    )
-
-
-def _onward_links(links: DataFrame) -> DataFrame:
-    """One link per node, among those that do not lead to a dead end."""
-    passable = links.select(F.col("node").alias("via")).distinct()
-    return (
-        with_key_in(links, passable, "via")
-        .groupBy("node")
-        .agg(F.min("via").alias("via"), F.min("length").alias("length"))
-    )
-
-
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Each shortcut followed by the next one.
-
-    In a cycle they would grow for ever, so they end at a length that no shortest path can have.
-    """
-    following = shortcuts.toDF("via", "_next_via", "_next_length")
-    doubled = join_many_to_one(shortcuts, following, "via").selectExpr(
-        "node", "_next_via AS via", "length + _next_length AS length"
-    )
-    return doubled.where((F.col("node") != F.col("via")) & (F.col("length") < 2**48))
+    folder = f"{Scratch(spark, 'paths').path}/answers"
+    reached = targets.toDF("node").withColumn("target", F.col("node"))
+    with Scratch(spark, "links") as scratch:
+        links = Store(spark, scratch.path)
+        links.replace("links", edges.select(tail, head).toDF("node", "via"), found_by=["via"])
+        for hops in count():
+            reached.withColumn("hops", F.lit(hops).cast("long")).write.parquet(folder, "append")
+            answers = spark.read.schema(_ANSWERS).parquet(folder)
+            frontier = answers.where(F.col("hops") == hops).selectExpr("node AS via", "target")
+            vias = KeySet(frontier.select("via"))
+            if vias.is_empty:
+                return answers
+            reached = (
+                join_many_to_one(links.read("links", vias), frontier, "via")
+                .groupBy("node")
+                .agg(F.min("target").alias("target"))
+                .join(answers, "node", "left_anti")
+            )

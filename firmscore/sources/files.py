@@ -48,16 +48,25 @@ class Location:
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
 
 
-class TemporaryFolder(Location):
-    """A new folder with a random name below `parent`, removed when the application ends."""
+class NewFolder(Location):
+    """A place with a new random name below `parent`. Only such folders are ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, or ahead of time."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, parent, purpose)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove the folder, which this object made, ahead of time."""
         self._file_system.cancelDeleteOnExit(self._path)
-        self._file_system.delete(self._path, True)
+        super().remove()

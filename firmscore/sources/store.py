@@ -8,15 +8,15 @@ fully readable, and its rerun starts from that version. One job at a time may wr
     <path>/versions/7.json
     <path>/<table>/<random name>/part-*.parquet
 
-Nothing is ever deleted here; `folders_in_use` tells housekeeping what to keep.
+A job that publishes many versions calls `prune` to remove the outdated folders that it wrote.
+Those of earlier runs are never touched; `folders_in_use` tells housekeeping what to keep.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -24,13 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscore.operators.frames import union_all
-from firmscore.sources.files import Location
-from firmscore.sources.workspace import write_and_read
+from firmscore.sources.buckets import BUCKET, FOLDER, KeySet, write_in_folders, write_sorted
+from firmscore.sources.files import Location, NewFolder
 
 logger = logging.getLogger(__name__)
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 # The boolean column by which a row given to `Store.merge` deletes its key.
 DELETED = "is_deleted"
 
@@ -46,18 +44,22 @@ class _Layout:
     """A table's bulk folder and the folders added since, oldest first.
 
     The additions of a table with `keys` replace or delete rows; those of other tables add rows.
+    A table that is `found_by` some columns lies in their buckets, its bulk in `n_folders` folders.
     """
 
     schema: str
     keys: list[str]
     bulk: str
     additions: list[str] = field(default_factory=list)
+    found_by: list[str] = field(default_factory=list)
+    n_folders: int = 0
 
 
 class Store:
     """The newest version of the tables at `path`, plus the changes staged through this object.
 
     Every write returns the rows as they were written, so later steps need not compute them again.
+    The first write of a table may name the columns that its rows will be `found_by`.
     `properties` holds a few JSON values that are published together with the tables.
     """
 
@@ -68,6 +70,8 @@ class Store:
         self.properties: dict[str, Any] = {}
         self._layouts: dict[str, _Layout] = {}
         self._attachments: dict[str, str] = {}
+        # The folders that this object made, each with the last version that used it.
+        self._made: dict[NewFolder, int] = {}
         if self.version:
             saved = json.loads(self._version_file(self.version).read_text())
             self.properties = saved["properties"]
@@ -77,43 +81,52 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._layouts
 
-    def read(self, table: str, narrow: RowFilter | None = None) -> DataFrame:
+    def read(self, table: str, wanted: KeySet | None = None) -> DataFrame:
         """The table's rows as they stand now; later changes do not affect the returned frame.
 
-        `narrow` is applied before changes are resolved, so the bulk rows it drops are not shuffled.
+        With `wanted`, only the rows with those keys are returned, and only their buckets are read.
         """
         if table not in self:
             raise FileNotFoundError(f"no table {table} has been stored at {self.path}")
-        layout, narrow = self._layouts[table], narrow or (lambda rows: rows)
-        if not layout.keys or not layout.additions:
-            return narrow(self._scan(layout.schema, layout.bulk, *layout.additions))
-        bulk = self._scan(layout.schema, layout.bulk)
-        added = self._added_rows(layout).where(f"NOT {DELETED}")
-        rows = bulk.selectExpr("*", "true AS _in_bulk").union(
-            added.selectExpr(*bulk.columns, "false")
-        )
-        outdated = self._scan(layout.schema, *layout.additions).withColumn("_in_bulk", F.lit(True))
-        current = narrow(rows).join(outdated, [*layout.keys, "_in_bulk"], "left_anti")
-        return current.select(*bulk.columns)
-
-    def replace(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        layout = self._layouts[table]
+        if wanted and wanted.columns != layout.found_by:
+            raise ValueError(f"table {table} is not laid out by {', '.join(wanted.columns)}")
+        bulk = self._scan(layout.schema, [layout.bulk], wanted, layout.n_folders)
+        if not layout.additions:
+            return bulk
+        added = self._added_rows(layout, wanted)
+        if not layout.keys:
+            return bulk.union(added)
+        outdated = self._scan(layout.schema, layout.additions, wanted)
+        unchanged = bulk.join(outdated, layout.keys, "left_anti").select(*bulk.columns)
+        return unchanged.union(added.where(f"NOT {DELETED}").drop(DELETED))
+
+    def replace(
+        self, table: str, rows: DataFrame, keys: Sequence[str] = (), found_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Stage `rows` as the whole table. Give the `keys` of a table that will be merged into."""
         folder = self._new_folder(table)
-        written = write_and_read(self.spark, rows, self._absolute(folder))
-        self._layouts[table] = _Layout(written.schema.toDDL(), list(keys), folder)
-        return written
+        layout = _Layout(_schema_of(rows), list(keys), folder, found_by=list(found_by))
+        if found_by:
+            layout.n_folders = write_in_folders(rows, self._absolute(folder), found_by)
+        else:
+            rows.write.parquet(self._absolute(folder))
+        self._layouts[table] = layout
+        return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, found_by: Sequence[str] = ()) -> DataFrame:
         """Stage more rows for a table without keys."""
-        return self._add(table, rows) if table in self else self.replace(table, rows)
+        return self._add(table, rows) if table in self else self.replace(table, rows, (), found_by)
 
-    def merge(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def merge(
+        self, table: str, changes: DataFrame, keys: Sequence[str], found_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Stage inserts, updates and deletes: at most one row per value of the non-null `keys`."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if table in self:
             return self._add(table, changes)
-        inserted = self.replace(table, changes.where(~F.col(DELETED)).drop(DELETED), keys)
+        inserted = self.replace(table, changes.where(~F.col(DELETED)).drop(DELETED), keys, found_by)
         return inserted.withColumn(DELETED, F.lit(False))
 
     def attach(self, name: str) -> str:
@@ -141,8 +154,19 @@ class Store:
         }
         self._version_file(self.version + 1).publish_text(json.dumps(content, indent=2))
         self.version += 1
+        in_use = self.folders_in_use()
+        self._made |= {folder: self.version for folder in self._made if folder.path in in_use}
         logger.info("published version %d of %s", self.version, self.path)
 
+    def prune(self, kept_versions: int) -> None:
+        """Remove the folders that this object made and none of the last `kept_versions` uses."""
+        if kept_versions < 1:
+            raise ValueError("the current version must be kept")
+        for folder, last_use in list(self._made.items()):
+            if last_use <= self.version - kept_versions:
+                folder.remove()
+                del self._made[folder]
+
     def folders_in_use(self) -> list[str]:
         """The folders that this version reads. Others belong to older versions or stopped runs."""
         folders = list(self._attachments.values())
@@ -151,17 +175,20 @@ class Store:
         return sorted(map(self._absolute, folders))
 
     def _add(self, table: str, rows: DataFrame) -> DataFrame:
-        folder = self._new_folder(table)
-        written = write_and_read(self.spark, rows, self._absolute(folder))
-        self._layouts[table].additions.append(folder)
-        return written
+        folder, layout = self._new_folder(table), self._layouts[table]
+        if layout.found_by:
+            write_sorted(rows, self._absolute(folder), layout.found_by)
+        else:
+            rows.write.parquet(self._absolute(folder))
+        layout.additions.append(folder)
+        return self._scan(_schema_of(rows), [folder])
 
-    def _added_rows(self, layout: _Layout) -> DataFrame:
+    def _added_rows(self, layout: _Layout, wanted: KeySet | None = None) -> DataFrame:
         """The additions as one frame; for a table with keys, only the last change to each key."""
         if not layout.keys:
-            return self._scan(layout.schema, *layout.additions)
+            return self._scan(layout.schema, layout.additions, wanted)
         schema = f"{layout.schema}, {DELETED} BOOLEAN"
-        additions = [self._scan(schema, folder) for folder in layout.additions]
+        additions = [self._scan(schema, [folder], wanted) for folder in layout.additions]
         if len(additions) == 1:
             return additions[0]
         numbered = union_all(
@@ -172,7 +199,7 @@ class Store:
 
     def _compact(self, table: str, layout: _Layout) -> None:
         if sum(map(self._size, layout.additions)) > MAX_ADDED_SHARE * self._size(layout.bulk):
-            self.replace(table, self.read(table), layout.keys)
+            self.replace(table, self.read(table), layout.keys, layout.found_by)
         else:
             added = self._added_rows(layout)
             layout.additions = []
@@ -194,8 +221,14 @@ class Store:
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, self._absolute(f"versions/{version}.json"))
 
-    def _scan(self, schema: str, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._absolute, folders))
+    def _scan(
+        self, schema: str, folders: Sequence[str], wanted: KeySet | None = None, n_folders: int = 0
+    ) -> DataFrame:
+        paths = map(self._absolute, folders)
+        if wanted is None:
+            return self.spark.read.schema(schema).parquet(*paths).drop(FOLDER)
+        scan = self.spark.read.schema(f"{schema}, {BUCKET} INT, {FOLDER} INT").parquet(*paths)
+        return wanted.select_from(wanted.prune(scan, n_folders).drop(BUCKET, FOLDER))
 
     def _size(self, folder: str) -> int:
         return Location(self.spark, self._absolute(folder)).size()
@@ -203,9 +236,10 @@ class Store:
     def _absolute(self, folder: str) -> str:
         return f"{self.path}/{folder}"
 
-    @staticmethod
-    def _new_folder(name: str) -> str:
-        return f"{name}/{uuid.uuid4().hex}"
+    def _new_folder(self, name: str) -> str:
+        folder = NewFolder(self.spark, self._absolute(name), f"v{self.version + 1}")
+        self._made[folder] = self.version + 1
+        return folder.path.removeprefix(f"{self.path}/")
 
 
 def publish(rows: DataFrame, path: str, table: str) -> DataFrame:
@@ -214,3 +248,7 @@ def publish(rows: DataFrame, path: str, table: str) -> DataFrame:
     written = store.replace(table, rows)
     store.commit()
     return written
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmscore.session import runs_in_one_process, with_settings
-from firmscore.sources.files import TemporaryFolder
+from firmscore.sources.files import NewFolder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +25,11 @@ INPUT_BYTES_PER_FILE = 32 << 20
 # Writers and readers hold a whole row group in memory, and a file is split only between groups.
 ROW_GROUP_BYTES = 8 << 20
 
+# What Spark reports for a table that it cannot measure.
+_UNKNOWN_SIZE = 2**63 - 1
+
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. MLlib is made to checkpoint there as well.
@@ -32,14 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
     is removed when the application ends.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not runs_in_one_process(spark):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = TemporaryFolder(spark, tempfile.gettempdir(), "firmscore").path
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            if named is None and not runs_in_one_process(spark):
+                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = named or TemporaryFolder(spark, tempfile.gettempdir(), "firmscore").path
+            context.setCheckpointDir(folder)
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
@@ -47,12 +53,6 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/firmscore-{spark.sparkContext.applicationId}/{name}"
 
 
-def write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    """Write the rows to a new Parquet folder and return the written table."""
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 class Scratch:
     """A folder of working tables. It lasts until its `with` block or else the application ends."""
 
@@ -60,7 +60,7 @@ class Scratch:
         self._spark = spark
         self._folder = TemporaryFolder(spark, output_folder(spark, "scratch"), purpose)
         self.path = self._folder.path
-        self._tables: list[tuple[DataFrame, TemporaryFolder]] = []
+        self._tables: list[tuple[DataFrame, NewFolder]] = []
 
     def __enter__(self) -> Scratch:
         return self
@@ -70,12 +70,13 @@ class Scratch:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, as a working table."""
-        folder = TemporaryFolder(self._spark, self.path, "table")
-        table = write_and_read(self._spark, _in_few_files(rows), f"{folder.path}/rows")
+        folder = NewFolder(self._spark, self.path, "table")
+        _in_few_files(rows).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder.path)
+        table = self._spark.read.schema(rows.schema).parquet(folder.path)
         self._tables.append((table, folder))
         return table
 
-    def keep_only(self, needed: DataFrame | None) -> None:
+    def keep_only(self, needed: DataFrame) -> None:
         """Remove every working table but this result of `materialize`."""
         for table, folder in self._tables:
             if table is not needed:
@@ -84,7 +85,6 @@ class Scratch:
 
     def discard(self) -> None:
         """Remove the working tables; frames that read them become unusable."""
-        self.keep_only(None)
         self._folder.remove()
 
 
@@ -105,13 +105,19 @@ def frugal_scratch(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
         yield scratch
 
 
-def _in_few_files(rows: DataFrame) -> DataFrame:
-    """Merge small partitions of a result that comes from files alone, whose size is known."""
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files that the rows are computed from, or None if they have other sources."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     leaves = [leaves.apply(number) for number in range(leaves.size())]
     if any(leaf.nodeName() != "LogicalRelation" for leaf in leaves):
+        return None
+    n_bytes = sum(int(leaf.computeStats().sizeInBytes()) for leaf in leaves)
+    return n_bytes if n_bytes < _UNKNOWN_SIZE else None
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    n_bytes = input_bytes(rows)
+    if n_bytes is None:
         return rows
-    input_bytes = sum(int(leaf.computeStats().sizeInBytes()) for leaf in leaves)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_files = cores * max(1, math.ceil(input_bytes / INPUT_BYTES_PER_FILE / cores))
-    return rows.coalesce(min(n_files, 2**31 - 1))
+    return rows.coalesce(cores * max(1, math.ceil(n_bytes / INPUT_BYTES_PER_FILE / cores)))

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmscore.functions.encoders import OPERATING, WHOLLY_UNMET
 from firmscore.operators.joins import join_many_to_one
-from firmscore.operators.key_filter import KeyFilter
 from firmscore.plans.features import STATE, feature
 from firmscore.plans.sightings import is_header, is_keyed, sightings, stack
 from firmscore.schema import (
@@ -21,6 +20,7 @@ from firmscore.schema import (
     NAME,
     SOURCE_TABLE,
 )
+from firmscore.sources.buckets import KeySet
 from firmscore.sources.store import Store
 from firmscore.sources.tables import Tables
 from firmscore.sources.workspace import materialize
@@ -41,13 +41,13 @@ def count_changes(changes: DataFrame, sink: StoreSink) -> StreamingQuery:
             F.count("*").alias("n_records"), F.max(COLLECTED_AT).alias("last_collected_at")
         )
         if CHANGE_COUNTS_TABLE in store:
-            stored = store.read(CHANGE_COUNTS_TABLE, KeyFilter(new_records.select(NAME)))
+            stored = store.read(CHANGE_COUNTS_TABLE, KeySet(new_records.select(NAME)))
             totals = totals.join(stored.toDF(NAME, "_n", "_last"), NAME, "left").selectExpr(
                 NAME,
                 "n_records + coalesce(_n, 0) AS n_records",
                 "greatest(last_collected_at, _last) AS last_collected_at",
             )
-        store.merge(CHANGE_COUNTS_TABLE, totals, [NAME])
+        store.merge(CHANGE_COUNTS_TABLE, totals, [NAME], found_by=[NAME])
 
     return sink.start(first_arrivals(sightings(changes, CHANGES)), add_to_counts)
 

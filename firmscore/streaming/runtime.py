@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmscore.schema import Table
+from firmscore.session import with_settings
 from firmscore.sources.files import Location
 from firmscore.sources.store import Store
 from firmscore.sources.tables import Tables
@@ -18,6 +18,14 @@ from firmscore.sources.workspace import Scratch
 
 _LAST_BATCH = "last_batch"
 
+# Streams remember every distinct row, which is more than an executor's heap should hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_files(
     spark: SparkSession, inbox: str, tables: Iterable[Table], files_per_batch: int | None = None
@@ -54,12 +62,17 @@ class StoreSink:
     has arrived and ends, and the next start goes on from there.
 
     `state_partitions` spreads the stream's state; by default it is the session's number of shuffle
-    partitions. Spark fixes it at the first start, and every batch pays for each of them.
+    partitions. Spark fixes it at the first start, and every batch pays for each of them. The
+    state is kept in RocksDB, whatever the session's own setting.
+
+    The stream removes the folders that it wrote once the last `kept_versions` batches have done
+    without them, so a reader has that long to finish.
     """
 
     path: str
     interval: str | None = None
     state_partitions: int | None = None
+    kept_versions: int = 10
 
     def start(
         self, stream: DataFrame, merge: Callable[[Store, DataFrame], object]
@@ -69,12 +82,11 @@ class StoreSink:
         Spark repeats the last batch after a stop; the stored number tells whether it was published.
         """
         spark, checkpoint = stream.sparkSession, f"{self.path}/checkpoint"
-        has_batches = _LAST_BATCH in Store(spark, self.path).properties
-        if has_batches and not Location(spark, checkpoint).exists():
+        store = Store(spark, self.path)
+        if _LAST_BATCH in store.properties and not Location(spark, checkpoint).exists():
             raise FileNotFoundError(f"without {checkpoint}, stored rows would be counted again")
 
         def publish(batch: DataFrame, number: int) -> None:
-            store = Store(spark, self.path)
             with Scratch(spark, "batch") as scratch:
                 # Evaluated exactly once, and also when repeated, since that advances Spark's state.
                 rows = scratch.materialize(batch)
@@ -82,9 +94,14 @@ class StoreSink:
                     merge(store, rows)
                     store.properties[_LAST_BATCH] = number
                     store.commit()
+                    store.prune(self.kept_versions)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _shuffle_partitions(spark, self.state_partitions):
+        settings = dict(_STATE_ON_DISK)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream keeps the settings under which it starts.
+        with with_settings(spark, settings):
             return (
                 stream.writeStream.outputMode("update")
                 .foreachBatch(publish)
@@ -92,15 +109,3 @@ class StoreSink:
                 .trigger(**trigger)
                 .start()
             )
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
-    """Change the setting for a moment; a stream keeps the settings under which it starts."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, number or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)

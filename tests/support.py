@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from firmscore.definitions import sql_definition
@@ -84,6 +87,30 @@ def final_plan(frame: DataFrame) -> str:
     return "\n".join(lines)
 
 
+@contextmanager
+def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the rows that tasks `read` and `shuffled` in the block, from an event log."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    moved = Counter()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    context.removeSparkListener(log)
+    log.stop()
+    for line in (folder / "events").read_bytes().splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            moved["read"] += metrics["Input Metrics"]["Records Read"]
+            moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     def order(row: tuple) -> list[str]:
         return [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row]

@@ -8,7 +8,8 @@ from datetime import datetime
 import pytest
 
 from firmscore.definitions import sql_definition
-from firmscore.jobs.refresh import score_refresh
+from firmscore.jobs import refresh
+from firmscore.jobs.refresh import registry_upsert, score_refresh
 from firmscore.jobs.score import score_job
 from firmscore.jobs.stored_profiles import (
     merge_features,
@@ -20,13 +21,20 @@ from firmscore.jobs.stored_registry import StoredRegistry
 from firmscore.jobs.train import train_job
 from firmscore.model.fitting import BoostingSettings
 from firmscore.model.saved import ScoringModel
-from firmscore.operators import key_filter
 from firmscore.plans.features import FEATURE_INPUTS, FEATURES_TABLE
 from firmscore.schema import COMPANY_TABLES, ID, MANAGERS, NAME, REGISTRY
+from firmscore.sources import buckets
 from firmscore.sources.store import Store
 from firmscore.sources.tables import read_tables
 from tests.odd_rows import odd_rows
-from tests.support import assert_as_defined, assert_same_rows, run_sql, visit, write_tables
+from tests.support import (
+    assert_as_defined,
+    assert_same_rows,
+    rows_moved,
+    run_sql,
+    visit,
+    write_tables,
+)
 
 
 def load_of(spark, folder, rows):
@@ -56,11 +64,14 @@ def test_names_pass_on_ids_vanish_and_lost_rows_return(spark, tmp_path):
     assert stored() == [("1", "old", 1), ("3", "only", 4)]
 
 
-@pytest.mark.parametrize("filter_words", [key_filter.FILTER_WORDS, 1], ids=["sharp", "overfull"])
+@pytest.mark.parametrize("is_large", [False, True], ids=["few keys", "many keys"])
 def test_features_equal_a_full_run_after_every_load_of_tangled_rows(
-    spark, tmp_path, monkeypatch, filter_words
+    spark, tmp_path, monkeypatch, is_large
 ):
-    monkeypatch.setattr(key_filter, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(buckets, "INPUT_BYTES_PER_FOLDER", 20_000)
+    if is_large:
+        monkeypatch.setattr(buckets, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(buckets, "_MAX_LISTED_BUCKETS", 0)
     rows = odd_rows(seed=3, rows_per_table=40)
     for table in COMPANY_TABLES:
         random.Random(3).shuffle(rows[table])
@@ -94,6 +105,38 @@ def test_a_load_reaches_companies_through_shared_names_and_the_fill_time(spark,
     )
 
 
+def test_a_load_of_two_rows_reads_and_shuffles_little_of_the_store(spark, tmp_path):
+    n = 60_000
+    keys = [(str(number), f"firm {number}", "2018-01-01") for number in range(n)]
+    first = {table: [visit(table, *key) for key in keys] for table in (REGISTRY, MANAGERS)}
+    second = {
+        REGISTRY: [visit(REGISTRY, "new", "firm 7", "2018-02-01")],
+        MANAGERS: [visit(MANAGERS, "8", "firm 8", "2018-02-01")],
+    }
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = Store(session, tmp_path / "store")
+    merge_features(store, load_of(session, tmp_path / "first", first))
+    with rows_moved(session, tmp_path / "log") as moved:
+        changed = merge_features(store, load_of(session, tmp_path / "second", second))
+    assert_same_rows(changed.select(ID, "senior_manager_num"), [("7", None), ("8", 2), ("new", 0)])
+    # The store has eight tables of n rows.
+    assert 0 < moved["read"] < 8 * n / 10 and moved["shuffled"] < 200
+
+
+def test_a_stopped_rerun_leaves_the_finished_table(spark, small, tmp_path, monkeypatch):
+    def stop_in_second_load(store, load) -> None:
+        if store.properties:
+            raise KeyboardInterrupt
+        merge_registry(store, load)
+
+    registry_upsert(spark, small, str(tmp_path))
+    monkeypatch.setattr(refresh, "merge_registry", stop_in_second_load)
+    with pytest.raises(KeyboardInterrupt):
+        registry_upsert(spark, small, str(tmp_path))
+    assert_as_defined(StoredRegistry(Store(spark, tmp_path)).read(), small, "clean_registry")
+
+
 def test_refreshed_scores_equal_a_full_run_also_under_a_new_model(
     spark, dirty, empty, model_path, tmp_path
 ):

@@ -7,22 +7,18 @@ from itertools import permutations
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark import SparkContext
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from firmscore.model import fitting
 from firmscore.model.dataset import AgeScaling
 from firmscore.model.diagnostics import rank_scores
-from firmscore.model.fitting import (
-    ESTIMATOR_COLUMNS,
-    BoostingSettings,
-    fit,
-    predict,
-    predict_out_of_fold,
-)
+from firmscore.model.fitting import ESTIMATOR_COLUMNS, BoostingSettings, Examples, predict
 from firmscore.model.metrics import regression_metrics, rounded
 from firmscore.model.shapley import TreeExplainer
-from firmscore.model.splits import with_splits
+from firmscore.model.splits import TRAIN, on_side, with_splits
 from firmscore.operators.frames import literal_table
 from firmscore.schema import FEATURES
 from tests.support import assert_same_rows
@@ -77,7 +73,7 @@ def test_metrics_of_a_worked_example_and_of_degenerate_groups(spark):
 
 def test_out_of_fold_predictions_come_from_all_labels_of_the_other_folds(spark):
     rows = with_splits(training_rows(spark, 110), n_folds=3)
-    predicted = predict_out_of_fold(LinearRegression(**ESTIMATOR_COLUMNS), rows).toPandas()
+    predicted = Examples(rows).predict_out_of_fold(LinearRegression(**ESTIMATOR_COLUMNS)).toPandas()
     assert len(predicted) == 110
     for fold, held_out in predicted.groupby("fold"):
         others = predicted[predicted["fold"] != fold]
@@ -87,15 +83,36 @@ def test_out_of_fold_predictions_come_from_all_labels_of_the_other_folds(spark):
 
 
 def test_a_fit_does_not_depend_on_row_order_or_partitioning(spark):
-    rows, estimator = training_rows(spark, 110), BoostingSettings(n_trees=3).estimator()
+    rows, estimator = with_splits(training_rows(spark, 110)), BoostingSettings(3).estimator()
     shuffled = rows.repartition(5).sortWithinPartitions(F.desc("id"))
-    assert_same_rows(predict(fit(estimator, rows), rows), predict(fit(estimator, shuffled), rows))
-
-
-@pytest.mark.parametrize("fitter", [fit, predict_out_of_fold])
-def test_a_fit_without_rows_is_an_error(spark, fitter):
+    models = [Examples(each).fit(estimator, F.lit(True)) for each in (rows, shuffled)]
+    assert_same_rows(*(predict(model, rows) for model in models))
+
+
+def test_a_sampling_fit_over_several_tasks_does_not_depend_on_the_machine(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "LABELS_PER_TASK", 15_000)
+    noise = {name: F.abs(F.hash("id", F.lit(name))) % 1000 / 1.0 for name in FEATURES}
+    forest = RandomForestRegressor(numTrees=3, seed=1, **ESTIMATOR_COLUMNS)
+    predictions = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        rows = session.range(0, 40_000, 1, cores).selectExpr("id", "string(id) AS chanle_id")
+        rows = with_splits(rows.withColumns(noise)).withColumn("score", F.expr("+".join(FEATURES)))
+        examples = Examples(rows)
+        for estimator in (BoostingSettings(n_trees=5).estimator(), forest):
+            predicted = predict(examples.fit(estimator, F.lit(True)), rows)
+            predictions.append(predicted.select("prediction").toPandas())
+    assert np.allclose(predictions[:2], predictions[2:], rtol=1e-9)
+
+
+def test_a_fit_without_rows_is_an_error(spark):
+    with pytest.raises(ValueError, match="no labelled rows"):
+        Examples(with_splits(training_rows(spark, 0)))
+    test_side = with_splits(training_rows(spark, 110)).where(~on_side(TRAIN))
     with pytest.raises(ValueError, match="no labelled rows"):
-        fitter(BoostingSettings().estimator(), with_splits(training_rows(spark, 0)))
+        Examples(test_side).fit(BoostingSettings().estimator(), on_side(TRAIN))
 
 
 def test_equal_scores_share_ranks_and_deciles(spark):

@@ -11,12 +11,11 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from firmscore.operators import components, key_filter, timelines
+from firmscore.operators import components, timelines
 from firmscore.operators.dedup import NewestFirst, fill_with_most_frequent, newest_per_key
 from firmscore.operators.diff import row_actions
 from firmscore.operators.frames import literal_table
 from firmscore.operators.joins import join_many_to_one, with_key_in, with_key_not_in
-from firmscore.operators.key_filter import KeyFilter
 from firmscore.operators.paths import nearest_targets
 from firmscore.operators.ranking import exact_median, newest_rows, with_rows_before
 from tests.support import assert_same_rows
@@ -184,12 +183,13 @@ def test_joins_compare_text_exactly_and_null_matches_nothing(spark):
     )
 
 
-def test_a_key_filter_keeps_every_key_and_few_others_at_ten_keys_per_word(spark, monkeypatch):
-    monkeypatch.setattr(key_filter, "FILTER_WORDS", 100)
-    rows = spark.range(20_000).selectExpr("id", "nullif(string(id), '0') AS key", "id % 2 AS kind")
-    kept = KeyFilter(rows.where("id < 1000").drop("id"))(rows)
-    assert kept.where("id < 1000").count() == 1000
-    assert 0 < kept.where("id >= 1000").count() < 0.1 * 19_000
+def test_a_hot_investee_and_a_chain_with_links_back(spark):
+    edges = [(f"holder{n}", "hub") for n in range(20_000)] + [("hub", "c8")]
+    edges += [(f"c{n + step}", f"c{n}") for n in range(12) for step in (1, -n)]
+    table = literal_table(spark, edges, "tail string, head string")
+    found = nearest_targets(table, "tail", "head", literal_table(spark, [("c0",)], "target string"))
+    expected = dict.fromkeys(range(13), 1) | {9: 2, 10: 20_001}
+    assert_same_rows(found.groupBy("hops").count(), expected.items())
 
 
 def test_actions_treat_null_as_equal_to_null(spark):

@@ -5,9 +5,11 @@ import random
 import pytest
 
 from firmscore.operators.frames import literal_table
+from firmscore.sources import buckets
 from firmscore.sources import store as store_module
+from firmscore.sources.buckets import KeySet
 from firmscore.sources.store import Store
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 
 def changes(spark, *rows):
@@ -22,7 +24,7 @@ def test_a_table_follows_its_changes_through_compactions(spark, tmp_path, monkey
     for version in range(1, 8):
         batch = [(version, key, chance.random() < 0.3) for key in chance.sample("abcdefg", 4)]
         store = Store(spark, tmp_path)
-        store.merge("keyed", changes(spark, *batch), ["key"])
+        store.merge("keyed", changes(spark, *batch), ["key"], found_by=["key"])
         store.append("log", spark.range(version, version + 1, numPartitions=1))
         store.commit()
         expected |= {key: None if is_deleted else value for value, key, is_deleted in batch}
@@ -30,6 +32,8 @@ def test_a_table_follows_its_changes_through_compactions(spark, tmp_path, monkey
         reopened = Store(spark, tmp_path)
         assert reopened.version == version and len(reopened.folders_in_use()) <= 6
         assert_same_rows(reopened.read("keyed"), [(v, key) for key, v in expected.items() if v])
+        wanted = KeySet(literal_table(spark, zip("aabz"), "key string"))
+        assert_same_rows(reopened.read("keyed", wanted), reopened.read("keyed").where("key < 'c'"))
     assert_same_rows(reopened.read("log"), zip(range(1, 8)))
 
 
@@ -50,6 +54,30 @@ def test_staged_changes_are_invisible_and_earlier_frames_stay_readable(spark, tm
     assert_same_rows(first, [(1, "a")])
 
 
+def test_a_lookup_prunes_folders_and_pages_and_finds_null(spark, tmp_path, monkeypatch):
+    store, rows = Store(spark, tmp_path), spark.range(5000).selectExpr("nullif(id, 0) AS key", "id")
+    store.replace("numbers", rows, found_by=["key"])
+    wanted = KeySet(literal_table(spark, [(None,), (7,)], "key long"))
+    plan = final_plan(store.read("numbers", wanted))
+    assert "PartitionFilters: [_folder" in plan and "PushedFilters: [In(_bucket" in plan
+    monkeypatch.setattr(buckets, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(store.read("numbers", wanted), [(None, 0), (7, 7)])
+    with pytest.raises(ValueError, match="not laid out by id"):
+        store.read("numbers", KeySet(rows.select("id")))
+
+
+def test_pruning_spares_recent_versions_and_the_folders_of_other_runs(spark, tmp_path):
+    earlier_run = Store(spark, tmp_path)
+    earlier_run.replace("table", spark.range(1))
+    earlier_run.commit()
+    store = Store(spark, tmp_path)
+    for _ in range(4):
+        store.replace("table", spark.range(1))
+        store.commit()
+        store.prune(kept_versions=2)
+    assert sorted(path.name[:2] for path in (tmp_path / "table").iterdir()) == ["v1", "v4", "v5"]
+
+
 def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit()

@@ -163,6 +163,20 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_thirty_batches_keep_state_on_disk_and_few_folders(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    for number in range(30):
+        rows = [visit(CHANGES, "1", "甲", None, str(number))]
+        write_file(inbox / CHANGES.name / f"{number}.parquet", CHANGES, rows)
+    sink = StoreSink(str(tmp_path / "store"), state_partitions=1, kept_versions=2)
+    query = monitors.count_changes(arriving_files(spark, str(inbox), [CHANGES], 1)[CHANGES], sink)
+    query.awaitTermination()
+    assert_same_rows(Store(spark, sink.path).read(monitors.CHANGE_COUNTS_TABLE), [("甲", 30, None)])
+    assert len(list((tmp_path / "store" / monitors.CHANGE_COUNTS_TABLE).iterdir())) <= 11
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_late_rows_count_towards_their_own_day(spark, consume, tmp_path):
     store = consume(COMPANY_TABLES, monitors.count_collected_rows, stop_after_commit=True)
     delivered = {
