@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import NoneType
@@ -40,8 +41,8 @@ from firmscore.schema import (
 )
 from firmscore.session import build_session
 from firmscore.sources.csv_files import write_csv
-from firmscore.sources.database import Database, DatabaseSource
-from firmscore.sources.sheets import SheetFiles
+from firmscore.sources.database import READ_SLICES, Database, DatabaseSource
+from firmscore.sources.sheets import SheetFiles, SheetTables
 from firmscore.sources.store import Store
 from firmscore.sources.tables import (
     CatalogSource,
@@ -50,6 +51,7 @@ from firmscore.sources.tables import (
     SchemaError,
     Source,
     Tables,
+    TypedSource,
     read_tables,
 )
 from firmscore.streaming import companies, monitors
@@ -57,6 +59,9 @@ from firmscore.streaming.runtime import StoreSink, arriving_files
 
 _COMPANY_TABLES = {table.name: table for table in COMPANY_TABLES}
 
+# Any other command would store a part of the rows as if it were the whole.
+_CAPPED_COMMANDS = ("score", "train")
+
 # How a query's parameter is read from text, by the type of its default.
 _READERS: dict[type, Callable[[str], object]] = {
     NoneType: str,
@@ -78,6 +83,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger(firmscore.__name__).setLevel(logging.INFO)
     try:
+        if getattr(args, "newest", None) is not None and args.command not in _CAPPED_COMMANDS:
+            raise UsageError(f"{args.command} needs all rows, and so does not take --newest")
         args.run(build_session(f"firmscore {args.command}", dict(args.conf)), args)
     except (SchemaError, UsageError, FileNotFoundError) as error:
         parser.exit(2, f"firmscore: {error}\n")
@@ -202,9 +209,15 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     if args.source_kind == "catalog":
         source = CatalogSource(args.source, names)
     elif args.source_kind == "database":
-        source = DatabaseSource(_database(args.source, args.source_properties), names)
+        database = _database(args.source, args.source_properties)
+        sliced = replace(database, read_slices=args.slices, slice_by=args.slice_by)
+        source = DatabaseSource(sliced, names)
     else:
         source = FolderSource(args.source, args.source_kind, names)
+    if args.accept_typed:
+        source = TypedSource(source)
+    if args.sheet_tables:
+        source = source.with_table(STANDARD_CODES, SheetTables(source))
     if args.labels:
         source = source.with_table(LABELS, LabelFiles(args.labels))
     if args.sheets:
@@ -251,7 +264,11 @@ def _source_options(required: bool = True) -> ArgumentParser:
     )
     option("--labels", metavar="PATH", help="take the label lines from text files")
     option("--sheets", metavar="FOLDER", help="take the standard codes from three CSV files")
-    option("--newest", type=int, metavar="ROWS", help="use only the newest registry rows")
+    option("--sheet-tables", action="store_true", help="take them from three tables of the source")
+    option("--accept-typed", action="store_true", help="read numbers, dates and times as text")
+    option("--slices", type=int, default=READ_SLICES, help="tasks that read a database table")
+    option("--slice-by", metavar="SQL", help="integer column or expression that spreads the rows")
+    option("--newest", type=int, metavar="ROWS", help="score or train on the newest rows only")
     return parser
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,8 @@ from firmscore.sources.tables import (
 )
 from firmscore.sources.workspace import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
 REGISTRY_ORDER = newest_first(REGISTRY.attributes)
 REJECTS_TABLE = "registry_rejects"
 CAPPED_RUN_ROWS = 1_000_000
@@ -109,9 +112,15 @@ def newest_registry_rows(
 
 
 def capped_source(spark: SparkSession, source: SourceLike, limit: int = CAPPED_RUN_ROWS) -> Source:
-    """The source with only its newest registry rows, for a run on a budget."""
+    """The source with only its newest registry rows, for a run on a budget.
+
+    The number of rows that are left out is logged as a warning.
+    """
     as_text = F.col(COLLECTED_AT).cast("string")
     rows = newest_registry_rows(spark, source, limit).withColumn(REGISTRY.time_column, as_text)
+    n_keyed = read_table(spark, source, REGISTRY).where(is_keyed()).count()
+    if n_keyed > limit:
+        logger.warning("leaving out the oldest %d of %d registry rows", n_keyed - limit, n_keyed)
     capped = FrameSource({REGISTRY: materialize(rows, "capped-registry")})
     return as_source(source).with_table(REGISTRY, capped)
 

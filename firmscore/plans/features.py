@@ -123,10 +123,15 @@ def features_as_of(spark: SparkSession, source: SourceLike, cutoff: date = LABEL
 
     Training on it keeps the model from seeing facts that the raters could not have known.
     """
-    tables = dict(read_tables(spark, source, FEATURE_INPUTS))
-    for table in COMPANY_TABLES:
-        tables[table] = tables[table].where(collected_at(table.time_column) < time_literal(cutoff))
-    return build_features(tables)
+    return build_features(known_before(read_tables(spark, source, FEATURE_INPUTS), cutoff))
+
+
+def known_before(tables: Tables, cutoff: date) -> Tables:
+    """The tables with only those company rows whose time is readable and before `cutoff`."""
+    return dict(tables) | {
+        table: tables[table].where(collected_at(table.time_column) < time_literal(cutoff))
+        for table in COMPANY_TABLES
+    }
 
 
 def company_age(spark: SparkSession, source: SourceLike) -> DataFrame:

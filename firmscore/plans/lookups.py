@@ -14,7 +14,7 @@ from firmscore.functions.text import (
     standard_legal_form,
     widen_parentheses,
 )
-from firmscore.operators.joins import join_many_to_one
+from firmscore.operators.joins import broadcast_if_small, join_many_to_one
 from firmscore.plans.cleaning import companies_of
 from firmscore.schema import ID, REGISTRY, ROW_NO, STANDARD_CODES
 from firmscore.sources.store import publish
@@ -100,10 +100,11 @@ def attach_classes(
 ) -> DataFrame:
     """The companies with their class from each sheet, null where the sheet has none.
 
-    All joins probe the same table, keyed by sheet and text. While it is below Spark's size
-    threshold it is broadcast once, and the companies are not shuffled.
+    All joins probe the same table, keyed by sheet and text. It is measured first, and while it is
+    small it is broadcast once, so the companies are not shuffled by their few, hot classes.
     """
     codes = lookups.select(F.concat("sheet", F.lit(":"), "lookup_key"), "class_code")
+    codes = broadcast_if_small(codes.toDF("_entry", "class_code"))
     for sheet in sheets:
         entry = F.concat(F.lit(f"{sheet.name}:"), sheet.search_text())
         companies = join_many_to_one(

@@ -1,4 +1,4 @@
-"""The standard codes as three CSV exports of their workbooks."""
+"""The standard codes as three separate sheets: tables, or CSV exports of their workbooks."""
 
 from __future__ import annotations
 
@@ -10,7 +10,22 @@ from pyspark.sql import functions as F
 from firmscore.operators.frames import union_all
 from firmscore.schema import ROW_NO, SHEET_TABLES, Table
 from firmscore.sources.csv_files import reading_options
-from firmscore.sources.tables import Source, declared_columns
+from firmscore.sources.tables import Source, declared_columns, read_tables
+
+
+@dataclass(frozen=True)
+class SheetTables(Source):
+    """The tables `industry`, `company_type` and `district` of any source.
+
+    Each also needs the integer `row_no`, which decides between rows with the same key.
+    """
+
+    source: Source
+
+    def load(self, spark: SparkSession, table: Table) -> DataFrame:
+        numbered = [Table(sheet.name, (ROW_NO, *sheet.columns)) for sheet in SHEET_TABLES]
+        sheets = read_tables(spark, self.source, numbered).items()
+        return union_all(rows.withColumn("sheet", F.lit(sheet.name)) for sheet, rows in sheets)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,16 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, LongType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from firmscore.schema import LABEL_LINE, LOAD_DATE, Table
 from firmscore.session import concurrently
@@ -102,6 +111,33 @@ class LabelFiles(Source):
         return _fingerprint_of(spark, self.path)
 
 
+@dataclass(frozen=True)
+class TypedSource(Source):
+    """Another source, whose numbers, dates and timestamps are accepted where text is declared.
+
+    They count as their text: integers as plain digits, decimals with all of their places, dates as
+    `2018-03-07`, and timestamps as `2018-03-07 09:05:00`. A timestamp with a time zone is read in
+    the session's. This is never the default, since an integer id has lost any leading zeros.
+    """
+
+    source: Source
+
+    def load(self, spark: SparkSession, table: Table) -> DataFrame:
+        stored, converted = self.source.load(spark, table), {}
+        declared = {column.name: column.dataType for column in table.schema}
+        for column in stored.schema:
+            wanted, value = declared.get(column.name.lower()), F.col(f"`{column.name}`")
+            if wanted and isinstance(column.dataType, TimestampNTZType | TimestampType):
+                in_seconds = F.substring_index(value.cast("string"), ".", 1)
+                converted[column.name] = value.cast(wanted) if wanted == DateType() else in_seconds
+            elif wanted == StringType() and isinstance(column.dataType, NumericType | DateType):
+                converted[column.name] = value.cast(wanted)
+        return stored.withColumns(converted)
+
+    def fingerprint(self, spark: SparkSession, table: Table) -> str | None:
+        return self.source.fingerprint(spark, table)
+
+
 @dataclass(frozen=True)
 class _SourceWithException(Source):
     usual: Source
@@ -183,9 +219,9 @@ def only(tables: Tables, wanted: Iterable[Table]) -> Tables:
     return {table: tables[table] for table in wanted if table in tables}
 
 
-def _fingerprint_of(spark: SparkSession, path: str) -> str | None:
+def _fingerprint_of(spark: SparkSession, path: str) -> str:
     location = Location(spark, path)
-    return f"{path} {location.size()} {location.modified_at()}" if location.exists() else None
+    return f"{path} {location.size()} {location.modified_at()}" if location.exists() else path
 
 
 def _widens_to(actual: DataType, wanted: DataType) -> bool:

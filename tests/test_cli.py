@@ -75,6 +75,10 @@ def test_report_parameters_are_read_by_their_type(spark, small, tmp_path):
         ("report features_as_of --set cutoff=soon", "cutoff: "),
         ("merge scores --store {folder}", "this job needs --model"),
         ("merge scores --store {folder} --model {folder}", "no model has been saved"),
+        ("merge registry --store {folder} --newest 5", "merge needs all rows"),
+        ("features --store {folder} --newest 5", "features needs all rows"),
+        ("sync --database unused --newest 5", "sync needs all rows"),
+        ("stream alerts --inbox {folder} --store {folder} --newest 5", "stream needs all rows"),
     ],
 )
 def test_mistakes_end_with_a_short_message(spark, tmp_path, capsys, command, message):

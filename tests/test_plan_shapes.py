@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from firmscore.operators import joins
 from firmscore.plans import audits, cleaning, features, history, identity, profile, sketches
-from firmscore.schema import CONTACTS, REGISTRY
+from firmscore.schema import COMPANY_TABLES, CONTACTS, REGISTRY
 from firmscore.sources.tables import FrameSource
-from tests.support import final_plan
+from tests.support import final_plan, rows_moved, visit, write_tables
 
 
 @pytest.fixture
@@ -30,7 +31,6 @@ def large(spark):
         (cleaning.clean_changes, 2),
         (profile.company_profile, 9),
         (profile.record_counts, 6),
-        (features.company_features_by_name, 10),
         (audits.missing_value_profile, 9),
         (history.registry_history, 1),
         (history.change_activity, 2),
@@ -62,10 +62,24 @@ def test_filters_and_column_lists_reach_the_scan(spark, small, query, columns_re
     assert sorted(widths) == columns_read
 
 
-def test_the_lookups_are_broadcast_once_while_they_are_small(spark, small):
-    plan = final_plan(features.company_features_by_name(spark, small))
-    assert plan.count("standard_codes.parquet") == 1
-    assert len(re.findall(r"BroadcastHashJoin \[cast\(_entry", plan)) == 3
+def test_only_the_measured_lookups_are_broadcast_and_only_once(large, small):
+    plan = final_plan(features.company_features_by_name(large, small))
+    assert plan.count("FileScan parquet") == 10 and plan.count("standard_codes.parquet") == 1
+    assert plan.count("BroadcastHashJoin") == plan.count("BroadcastHashJoin [cast(_entry") == 3
+
+
+def test_lookups_that_are_too_large_need_no_broadcast(large, small, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    plan = final_plan(features.company_features_by_name(large, small))
+    assert not re.search("Python|Cartesian|Broadcast", plan)
+    assert plan.count("FileScan parquet") == 10
+
+
+def test_the_cleaning_audit_reads_each_input_row_once(spark, tmp_path):
+    rows = {table: [visit(table, "1", "甲", None)] * 1000 for table in COMPANY_TABLES}
+    with rows_moved(spark, tmp_path / "log") as moved:
+        audits.cleaning_audit(spark, write_tables(tmp_path, rows)).collect()
+    assert 9000 <= moved["read"] < 9100
 
 
 def test_an_id_with_a_third_of_all_rows_is_split_between_tasks(large):

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import csv
 import uuid
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -104,6 +105,19 @@ def test_a_database_table_is_read_in_slices_that_hold_every_row_once(spark):
     assert_same_rows(stored, rows)
 
 
+@pytest.mark.parametrize(
+    ("column", "slice_by"),
+    [("string(id) AS chanle_id", None), ("id AS chanle_id", None), ("id AS serial", '"serial"')],
+)
+def test_the_caller_sets_the_number_of_slices(spark, column, slice_by):
+    rows = spark.range(-20, 300).selectExpr("nullif(id, 0) AS id").selectExpr(column)
+    database = replace(new_database(), read_slices=24, slice_by=slice_by)
+    database.replace(rows, "numbers")
+    stored = database.read(spark, "numbers")
+    assert stored.groupBy(F.spark_partition_id()).count().count() == 24
+    assert_same_rows(stored, rows)
+
+
 def test_a_database_write_is_repeated_when_the_row_count_is_wrong(spark, monkeypatch):
     rows, database = spark.range(3), new_database()
     counts = iter([6, 3, 6, 6, 6])
@@ -111,7 +125,9 @@ def test_a_database_write_is_repeated_when_the_row_count_is_wrong(spark, monkeyp
     database.replace(rows, "numbers")
     assert_same_rows(database.read(spark, "numbers"), rows)
     with pytest.raises(RuntimeError, match="6 rows instead of 3"):
-        database.replace(rows, "numbers")
+        database.replace(spark.range(5, 8), "numbers")
+    assert_same_rows(database.read(spark, "numbers"), rows)
+    assert database.read(spark, "sys.systables").where("tabletype = 'T'").count() == 1
 
 
 def test_connection_details_stay_out_of_logs():

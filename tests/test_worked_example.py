@@ -89,9 +89,9 @@ EXPECTED = {
 }
 
 
-def write_example(folder, visits) -> str:
+def write_example(folder, visits, label_lines=LINES) -> str:
     rows = {table: [visit(table, *row) for row in seen] for table, seen in visits.items()}
-    rows[schema.LABELS] = [{schema.LABEL_LINE: line} for line in LINES]
+    rows[schema.LABELS] = [{schema.LABEL_LINE: line} for line in label_lines]
     entries = [
         {"sheet": sheet.name, **dict(zip(sheet.columns, line))}
         for sheet, lines in zip(schema.SHEET_TABLES, SHEETS)
@@ -154,9 +154,10 @@ def test_a_snapshot_table_keeps_the_newest_row_per_company(spark, example):
     assert_same_rows(ratings, [("1", "甲", datetime(2018, 3, 1), "AA")])
 
 
-def test_a_capped_run_sees_only_the_newest_rows(spark, example):
+def test_a_capped_run_sees_only_the_newest_rows(spark, example, caplog):
     capped = clean_registry(spark, capped_source(spark, example, limit=3))
     assert_same_rows(capped, clean_registry(spark, example).where("chanle_id <> '4'"))
+    assert "leaving out the oldest 4 of 7 registry rows" in caplog.text
 
 
 def test_the_training_set_is_filled_and_scaled(spark, example, tmp_path):
