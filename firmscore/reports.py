@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from firmscore.jobs import refresh
-from firmscore.model import dataset, diagnostics, evaluation, explanations, splits
+from firmscore.model import backtest, dataset, diagnostics, evaluation, explanations, splits
 from firmscore.plans import (
     audits,
     cleaning,
@@ -86,6 +86,7 @@ _QUERIES = (
     diagnostics.score_calibration,
     diagnostics.score_ranking,
     explanations.score_explanations,
+    backtest.score_backtest,
     refresh.registry_upsert,
     refresh.feature_refresh,
     refresh.score_refresh,
