@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+import os
+from collections.abc import Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,6 @@ _WORDS_PER_CALL = 200
 # A text on which any tokenizer that keeps or looks across white space gives itself away.
 _PROBE = " It's one,\ttwo  of the\r\nthree\x0b4 5\x0c. "
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int
@@ -41,32 +38,36 @@ def token_pieces(
     A null or empty text gives `end_id` alone. Every row is a document, also one whose id is null or
     repeated. Other columns are ignored, and an empty table gives no pieces.
     """
-    context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode, chunk_bytes = _encode_textwise, _TEXTWISE_CHUNK_BYTES
+    if _ignores_white_space(tokenizer):
+        tokenizer.add_special_tokens(["\n"])
+        encode, chunk_bytes = _encode_wordwise, _WORDWISE_CHUNK_BYTES
+    # A worker unpacks a broadcast once, and keeps it for all of its tasks.
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
-            return
-        encode, chunk_bytes = _encoder(definition.value)
-        for chunk in chunks(chain([first], batches), "text", chunk_bytes):
-            ids, counts = encode(chunk["text"])
-            ended = np.insert(ids, offsets_of(counts)[1:], end_id)
-            yield _cut(chunk["doc_id"], ended, counts + 1, capacity)
+        # A task has one core; the tokenizer's own threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        for chunk in chunks(batches, "text", chunk_bytes):
+            ids, counts = encode(shared.value, chunk["text"])
+            ids = np.insert(ids, offsets_of(counts)[1:], end_id)
+            yield _cut(chunk["doc_id"], ids, counts + 1, capacity)
 
     return ids_and_texts(documents).mapInArrow(tokenise, _PIECES)
 
 
-def _encoder(definition: str) -> tuple[Encoder, int]:
-    """A function from texts to all their ids and the number per text, and how much to give it."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, wordwise = _encode(tokenizer, [_PROBE])[0], _encode(tokenizer, _PROBE.split())[0]
-    if not np.array_equal(whole, wordwise):
-        return lambda texts: _encode(tokenizer, texts.to_pylist()), _TEXTWISE_CHUNK_BYTES
-    tokenizer.add_special_tokens(["\n"])
-    return partial(_encode_wordwise, tokenizer), _WORDWISE_CHUNK_BYTES
+def _ignores_white_space(tokenizer: Tokenizer) -> bool:
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return ids_of(_PROBE) == list(chain.from_iterable(map(ids_of, _PROBE.split())))
+
+
+def _encode_textwise(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return _encode(tokenizer, texts.to_pylist())
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
