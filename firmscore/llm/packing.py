@@ -21,9 +21,6 @@ from firmscore.sources.workspace import materialize
 
 _SLOTS = "length long, first_rank long, end_rank long, copies long, first_sequence long, start long"
 
-# Pieces are numbered in random shards, so that no task gets all pieces of a common length.
-_PIECES_PER_SHARD = 1_000_000
-
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a `sequence_id`, from 0, and its `offset` there, without gaps.
@@ -88,8 +85,12 @@ def _slots(plan: Counter[Configuration]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked_by_length(pieces: DataFrame, n_pieces: int) -> DataFrame:
-    """Number the pieces of each length from 0, as `rank`."""
-    n_shards = max(math.ceil(n_pieces / _PIECES_PER_SHARD), math.isqrt(n_pieces), 1)
+    """Number the pieces of each length from 0, as `rank`.
+
+    They are numbered in random shards, and then the shards are put in a row. Neither step gives a
+    task more than about the square root of all pieces, however common a length is.
+    """
+    n_shards = math.isqrt(n_pieces) + 1
     sharded = pieces.withColumn("order", F.xxhash64("piece"))
     sharded = sharded.withColumn("shard", F.pmod("order", F.lit(n_shards)))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))

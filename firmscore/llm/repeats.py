@@ -155,7 +155,9 @@ def _grouped(packets: DataFrame, route: Route, hops: list[int]) -> GroupedData:
             for chunk in chunks(batches, "occurrences", GROUP_SIZE * OCCURRENCE.itemsize):
                 yield _pack(_unpack(chunk), route, n_groups)
 
-        spread = packets.repartition("address", F.crc32("occurrences") % FAN_OUT)
+        # Salted by their sender, packets go the same way if that task has to run again.
+        salted = packets.withColumn("salt", F.spark_partition_id() % FAN_OUT)
+        spread = salted.repartition("address", "salt")
         packets = spread.sortWithinPartitions("address").mapInArrow(split, _PACKETS)
     return packets.groupBy("address")
 

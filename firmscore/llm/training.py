@@ -18,14 +18,16 @@ def labelled_sample(
     `labels` has `doc_id` and `label`. Labels other than 0 and 1 are ignored, and of several for one
     document the highest counts. Rows that share an id are one document.
     """
-    drawn = scratch.materialize(
+    labelled = scratch.materialize(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
         .join(documents.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    # The limit alone would send `max_rows` of every partition to one task.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = labelled.where(draw * labelled.count() <= 2 * max_rows + 100)
+    drawn = likely.orderBy(draw, "doc_id").limit(max_rows)
     # The sample is small but takes long to process, so it is spread over all cores.
     cores = documents.sparkSession.sparkContext.defaultParallelism
     sample = documents.drop("label").join(F.broadcast(drawn), "doc_id").repartition(cores, "doc_id")
