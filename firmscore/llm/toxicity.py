@@ -60,7 +60,7 @@ class ToxicityClassifier:
 
     @classmethod
     def fit_sentences(
-        cls, sentences: DataFrame, n_landmarks: int = 512, max_terms: int = 1000, cost: float = 10.0
+        cls, sentences: DataFrame, n_landmarks: int = 512, max_terms: int = 1000, cost: float = 5.0
     ) -> ToxicityClassifier:
         """Learn from rows of a sentence's `text` and its `label`, 1 for toxic and 0 for clean.
 
@@ -117,10 +117,11 @@ def label_sentences(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Sentences with a `label`, from documents that have one.
 
     Every sentence of a clean document is clean. Of a toxic document only the sentence with the most
-    telling term is toxic; the others might be either, and are left out.
+    telling term is toxic; the others might be either, and are left out. A term of a single
+    document tells nothing, since every document has many of those.
     """
     sentences = documents.withColumn("text", F.explode(F.split("text", _SENTENCE_BREAK)))
-    telling = scratch.materialize(_evidence(documents).where("is_telling"))
+    telling = scratch.materialize(_evidence(documents).where("is_telling AND n_toxic > 1"))
     toxic = _most_telling(sentences.where("label = 1"), telling).select("text", F.lit(1))
     return sentences.where("label = 0").select("text", "label").union(toxic)
 
@@ -170,7 +171,7 @@ def _occurrences(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarra
 
 
 def _evidence(labelled: DataFrame) -> DataFrame:
-    """Per `term`: its clean texts, its estimated `share` of toxic ones, and if it `is_telling`."""
+    """Per `term`: its texts by label, the estimated toxic `share`, and if it `is_telling`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", CHUNK_BYTES):
@@ -181,14 +182,14 @@ def _evidence(labelled: DataFrame) -> DataFrame:
             yield pa.record_batch({"term": terms, "n_clean": n_clean, "n_toxic": n_toxic})
 
     prior = labelled.agg(F.avg("label")).first()[0] or 0.0
-    n_clean, n_toxic = F.sum("n_clean"), F.sum("n_toxic")
+    n_clean, n_toxic = F.col("n_clean"), F.col("n_toxic")
     share = (n_toxic + prior * _PRIOR_TEXTS) / (n_toxic + n_clean + _PRIOR_TEXTS)
     return (
         labelled.select("text", "label")
         .mapInArrow(count, "term string, n_clean long, n_toxic long")
         .groupBy("term")
-        .agg(n_clean.alias("n_clean"), share.alias("share"), (n_toxic > n_clean).alias("is_mostly"))
-        .withColumn("is_telling", F.col("is_mostly") & (F.col("share") > prior))
+        .agg(F.sum(n_clean).alias("n_clean"), F.sum(n_toxic).alias("n_toxic"))
+        .withColumns({"share": share, "is_telling": (n_toxic > n_clean) & (share > prior)})
     )
 
 
