@@ -69,3 +69,5 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
                 held, room = [], size
     if held:
         yield pa.concat_batches(held)
+    # The worker lives on, and would keep what this task needed beside what the next one needs.
+    pa.default_memory_pool().release_unused()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from firmscore.llm.arrays import chunks, offsets_of, reduce_lists, runs_of
+from firmscore.llm.rows import limit_batches
 from firmscore.llm.words import CHUNK_BYTES, scrambled
 from firmscore.sources.workspace import Scratch
 
@@ -67,6 +68,7 @@ class Repeats:
         cls, texts: DataFrame, extract: Callable[[pa.RecordBatch], np.ndarray], scratch: Scratch
     ) -> Repeats:
         """Compare what `extract` takes from chunks of `text`s, which have distinct `doc_id`s."""
+        limit_batches(texts.sparkSession)
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         hops = _hops(texts.sparkSession, n_bytes // _BYTES_PER_WORD)
 

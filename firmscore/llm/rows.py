@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` of the folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 4 MB of rows at a time, unless it has a limit of its own.
+
+    By default a batch takes up to 64 MB of text, of which a task holds several copies off the heap.
+    The setting stays, since results are computed after the operators have returned.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def text_or_empty() -> Column:
     """The column `text`, with null read as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")

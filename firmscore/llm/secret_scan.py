@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmscore.llm import checksums
-from firmscore.llm.rows import text_or_empty
+from firmscore.llm.rows import limit_batches, text_or_empty
 
 REDACTION_MARK = "[REDACTED]"
 
@@ -110,6 +110,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RUL
         for texts in batches:
             yield pa.array([scanner.spans(text.as_py()) for text in texts], _ARROW_SPANS)
 
+    limit_batches(documents.sparkSession)
     return documents.withColumn("secrets", spans_of(text_or_empty()))
 
 
@@ -125,6 +126,7 @@ def redact_secrets(documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_R
         for texts in batches:
             yield pa.array((scanner.redact(text.as_py()) for text in texts), pa.string())
 
+    limit_batches(documents.sparkSession)
     return documents.withColumn("text", redacted(F.col("text").cast("string")))
 
 

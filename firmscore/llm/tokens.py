@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from firmscore.llm.arrays import chunks, offsets_of, owners_of, places_of, reduce_lists, to_lists
-from firmscore.llm.rows import ids_and_texts
+from firmscore.llm.arrays import chunks, offsets_of, owners_of, places_of, to_lists
+from firmscore.llm.rows import ids_and_texts, limit_batches
 from firmscore.llm.words import split_words
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -38,6 +38,7 @@ def token_pieces(
     A null or empty text gives `end_id` alone. Every row is a document, also one whose id is null or
     repeated. Other columns are ignored, and an empty table gives no pieces.
     """
+    limit_batches(documents.sparkSession)
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -85,8 +86,8 @@ def _encode_wordwise(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray,
     encoded = np.concatenate([_encode(tokenizer, [call])[0] for call in calls])
     is_break = encoded == tokenizer.token_to_id("\n")
     lengths = np.diff(np.flatnonzero(is_break), prepend=-1) - 1
-    ids = to_lists(encoded[~is_break], lengths).take(words.codes).flatten()
-    return np.asarray(ids), reduce_lists(np.add, lengths[words.codes], words.counts)
+    ids = to_lists(encoded[~is_break], lengths).take(words.codes)
+    return np.asarray(ids.flatten()), np.diff(np.asarray(ids.offsets)[offsets_of(words.counts)])
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscore.llm.rows import one_row_per_id
+from firmscore.llm.rows import limit_batches, one_row_per_id
 from firmscore.sources.workspace import Scratch
 
 
@@ -18,6 +18,7 @@ def labelled_sample(
     `labels` has `doc_id` and `label`. Labels other than 0 and 1 are ignored, and of several for one
     document the highest counts. Rows that share an id are one document.
     """
+    limit_batches(documents.sparkSession)
     labelled = scratch.materialize(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
