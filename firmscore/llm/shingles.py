@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscore.llm import repeats
 from firmscore.llm.arrays import offsets_of, runs_of, to_lists
+from firmscore.llm.repeats import NOTE, Repeats, occurrences
 from firmscore.llm.words import chained, split_words
 from firmscore.operators.joins import join_many_to_one
 from firmscore.sources.workspace import Scratch
@@ -35,7 +35,7 @@ def shingle_sets(
     set. The second has `set_id`, `size` and those `shingles` that also stand in other sets, the
     rarest first in an order common to all sets.
     """
-    shared = repeats.Repeats.find(texts, partial(_distinct_shingles, length), scratch)
+    shared = Repeats.find(texts, partial(_distinct_shingles, length), scratch)
     report = partial(_shared_shingles, threshold)
     documents = scratch.materialize(shared.by_document(report, _SHARED))
     scratch.keep_only(documents)
@@ -81,8 +81,8 @@ def _distinct_shingles(length: int, chunk: pa.RecordBatch) -> np.ndarray:
     sizes = np.bincount(texts, minlength=len(doc_ids))
     return np.concatenate(
         [
-            repeats.occurrences(windows.fingerprints[distinct], doc_ids[texts]),
-            repeats.occurrences(0, doc_ids, sizes, repeats.NOTE),
+            occurrences(windows.fingerprints[distinct], doc_ids[texts]),
+            occurrences(0, doc_ids, sizes, NOTE),
         ]
     )
 
@@ -92,7 +92,7 @@ def _shared_shingles(threshold: Fraction, repeated: np.ndarray) -> pa.Table:
 
     Two documents get the same `digest` exactly if their sets are equal and not empty.
     """
-    is_note = repeated["state"] == repeats.NOTE
+    is_note = repeated["state"] == NOTE
     doc_ids, sizes = repeated["doc_id"][is_note], repeated["position"][is_note].astype(np.int64)
     counts = runs_of(repeated["doc_id"])[1] - 1
     matters = counts * threshold.denominator >= sizes * threshold.numerator
