@@ -137,7 +137,8 @@ def terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     firsts, sizes = runs_of(singles - np.arange(len(singles)) + owners[singles])
     nothing = pa.scalar("", letters.type)
     spelled = pc.binary_join(to_lists(letters.take(codes[singles]), sizes), nothing)
-    codes[singles] = len(letters) + owners_of(sizes)
+    codes = np.concatenate([np.delete(codes, singles), len(letters) + np.arange(len(sizes))])
+    owners = np.concatenate([np.delete(owners, singles), owners[singles[firsts]]])
 
     pieces, n_pieces = _cut_long(pa.concat_arrays([letters, spelled]))
     distinct, starts = pieces.dictionary_encode(), offsets_of(n_pieces)
@@ -158,8 +159,8 @@ def _cut_long(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
         for start in range(0, len(string) - stride, stride)
     ]
     is_piece = np.repeat(n_pieces > 1, n_pieces)
-    repeated = strings.take(owners_of(n_pieces))
-    return pc.replace_with_mask(repeated, is_piece, pa.array(pieces, strings.type)), n_pieces
+    with_gaps = strings.take(pa.array(owners_of(n_pieces), mask=is_piece))
+    return pc.replace_with_mask(with_gaps, is_piece, pa.array(pieces, strings.type)), n_pieces
 
 
 def _occurrences(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
