@@ -93,8 +93,10 @@ class KeySet:
 
     @cached_property
     def _summary(self) -> tuple[list[int], int]:
-        buckets = F.collect_set(_bucket_of(self.columns))
-        return self.rows.agg(buckets, total_bytes(self.rows)).first()
+        """The buckets of the keys, at most `N_BUCKETS`, and the keys' total size."""
+        sizes = self.rows.groupBy(_bucket_of(self.columns)).agg(total_bytes(self.rows))
+        buckets, n_bytes = sizes.toArrow().to_pydict().values()
+        return buckets, sum(n_bytes)
 
 
 def _bucket_of(columns: Sequence[str]) -> Column:
