@@ -9,7 +9,8 @@ guarantees" (2018):
 - Large, heavy sets scan the inverted lists of their prefix, and count how often they meet each set.
 - The size that parts the two is the one with the lowest estimated cost.
 
-The candidates are then checked on their whole sets.
+Bounds from positions and from bit sketches rule out most pairs where they meet. The remaining
+candidates are checked on their whole sets.
 
 A large group of near copies has too many pairs to list. To find components, the sets on a crowded
 list are therefore first checked against its most central set alone. Those that this connects form
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscore.llm.rows import ids_and_texts, one_row_per_id
-from firmscore.llm.shingles import least_overlap, shingle_sets
+from firmscore.llm.shingles import least_difference, least_overlap, shingle_sets
 from firmscore.operators.components import connected_components
 from firmscore.operators.joins import join_many_to_one
 from firmscore.sources.workspace import Scratch, frugal_scratch, materialize
@@ -41,6 +42,9 @@ _CENTRES_PER_SET = 3
 # Costs are summed for classes of sizes, this many to each doubling.
 _CLASSES_PER_DOUBLING = 4
 
+# What every list entry knows of its set.
+_OF_SET = ("set_id", "size", "sketch", "clan")
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -120,9 +124,10 @@ class JaccardJoin:
         entries = sets.select(
             "set_id",
             "size",
+            "sketch",
             F.size("shingles").alias("n_shared"),
             F.posexplode(F.slice("shingles", 1, n_prefix.cast("int"))).alias("place", "shingle"),
-        ).select("shingle", "set_id", "size", "place", reach.alias("reach"))
+        ).select("shingle", "set_id", "size", "sketch", "place", reach.alias("reach"))
         lists = (
             entries.groupBy("shingle")
             .agg(F.count("*").alias("n_listed"), F.min("size").alias("smallest"))
@@ -163,17 +168,40 @@ class JaccardJoin:
         light, heavy = entries.where(is_light), entries.where(~is_light)
 
         subsets = self._subsets(light)
-        enumerated = _meetings(subsets, subsets, "subset").select("left_id", "right_id").distinct()
+        enumerated = self._meetings(subsets, subsets, "subset").drop("larger").distinct()
         enough = F.least(F.lit(self.subset_size), least_overlap("larger", self._ratio))
         scanned = (
-            _meetings(heavy, entries, "shingle")
-            .union(_meetings(light, heavy, "shingle"))
+            self._meetings(heavy, entries, "shingle")
+            .union(self._meetings(light, heavy, "shingle"))
             .groupBy("left_id", "right_id", "larger")
             .count()
             .where(F.col("count") >= enough)
         )
         return scratch.materialize(enumerated.union(scanned.select("left_id", "right_id")))
 
+    def _meetings(self, probing: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+        """One row each time that two sets of different clans share a `key` and might be similar.
+
+        One of the two must be an outsider. Only those probe, so a main clan never meets itself.
+        """
+        one = probing.where("is_outsider").select(key, F.struct(*_OF_SET, "reach").alias("one"))
+        other = listed.select(key, F.struct(*_OF_SET, "reach", "is_outsider").alias("other"))
+        numerator, denominator = self._ratio.as_integer_ratio()
+        difference = least_difference(F.col("one.sketch"), F.col("other.sketch"))
+        total = F.col("one.size") + F.col("other.size")
+        return (
+            one.join(other, key)
+            .where("one.clan != other.clan")
+            .where("one.set_id < other.set_id OR NOT other.is_outsider")
+            .where("one.size <= other.reach AND other.size <= one.reach")
+            .where(difference * (denominator + numerator) <= total * (denominator - numerator))
+            .select(
+                F.least("one.set_id", "other.set_id").alias("left_id"),
+                F.greatest("one.set_id", "other.set_id").alias("right_id"),
+                F.greatest("one.size", "other.size").alias("larger"),
+            )
+        )
+
     def _costs_by_size(self, entries: DataFrame) -> list[tuple[int, float, float]]:
         """Per class of sizes: its largest size, its subsets, and its list entries to scan.
 
@@ -195,7 +223,7 @@ class JaccardJoin:
         """A hash of each `subset` of c entries of a set, with what is known of the last of them."""
         entry = F.struct("place", "shingle", "reach", "is_outsider")
         subsets = (
-            entries.groupBy("set_id", "size", "clan")
+            entries.groupBy(*_OF_SET)
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
             .where(F.size("entries") >= self.subset_size)
             .withColumns({"last": F.lit(-1), "subset": F.lit(0)})
@@ -206,12 +234,12 @@ class JaccardJoin:
             subsets = subsets.withColumn("last", F.explode(choices))
             subsets = subsets.withColumn("subset", F.xxhash64("subset", last["shingle"]))
         known = (last[name].alias(name) for name in ("reach", "is_outsider"))
-        return subsets.select("subset", "set_id", "size", "clan", *known)
+        return subsets.select("subset", *_OF_SET, *known)
 
     def _verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs that reach the threshold, with their `similarity`."""
         for side in ("left", "right"):
-            named = sets.toDF(f"{side}_id", f"{side}_size", f"{side}_shingles")
+            named = sets.drop("sketch").toDF(f"{side}_id", f"{side}_size", f"{side}_shingles")
             pairs = join_many_to_one(pairs, named, f"{side}_id")
         numerator, denominator = self._ratio.as_integer_ratio()
         overlap = F.size(F.array_intersect("left_shingles", "right_shingles")).cast("long")
@@ -252,26 +280,6 @@ def _contested(entries: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(probing: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """One row each time that two sets of different clans share a `key` within each other's reach.
-
-    One of the two must be an outsider. Only those probe, so a list's main clan never meets itself.
-    """
-    one = probing.where("is_outsider").select(key, F.struct("set_id", "size", "clan", "reach"))
-    other = listed.select(key, F.struct("set_id", "size", "clan", "reach", "is_outsider"))
-    return (
-        one.toDF(key, "one")
-        .join(other.toDF(key, "other"), key)
-        .where("one.clan != other.clan AND (one.set_id < other.set_id OR NOT other.is_outsider)")
-        .where("one.size <= other.reach AND other.size <= one.reach")
-        .select(
-            F.least("one.set_id", "other.set_id").alias("left_id"),
-            F.greatest("one.set_id", "other.set_id").alias("right_id"),
-            F.greatest("one.size", "other.size").alias("larger"),
-        )
-    )
-
-
 def _connect(links: DataFrame, name: str) -> DataFrame:
     return connected_components(links, "left_id", "right_id").toDF("set_id", name)
 

@@ -24,6 +24,7 @@ from firmscore.operators.joins import join_many_to_one
 from firmscore.sources.workspace import Scratch
 
 _SHARED = "doc_id long, size long, digest string, shingles array<long>"
+_SKETCH_WORDS = 4
 
 
 def shingle_sets(
@@ -33,7 +34,7 @@ def shingle_sets(
 
     The first table has `doc_id`, `n_shingles` and `set_id`: the smallest id with the same non-empty
     set. The second has `set_id`, `size` and those `shingles` that also stand in other sets, the
-    rarest first in an order common to all sets.
+    rarest first in an order common to all sets, and a `sketch` for `least_difference`.
     """
     shared = Repeats.find(texts, partial(_distinct_shingles, length), scratch)
     report = partial(_shared_shingles, threshold)
@@ -56,16 +57,34 @@ def least_overlap(size: str, threshold: Fraction) -> Column:
     return F.expr(f"({size} * {numerator} + {denominator - 1}) div {denominator}")
 
 
+def least_difference(one: Column, other: Column) -> Column:
+    """How many shingles stand in only one of two sets at least, by their sketches.
+
+    A sketch counts the shingles that no other set has. Each of the rest flips one of its bits, so
+    every bit in which two sketches differ proves another such shingle (Sandes, Teodoro and Melo,
+    "Bitmap filter", 2020).
+    """
+    words = (f"bits_{word}" for word in range(_SKETCH_WORDS))
+    n_differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in words)
+    return one["n_own"] + other["n_own"] + n_differing
+
+
 def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     entries = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").count().where("count > 1")
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    bit = "shiftleft(1L, int(shingle & 63))"
+    bits = (
+        F.expr(f"bit_xor(if(pmod(shingle >> 6, {_SKETCH_WORDS}) = {n}, {bit}, 0)) AS bits_{n}")
+        for n in range(_SKETCH_WORDS)
+    )
+    sketch = F.struct((F.col("size") - F.count("*")).alias("n_own"), *bits)
     return (
         join_many_to_one(entries, shared, "shingle")
         # Collecting before the shuffle would make nothing smaller.
         .repartition("set_id")
         .groupBy("set_id", "size")
-        .agg(ordered.alias("shingles"))
+        .agg(ordered.alias("shingles"), sketch.alias("sketch"))
         .where(F.size("shingles") >= least_overlap("size", threshold))
     )
 

@@ -81,20 +81,37 @@ def test_every_link_is_found_wherever_the_boundary_lies(
     assert_same_rows(members.select("doc_id", "set_id"), enumerate(firsts))
 
 
-def test_a_large_group_of_near_copies_takes_linearly_many_checks(spark, monkeypatch):
-    original, checked, verify = random_words(random.Random(5), 200), [], JaccardJoin._verify
+@pytest.fixture
+def checked(monkeypatch) -> list[int]:
+    """The number of pairs in each check on whole sets."""
+    counts, verify = [], JaccardJoin._verify
 
     def counting(join, pairs, sets):
-        checked.append(pairs.count())
+        counts.append(pairs.count())
         return verify(join, pairs, sets)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_takes_linearly_many_checks(spark, checked):
+    original = random_words(random.Random(5), 200)
     copies = [[*original[: n % 200], f"edit{n}", *original[n % 200 + 1 :]] for n in range(1500)]
     result = JaccardJoin().components(documents_of(spark, list(map(" ".join, copies))))
     assert result.groupBy("component_id").count().collect() == [(0, 1500)]
     assert sum(checked) <= 3 * 1500
 
 
+def test_pairs_of_a_group_just_below_the_threshold_are_not_listed(spark, checked):
+    draw, copies = random.Random(6), []
+    for n in range(400):
+        edited = draw.sample(range(5, 145), 3)
+        copies.append(" ".join(f"e{n}" if place in edited else str(place) for place in range(150)))
+    result = JaccardJoin().components(documents_of(spark, copies))
+    assert_same_rows(result, components_by_brute_force(copies))
+    assert sum(checked) <= 4 * 400
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     long = " ".join(f"w{n}" for n in range(100_000))
     documents = with_odd_ids(documents_of(spark, [f"{long} end", None, long, "", "other", "OTHER"]))
