@@ -44,8 +44,8 @@ def read_rows(folder: str, table: Table) -> list[dict]:
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the folder's tables."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{folder}/{table.name}.parquet'")
+        for table in filter(Path.is_file, Path(folder).glob("*.parquet")):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         cursor = connection.execute(statement)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
