@@ -6,12 +6,12 @@ import random
 import re
 from collections.abc import Sequence
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscore.definitions import sql_definition
 from firmscore.operators.frames import literal_table
+from tests.support import run_sql
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -61,7 +61,4 @@ def prose(draw: random.Random, n_sentences: int) -> str:
 
 def defined(folder: str, name: str) -> list[tuple]:
     """The rows of the named SQL definition over the folder's corpus tables."""
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "pages"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return connection.execute(sql_definition(name)).fetchall()
+    return run_sql(folder, sql_definition(name))[1]
