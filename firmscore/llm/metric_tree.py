@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from firmscore.llm.arrays import owners_of, places_of, runs_of, to_lists
 from firmscore.llm.vectors import (
-    BLOCK_ROWS,
     Blocks,
     best_per_query,
     finite_vectors,
@@ -51,7 +50,7 @@ def fixed_point(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     return finite_vectors(vectors).withColumn("embedding", scaled)
 
 
-def build_index(vectors: DataFrame, page_size: int = 64, block_rows: int = BLOCK_ROWS) -> Blocks:
+def build_index(vectors: DataFrame, page_size: int = 64, block_rows: int | None = None) -> Blocks:
     """The entries of all trees over the `fixed_point` vectors, as a table that can be stored."""
     if page_size < 4:
         raise ValueError("a page must hold at least four entries")
@@ -59,11 +58,11 @@ def build_index(vectors: DataFrame, page_size: int = 64, block_rows: int = BLOCK
     def load(block: pa.Table) -> pa.Table:
         return bulk_load(block, page_size)
 
-    blocks = in_blocks(vectors, block_rows)
+    blocks = in_blocks(vectors, block_rows, spread=True)
     return Blocks(blocks.rows.groupBy("block").applyInArrow(load, _ENTRIES), blocks.count)
 
 
-def top_k(index: Blocks, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_k(index: Blocks, queries: DataFrame, k: int, block_rows: int | None = None) -> DataFrame:
     """For each `fixed_point` query, the `k` vectors of other ids with the highest inner product.
 
     A row has `query_id`, `rank` from 1, `vec_id` and `score`; ties go to the smaller id. With fewer

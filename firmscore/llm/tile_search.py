@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from firmscore.llm.arrays import runs_of, to_lists
 from firmscore.llm.vectors import (
-    BLOCK_ROWS,
     best_per_query,
     finite_vectors,
     for_block_pairs,
@@ -52,7 +51,7 @@ class Quantised(NamedTuple):
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS
+    queries: DataFrame, vectors: DataFrame, k: int, block_rows: int | None = None
 ) -> DataFrame:
     """For each query, the `k` vectors of other ids with the largest inner product.
 
@@ -69,7 +68,8 @@ def nearest_neighbours(
     def merge(lists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _merged(lists, k)
 
-    asking, searched = (in_blocks(_usable(side), block_rows) for side in (queries, vectors))
+    asking = in_blocks(_usable(queries), block_rows)
+    searched = in_blocks(_usable(vectors), block_rows, spread=True)
     found = for_block_pairs(asking, searched, search, _NEIGHBOURS)
     # A merge streams its input and holds one heap for each of its queries.
     merger = F.pmod(F.xxhash64("query_id"), F.lit(asking.count * searched.count))

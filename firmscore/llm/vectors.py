@@ -1,7 +1,8 @@
 """Meeting a set of query vectors with all vectors of a table, one pair of blocks at a time.
 
 Neither side is broadcast or assumed to be small. Blocks are drawn by a hash of the id, so they stay
-even when many vectors are equal.
+even when many vectors are equal. Each side is shuffled once for every block of the other, so blocks
+are as large as a task's memory allows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 from firmscore.llm.arrays import from_lists, places_of, runs_of
 from firmscore.llm.rows import one_row_per_id
 
-BLOCK_ROWS = 8192
+# A block's matrix has about this many components at most: 32 MB in double precision.
+BLOCK_COMPONENTS = 1 << 22
+
+# A block of fewer rows is not worth a task of its own.
+_ROWS_PER_TASK = 4096
 
 
 class Blocks(NamedTuple):
@@ -38,9 +43,16 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(selected, "vec_id").where(is_finite)
 
 
-def in_blocks(vectors: DataFrame, block_rows: int) -> Blocks:
-    """Deal the vectors into blocks of about `block_rows` or fewer."""
-    count = max(1, math.ceil(vectors.count() / block_rows))
+def in_blocks(vectors: DataFrame, block_rows: int | None, spread: bool = False) -> Blocks:
+    """Deal the vectors into blocks of about `block_rows` or fewer.
+
+    By default that is as many of the longest vector as make `BLOCK_COMPONENTS`. With `spread`, a
+    table too small to give every core such a block gets smaller ones.
+    """
+    n_rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    block_rows = block_rows or math.ceil(BLOCK_COMPONENTS / (width or 1))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism if spread else 1
+    count = max(1, math.ceil(n_rows / block_rows), min(cores, n_rows // _ROWS_PER_TASK))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     return Blocks(vectors.withColumn("block", block), count)
 

@@ -8,6 +8,7 @@ import pytest
 
 from firmscore.llm import metric_tree, queries
 from firmscore.llm.tile_search import nearest_neighbours, quantise, surviving_pairs
+from firmscore.llm.vectors import in_blocks
 from firmscore.operators.frames import literal_table
 from tests.llm.support import defined, with_odd_ids
 from tests.support import assert_same_rows
@@ -65,6 +66,14 @@ def test_fewer_candidates_than_wanted(spark, search, few, n_rows):
     assert len(search(vectors_of(spark, few), 10).collect()) == n_rows
 
 
+@pytest.mark.parametrize(("width", "n_blocks"), [(0, 1), (64, 1), (1024, 5)])
+def test_blocks_are_as_large_as_the_width_of_the_vectors_allows(spark, width, n_blocks):
+    vectors = spark.range(20_000).selectExpr("id AS vec_id", f"array_repeat(1D, {width}) embedding")
+    cores = spark.sparkContext.defaultParallelism
+    assert in_blocks(vectors, None).count == n_blocks
+    assert in_blocks(vectors, None, spread=True).count == max(n_blocks, min(cores, 4))
+
+
 def test_scores_beyond_64_bits_saturate(spark):
     scores = tree_search(vectors_of(spark, [[1e30], [-1e30], [1e30], [0.0]]), 3).orderBy("rank")
     assert scores.select("vec_id", "score").collect() == [(2, 2**63 - 1), (3, 0), (1, 1 - 2**63)]
