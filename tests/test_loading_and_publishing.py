@@ -9,6 +9,7 @@ import pytest
 from firmscore.jobs.exports import load_exports, quarantine_of
 from firmscore.jobs.score import publish_scores
 from firmscore.jobs.sync import database_sync, read_synced_registry
+from firmscore.operators.frames import literal_table
 from firmscore.schema import ID, NAME, REGISTRY
 from firmscore.sources.csv_files import write_csv
 from firmscore.sources.database import Database
@@ -120,3 +121,17 @@ def test_a_sync_replaces_the_database_copy_and_loses_nothing(spark, small, dirty
         read_synced_registry(spark, database)
     database_sync(spark, small, database)
     assert_as_defined(database_sync(spark, dirty, database), dirty, "clean_registry")
+
+
+@pytest.mark.parametrize(("odd_id", "n_indexes"), [("7\t ", 1), ("7" * 500, 0), (None, 0)])
+def test_ids_are_indexed_if_they_fit_and_come_back_unchanged(spark, odd_id, n_indexes):
+    database = Database.in_process(uuid.uuid4().hex)
+    ids = literal_table(spark, zip(["7", "7 ", "07", "", "甲", odd_id]), f"{ID} string")
+    for _ in range(2):
+        database.replace(ids, "companies", indexed=ID)
+    assert_same_rows(database.read(spark, "companies"), ids)
+    indexes = (
+        "(SELECT tablename FROM sys.sysconglomerates JOIN sys.systables USING (tableid) "
+        "WHERE isindex AND tabletype = 'T') indexes"
+    )
+    assert_same_rows(database.read(spark, indexes), [("COMPANIES",)] * n_indexes)
