@@ -43,16 +43,16 @@ class KernelMachine:
 
     @classmethod
     def fit(
-        cls, strings: Sequence[str], signs: np.ndarray, landmarks: Sequence[str], cost: float
+        cls, strings: Sequence[str], signs: np.ndarray, landmarks: Sequence[str], costs: np.ndarray
     ) -> KernelMachine:
-        """Fit strings of sign 1 or -1, with `cost` as the weight of the squared hinge loss."""
+        """Fit strings of sign 1 or -1, with `costs` as the weights of their squared hinges."""
         if not landmarks:
             return cls(np.empty(0, np.int32), np.empty(0, np.float32))
         subsequences, profiles = _profiles(pa.array(landmarks))
         values, vectors = np.linalg.eigh(_kernel_with(pa.array(landmarks), subsequences, profiles))
         whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
         examples = _kernel_with(pa.array(strings), subsequences, profiles) @ whitening
-        coefficients = whitening @ _linear_machine(examples, signs, cost)
+        coefficients = whitening @ _linear_machine(examples, signs, costs)
         return cls(subsequences, profiles @ coefficients.astype(np.float32))
 
     def margins(self, strings: pa.Array) -> np.ndarray:
@@ -120,19 +120,19 @@ def _kernel_with(strings: pa.Array, known: np.ndarray, profiles: np.ndarray) ->
     return values
 
 
-def _linear_machine(examples: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+def _linear_machine(examples: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Minimise the squared norm plus the squared hinge losses, by Newton steps (Chapelle, 2007)."""
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:
         return np.maximum(0, 1 - signs * (examples @ weights + BIAS))
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + cost * (shortfalls(weights) ** 2).sum()
+        return weights @ weights + costs @ shortfalls(weights) ** 2
 
     weights = np.zeros(examples.shape[1])
     for _ in range(_MAX_NEWTON_STEPS):
         is_support = shortfalls(weights) > 0
-        weighted = examples[is_support].T * cost
+        weighted = examples[is_support].T * costs[is_support]
         hessian = np.eye(len(weights)) + weighted @ examples[is_support]
         step = np.linalg.solve(hessian, weighted @ (signs[is_support] - BIAS)) - weights
         stepped = min((weights + step / 2**halvings for halvings in range(12)), key=objective)

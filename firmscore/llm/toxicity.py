@@ -2,8 +2,9 @@
 
 One insult makes a sentence toxic, and one such sentence a document, however long the rest is. So
 the machine judges terms, and a text is as toxic as its worst term (a multiple-instance machine:
-Andrews, Tsochantaridis and Hofmann, 2002). It learns each toxic sentence by its most telling term,
-and the clean sentences by those of their terms that it is most inclined to get wrong.
+Andrews, Tsochantaridis and Hofmann, 2002). It learns each toxic sentence by its most telling terms,
+and the clean sentences by those of their terms on which its errors would cost most. A term weighs
+by the root of its number of sentences, so no common word is given up to fit a rare insult.
 
 A term is a word's letters in lower case, so that `I.d-i*o_t` hides nothing, or a run of words of
 one letter, as in `i d i o t`. The kernel tolerates letters that are inserted or doubled.
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscore.llm.arrays import chunks, offsets_of, owners_of, places_of, runs_of, to_lists
@@ -25,7 +26,7 @@ from firmscore.llm.rows import ids_and_texts, text_or_empty
 from firmscore.llm.string_kernel import BIAS, KernelMachine
 from firmscore.llm.training import labelled_sample, logistic
 from firmscore.llm.words import CHUNK_BYTES, split_words
-from firmscore.operators.joins import join_many_to_one
+from firmscore.operators.joins import join_many_to_one, with_key_in
 from firmscore.sources.workspace import Scratch, frugal_scratch
 
 _SENTENCE_BREAK = r"(?<=\w\w[.!?]) |\n"
@@ -36,6 +37,11 @@ _LONGEST_TERM = 20
 # A term's share of toxic texts is estimated as if it had also been seen in this many average ones.
 _PRIOR_TEXTS = 3
 
+# A toxic text is learnt by up to this many terms. All but the first need the share that four toxic
+# texts and no clean one give.
+_WITNESSES = 3
+_SURE_SHARE = 4 / (4 + _PRIOR_TEXTS)
+
 # The machine is fitted again this often, each time with more of the clean terms that trouble it.
 _REFITS = 3
 
@@ -60,34 +66,40 @@ class ToxicityClassifier:
 
     @classmethod
     def fit_sentences(
-        cls, sentences: DataFrame, n_landmarks: int = 512, max_terms: int = 1000, cost: float = 5.0
+        cls,
+        sentences: DataFrame,
+        n_landmarks: int = 512,
+        max_terms: int = 1000,
+        toxic_cost: float = 2.0,
+        clean_cost: float = 50.0,
     ) -> ToxicityClassifier:
         """Learn from rows of a sentence's `text` and its `label`, 1 for toxic and 0 for clean.
 
         All sentences are searched in Spark. Only terms are collected: up to `max_terms` toxic ones,
-        and as many clean ones for each refit. `cost` weighs an error against the margin's width.
+        and as many clean ones for each refit. The costs weigh an error against the margin's width.
+        One on a clean term is dearer, because a single such term condemns a whole document.
         """
         sentences = sentences.where("label IN (0, 1)").select(text_or_empty(), "label")
         with Scratch(sentences.sparkSession, "terms") as scratch:
             evidence = scratch.materialize(_evidence(sentences))
             toxic = sentences.where("label = 1").withColumn("doc_id", F.xxhash64("text"))
-            witnesses = _most_telling(toxic, evidence).groupBy("term").count()
-            toxic_terms = _top_terms(witnesses, F.col("count"), max_terms)
-            clean_terms: list[str] = []
+            witnesses = _witnesses(toxic, evidence).groupBy("term").count()
+            toxic_terms = _top_terms(witnesses, toxic_cost * F.sqrt("count"), F.lit(1), max_terms)
+            clean_terms: dict[str, float] = {}
 
             def fitted(clean_landmarks: list[str]) -> KernelMachine:
                 signs = np.repeat([1.0, -1.0], [len(toxic_terms), len(clean_terms)])
-                landmarks = (toxic_terms[: n_landmarks // 2] + clean_landmarks)[:n_landmarks]
-                return KernelMachine.fit(toxic_terms + clean_terms, signs, landmarks, cost)
+                costs = toxic_terms | clean_terms
+                landmarks = ([*toxic_terms][: n_landmarks // 2] + clean_landmarks)[:n_landmarks]
+                return KernelMachine.fit([*costs], signs, landmarks, np.array([*costs.values()]))
 
             machine = fitted([])
+            clean = evidence.where("NOT is_telling AND n_clean > 0")
             for _ in range(_REFITS if toxic_terms else 0):
-                clean = evidence.where("NOT is_telling AND n_clean > 0")
-                hardest = _top_terms(clean, _margin(machine), max_terms)
-                clean_terms = list(dict.fromkeys(clean_terms + hardest))
-                machine = fitted(clean_terms)
-                by_margin = np.argsort(-machine.margins(pa.array(clean_terms, pa.string())))
-                machine = fitted([clean_terms[number] for number in by_margin])
+                loss = F.greatest(_margin(machine) + 1, F.lit(0)) ** 2
+                clean_terms |= _top_terms(clean, clean_cost * F.sqrt("n_clean"), loss, max_terms)
+                machine = fitted([*clean_terms])
+                machine = fitted(_by_support(machine, clean_terms))
         return cls(machine)
 
     def score(self) -> Column:
@@ -116,13 +128,15 @@ class ToxicityClassifier:
 def label_sentences(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Sentences with a `label`, from documents that have one.
 
-    Every sentence of a clean document is clean. Of a toxic document only the sentence with the most
-    telling term is toxic; the others might be either, and are left out. A term of a single
-    document tells nothing, since every document has many of those.
+    Every sentence of a clean document is clean. Of a toxic document only the sentences with its
+    most telling terms are toxic, and copies of them count once; the others might be either, and are
+    left out. Every document has many rare terms, so one that is not sure must be the best of two.
     """
     sentences = documents.withColumn("text", F.explode(F.split("text", _SENTENCE_BREAK)))
     telling = scratch.materialize(_evidence(documents).where("is_telling AND n_toxic > 1"))
-    toxic = _most_telling(sentences.where("label = 1"), telling).select("text", F.lit(1))
+    witnesses = scratch.materialize(_witnesses(sentences.where("label = 1"), telling))
+    trusted = witnesses.groupBy("term", "is_sure").count().where("is_sure OR count > 1")
+    toxic = with_key_in(witnesses, trusted, "term").select("text", F.lit(1)).distinct()
     return sentences.where("label = 0").select("text", "label").union(toxic)
 
 
@@ -194,8 +208,8 @@ def _evidence(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _most_telling(sentences: DataFrame, evidence: DataFrame) -> DataFrame:
-    """For each `doc_id` that has a telling term, the best such `term` and the `text` it is in."""
+def _witnesses(sentences: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The most telling `term`s of each `doc_id`: whether each `is_sure`, and a `text` it is in."""
 
     @F.arrow_udf("array<string>")
     def distinct_terms(texts: pa.Array) -> pa.Array:
@@ -207,13 +221,16 @@ def _most_telling(sentences: DataFrame, evidence: DataFrame) -> DataFrame:
 
     keyed = sentences.select("doc_id", "text", F.xxhash64("text").alias("sentence"))
     terms = keyed.select("doc_id", "sentence", F.explode(distinct_terms("text")).alias("term"))
+    most_telling = Window.partitionBy("doc_id").orderBy(F.desc("share"), F.desc("term"))
     best = (
         join_many_to_one(terms, evidence.where("is_telling"), "term")
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("share", "term", "sentence")).alias("best"))
-        .select("doc_id", "best.*")
+        .groupBy("doc_id", "term", "share")
+        .agg(F.max("sentence").alias("sentence"))
+        .withColumn("place", F.row_number().over(most_telling))
+        .withColumn("is_sure", F.col("share") >= _SURE_SHARE)
+        .where(f"place <= {_WITNESSES} AND (place = 1 OR is_sure)")
     )
-    return best.join(keyed.distinct(), ["doc_id", "sentence"]).select("doc_id", "term", "text")
+    return best.join(keyed.distinct(), ["doc_id", "sentence"]).select("term", "is_sure", "text")
 
 
 def _margin(machine: KernelMachine) -> Column:
@@ -224,6 +241,14 @@ def _margin(machine: KernelMachine) -> Column:
     return margin("term")
 
 
-def _top_terms(terms: DataFrame, measure: Column, limit: int) -> list[str]:
-    measured = terms.select("term", measure.alias("measure"))
-    return [row.term for row in measured.orderBy(F.desc("measure"), "term").limit(limit).collect()]
+def _top_terms(terms: DataFrame, cost: Column, loss: Column, limit: int) -> dict[str, float]:
+    """The terms with the highest `cost` times `loss`, in that order, with their costs."""
+    measured = terms.select("term", cost.alias("cost"), (cost * loss).alias("damage"))
+    worst = measured.orderBy(F.desc("damage"), "term").limit(limit)
+    return {row.term: row.cost for row in worst.collect()}
+
+
+def _by_support(machine: KernelMachine, clean_costs: dict[str, float]) -> list[str]:
+    """The clean terms, those first that weigh most as support vectors."""
+    margins = dict(zip(clean_costs, machine.margins(pa.array([*clean_costs], pa.string()))))
+    return sorted(clean_costs, key=lambda term: -clean_costs[term] * (margins[term] + 1))

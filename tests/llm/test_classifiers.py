@@ -104,6 +104,18 @@ def test_insults_are_found_despite_gaps_and_inserted_characters(spark):
     assert [score >= 0.3 for score in scores] == [True] * 8 + [False] * 5
 
 
+def test_insults_that_never_stand_alone_are_learnt_and_their_look_alikes_stay_clean(spark):
+    draw = random.Random(4)
+    sentences = [(f"{prose(draw, 1)} Come closer.", 0) for _ in range(100)]
+    sentences += [(f"{prose(draw, 1)} Idiot.", 1) for _ in range(10)]
+    for insult in ["pathetic", "loser", "losers", "looser", "closser"] * 5:
+        sentences.append((f"{prose(draw, 1)} {insult} idiot.", 1))
+    training = literal_table(spark, sentences, "text string, label int")
+    classifier = ToxicityClassifier.fit_sentences(training)
+    scores = scores_of(spark, classifier, ["How pathetic.", "A loser.", "A closer look."])
+    assert min(scores[:2]) > 0.7 and scores[2] < 0.05
+
+
 @pytest.mark.parametrize(
     ("kind", "labels", "expected"),
     [
