@@ -4,7 +4,8 @@ The table is cut into blocks, and each gets an M-tree (Ciaccia, Patella and Zezu
 entries, where an inner entry covers a page below it within a radius, and every entry stores its
 distance to the entry above. A query opens pages best first. The triangle inequality on the stored
 distances rules out entries before their own distance is computed, and ends the search as soon as no
-waiting page can hold anything better.
+waiting page can hold anything better. Entries also store the fewest `earlier_copies` of any vector
+below them, which rules out the pages of a large group of equal vectors.
 
 An inner product is no metric, so vectors are lifted onto a sphere: scaled by the block's largest
 length and given one more coordinate that makes up the rest (Bachrach et al., 2014). There, nearer
@@ -24,6 +25,7 @@ from firmscore.llm.arrays import owners_of, places_of, runs_of, to_lists
 from firmscore.llm.vectors import (
     Blocks,
     best_per_query,
+    earlier_copies,
     finite_vectors,
     for_block_pairs,
     in_blocks,
@@ -32,7 +34,7 @@ from firmscore.llm.vectors import (
 
 _ENTRIES = (
     "block int, page int, vec_id long, embedding array<long>, "
-    "parent_distance double, radius double, child_page int"
+    "parent_distance double, radius double, child_page int, earlier_copies int"
 )
 _NO_CHILD = -1
 
@@ -90,18 +92,20 @@ def bulk_load(block: pa.Table, page_size: int) -> pa.Table:
     pages = []
     rows, radii = np.arange(len(points)), np.zeros(len(points))
     children = np.full(len(points), _NO_CHILD)
+    copies = earlier_copies(vectors, np.asarray(block["vec_id"]))
     while len(rows) > page_size:
         routers = []
         for group in _close_groups(points[rows], np.arange(len(rows)), page_size):
             members = points[rows[group]]
             centre = _distances(members, members.mean(axis=0)).argmin()
             distances = _distances(members, members[centre])
-            routers.append((rows[group[centre]], (distances + radii[group]).max(), len(pages)))
-            pages.append((rows[group], distances, radii[group], children[group]))
-        rows, radii, children = map(np.array, zip(*routers))
-    pages.append((rows, np.zeros(len(rows)), radii, children))
+            radius = (distances + radii[group]).max()
+            routers.append((rows[group[centre]], radius, len(pages), copies[group].min()))
+            pages.append((rows[group], distances, radii[group], children[group], copies[group]))
+        rows, radii, children, copies = map(np.array, zip(*routers))
+    pages.append((rows, np.zeros(len(rows)), radii, children, copies))
 
-    rows, distances, radii, children = map(np.concatenate, zip(*pages))
+    rows, distances, radii, children, copies = map(np.concatenate, zip(*pages))
     return pa.table(
         {
             "block": block["block"].take(rows),
@@ -111,6 +115,7 @@ def bulk_load(block: pa.Table, page_size: int) -> pa.Table:
             "parent_distance": distances,
             "radius": radii,
             "child_page": children.astype(np.int32),
+            "earlier_copies": copies,
         }
     )
 
@@ -128,6 +133,7 @@ class TreeSearch:
             np.asarray(entries[name])
             for name in ("page", "vec_id", "parent_distance", "radius", "child_page")
         )
+        self._can_rank = np.asarray(entries["earlier_copies"]) <= k
         self._page_starts, self._page_sizes = runs_of(pages)
 
     def results(self) -> pa.Table:
@@ -154,7 +160,7 @@ class TreeSearch:
             entries = self._page_starts[pages] + places_of(sizes)
 
             apart = np.abs(to_router[queries, pages] - self._parent_distances[entries])
-            possible = apart - self._radii[entries] <= horizon[queries]
+            possible = (apart - self._radii[entries] <= horizon[queries]) & self._can_rank[entries]
             queries, entries = queries[possible], entries[possible]
             scores, distances = self._measure(batch[queries], entries)
 

@@ -4,7 +4,8 @@ Every vector is rounded to 8-bit integers with a scale of its own. The product o
 estimates all their inner products, and the lengths of the rounding errors bound how far off each
 estimate can be. A pair survives unless k others are better for certain. Only survivors are computed
 again from the original vectors, and heaps merge each query's results from all blocks. The bounds
-always hold, so no true neighbour is lost: the recall is 1.
+always hold, so no true neighbour is lost: the recall is 1. Of a group of equal vectors, only those
+few that can win a tie enter the tiles.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from firmscore.llm.arrays import runs_of, to_lists
 from firmscore.llm.vectors import (
     best_per_query,
+    earlier_copies,
     finite_vectors,
     for_block_pairs,
     in_blocks,
@@ -118,6 +120,8 @@ def _search_block(asking: pa.Table, searched: pa.Table, k: int) -> pa.Table:
     """Each query's `k` nearest within one block, nearest first."""
     queries, targets = matrices(asking, searched)
     query_ids, target_ids = np.asarray(asking["vec_id"]), np.asarray(searched["vec_id"])
+    can_rank = earlier_copies(targets, target_ids) <= k
+    targets, target_ids = targets[can_rank], target_ids[can_rank]
     found = []
     # One more than k, since a query's own row may be among its best.
     for rows, columns in surviving_pairs(quantise(queries), quantise(targets), k + 1):

@@ -86,6 +86,18 @@ def matrices(*tables: pa.Table) -> list[np.ndarray]:
     return filled
 
 
+def earlier_copies(vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row of the matrix, how many rows of smaller id are equal to it.
+
+    Ties go to the smaller id, and a query excludes only itself, so a row with more than k earlier
+    copies is in no top k. No bound on scores could tell it from the first of them.
+    """
+    _, groups = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order, counts = np.lexsort((ids, groups)), np.empty(len(ids), np.int32)
+    counts[order] = places_of(np.bincount(groups))
+    return counts
+
+
 def best_per_query(queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """The indices of each query's `k` highest scores, ties to the smaller id, in that order."""
     order = np.lexsort((ids, -scores, queries))

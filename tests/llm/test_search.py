@@ -8,7 +8,7 @@ import pytest
 
 from firmscore.llm import metric_tree, queries
 from firmscore.llm.tile_search import nearest_neighbours, quantise, surviving_pairs
-from firmscore.llm.vectors import in_blocks
+from firmscore.llm.vectors import earlier_copies, in_blocks
 from firmscore.operators.frames import literal_table
 from tests.llm.support import defined, with_odd_ids
 from tests.support import assert_same_rows
@@ -90,6 +90,21 @@ def test_the_tree_avoids_most_products_on_clustered_vectors():
     assert search.n_computed < 0.2 * 40 * 4000
 
 
+def test_copies_are_counted_in_the_order_of_their_ids():
+    points = np.array([[1, 2], [2, 1], [1, 2], [1, 2], [0, 0]])
+    assert earlier_copies(points, np.array([9, 8, -3, 4, 5])).tolist() == [2, 0, 0, 1, 0]
+
+
+def test_the_tree_does_not_compare_a_group_of_copies_with_itself():
+    points = np.random.default_rng(9).integers(-100, 100, (6000, 4))
+    points[::3] = 150
+    block = pa.table({"block": [0] * 6000, "vec_id": range(6000), "embedding": list(points)})
+    search = metric_tree.TreeSearch(block[::300], metric_tree.bulk_load(block, 16), 10)
+    found = search.results()["vec_id"].to_pylist()
+    assert found == [*range(3, 33, 3)] + [*range(0, 30, 3)] * 19
+    assert search.n_computed < 0.1 * 20 * 2000
+
+
 def test_few_pairs_survive_the_bounds_and_the_true_neighbours_are_among_them():
     points = np.random.default_rng(8).normal(size=(3000, 64))
     ((rows, columns),) = surviving_pairs(quantise(points[:50]), quantise(points), 20)
