@@ -13,13 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscore.llm.arrays import chunks, from_lists, owners_of, reduce_lists, runs_of, to_lists
 from firmscore.llm.factorisation import FactorisationMachine, SparseRows
 from firmscore.llm.rows import text_or_empty
-from firmscore.llm.training import labelled_sample
+from firmscore.llm.training import labelled_sample, load_model, save_model
 from firmscore.llm.words import CHUNK_BYTES, Words, hashes_of, split_words
 from firmscore.sources.workspace import Scratch
 
@@ -78,6 +78,25 @@ class QualityClassifier:
         rows = SparseRows(from_lists(table["features"])[0], *from_lists(table["values"]))
         return cls(FactorisationMachine.fit(rows, np.asarray(table["label"]), N_FEATURES), metadata)
 
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, metadata: Sequence[Column] = ()
+    ) -> QualityClassifier:
+        """The classifier that was last saved at `path`. Give the `metadata` it was fitted with."""
+        saved = load_model(spark, path, "quality")
+        if saved["n_metadata"] != len(metadata):
+            raise ValueError(f"the model at {path} reads {saved['n_metadata']} metadata columns")
+        return cls(FactorisationMachine(saved["bias"], np.float32(saved["parameters"])), metadata)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the classifier as the next version at `path`, to score other corpora with."""
+        values = {
+            "bias": self.machine.bias,
+            "parameters": self.machine.parameters.tolist(),
+            "n_metadata": len(self.metadata),
+        }
+        save_model(spark, path, "quality", values)
+
     def score(self) -> Column:
         """The probability that a row's whole `text` is of good quality; a null text is empty."""
         machine = self.machine

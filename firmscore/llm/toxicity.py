@@ -1,39 +1,36 @@
 """Scoring toxicity with a string-kernel support vector machine, trained on labelled sentences.
 
 One insult makes a sentence toxic, and one such sentence a document, however long the rest is. So
-the machine judges terms, and a text is as toxic as its worst term (a multiple-instance machine:
-Andrews, Tsochantaridis and Hofmann, 2002). It learns each toxic sentence by its most telling terms,
-and the clean sentences by those of their terms on which its errors would cost most. A term weighs
-by the root of its number of sentences, so no common word is given up to fit a rare insult.
-
-A term is a word's letters in lower case, so that `I.d-i*o_t` hides nothing, or a run of words of
-one letter, as in `i d i o t`. The kernel tolerates letters that are inserted or doubled.
+the machine judges `terms`, and a text is scored by `pooling` its worst ones (a multiple-instance
+machine: Andrews, Tsochantaridis and Hofmann, 2002). It learns each toxic sentence by its most
+telling terms, and the clean sentences by those of their terms on which its errors would cost most.
+A term weighs by the root of its number of sentences, so no common word is given up to fit a rare
+insult. Terms close gaps and drop symbols; the kernel tolerates inserted and doubled letters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmscore.llm.arrays import chunks, offsets_of, owners_of, places_of, runs_of, to_lists
+from firmscore.llm.arrays import chunks, from_lists, to_lists
+from firmscore.llm.pooling import WORST_TERM_ONLY, fit_weights, probabilities, summarise
 from firmscore.llm.rows import ids_and_texts, text_or_empty
-from firmscore.llm.string_kernel import BIAS, KernelMachine
-from firmscore.llm.training import labelled_sample, logistic
-from firmscore.llm.words import CHUNK_BYTES, split_words
+from firmscore.llm.string_kernel import KernelMachine
+from firmscore.llm.terms import GapCloser, parts_of, terms_of
+from firmscore.llm.training import labelled_sample, load_model, save_model
+from firmscore.llm.words import CHUNK_BYTES
+from firmscore.operators.frames import literal_table
 from firmscore.operators.joins import join_many_to_one, with_key_in
 from firmscore.sources.workspace import Scratch, frugal_scratch
 
 _SENTENCE_BREAK = r"(?<=\w\w[.!?]) |\n"
 
-# Longer runs of letters, as in scripts without spaces, are cut into half-overlapping terms.
-_LONGEST_TERM = 20
-
 # A term's share of toxic texts is estimated as if it had also been seen in this many average ones.
 _PRIOR_TEXTS = 3
 
@@ -45,24 +42,27 @@ _SURE_SHARE = 4 / (4 + _PRIOR_TEXTS)
 # The machine is fitted again this often, each time with more of the clean terms that trouble it.
 _REFITS = 3
 
-# The score is the logistic function of this multiple of the margin.
-_STEEPNESS = 4.0
-
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
     """A fitted machine. Without toxic and clean examples it finds nothing toxic."""
 
     machine: KernelMachine
+    gaps: GapCloser
+    pooling: tuple[float, ...] = WORST_TERM_ONLY
 
     @classmethod
     def fit(
         cls, documents: DataFrame, labels: DataFrame, max_training_rows: int = 10_000
     ) -> ToxicityClassifier:
-        """Learn from the sentences of a `labelled_sample` of up to `max_training_rows`."""
+        """Learn from the sentences of a `labelled_sample` of up to `max_training_rows`.
+
+        The pooling is then fitted on the same documents, of which five numbers each are collected.
+        """
         with frugal_scratch(documents.sparkSession, "toxicity") as scratch:
             sample = labelled_sample(ids_and_texts(documents), labels, max_training_rows, scratch)
-            return cls.fit_sentences(scratch.materialize(label_sentences(sample, scratch)))
+            fitted = cls.fit_sentences(scratch.materialize(label_sentences(sample, scratch)))
+            return replace(fitted, pooling=_fit_pooling(sample, fitted.machine, fitted.gaps))
 
     @classmethod
     def fit_sentences(
@@ -100,23 +100,33 @@ class ToxicityClassifier:
                 clean_terms |= _top_terms(clean, clean_cost * F.sqrt("n_clean"), loss, max_terms)
                 machine = fitted([*clean_terms])
                 machine = fitted(_by_support(machine, clean_terms))
-        return cls(machine)
+            return cls(machine, GapCloser(toxic_terms, _ordinary_parts(toxic_terms, clean)))
 
-    def score(self) -> Column:
-        """How likely a row's whole `text` is toxic; lowest if it is null or has no letters."""
-        machine = self.machine
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityClassifier:
+        """The classifier that was last saved at `path`."""
+        saved = load_model(spark, path, "toxicity")
+        machine = KernelMachine(np.int32(saved["subsequences"]), np.float32(saved["weights"]))
+        return cls(machine, GapCloser(saved["wanted"], saved["ordinary"]), tuple(saved["pooling"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the classifier as the next version at `path`, to score other corpora with."""
+        values = {
+            "subsequences": self.machine.subsequences.tolist(),
+            "weights": self.machine.weights.tolist(),
+            "wanted": sorted(self.gaps.wanted),
+            "ordinary": sorted(self.gaps.ordinary),
+            "pooling": self.pooling,
+        }
+        save_model(spark, path, "toxicity", values)
 
-        def worst_margins(texts: pa.Array) -> np.ndarray:
-            terms, codes, owners = terms_of(texts)
-            margins = np.full(len(texts), BIAS)
-            np.maximum.at(margins, owners, machine.margins(terms)[codes])
-            return margins
+    def score(self) -> Column:
+        """How likely a row's whole `text` is toxic; a null text scores as one of clean words."""
+        machine, gaps, pooling = self.machine, self.gaps, self.pooling
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            parts = chunks([pa.record_batch({"text": texts})], "text", 2 * CHUNK_BYTES)
-            margins = np.concatenate([worst_margins(part["text"]) for part in parts])
-            return pa.array(logistic(_STEEPNESS * margins))
+            return pa.array(probabilities(_summaries(texts, machine, gaps), pooling))
 
         return toxicity(text_or_empty())
 
@@ -140,49 +150,31 @@ def label_sentences(documents: DataFrame, scratch: Scratch) -> DataFrame:
     return sentences.where("label = 0").select("text", "label").union(toxic)
 
 
-def terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms of the texts, and for each occurrence the numbers of its term and text."""
-    words = split_words(texts)
-    letters = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"\PL+", "")
-    lengths = np.asarray(pc.utf8_length(letters))[words.codes]
-    codes, owners = words.codes[lengths > 0], owners_of(words.counts)[lengths > 0]
-
-    singles = np.flatnonzero(lengths[lengths > 0] == 1)
-    firsts, sizes = runs_of(singles - np.arange(len(singles)) + owners[singles])
-    nothing = pa.scalar("", letters.type)
-    spelled = pc.binary_join(to_lists(letters.take(codes[singles]), sizes), nothing)
-    codes = np.concatenate([np.delete(codes, singles), len(letters) + np.arange(len(sizes))])
-    owners = np.concatenate([np.delete(owners, singles), owners[singles[firsts]]])
-
-    pieces, n_pieces = _cut_long(pa.concat_arrays([letters, spelled]))
-    distinct, starts = pieces.dictionary_encode(), offsets_of(n_pieces)
-    long = np.flatnonzero((n_pieces > 1)[codes])
-    n_more = n_pieces[codes[long]] - 1
-    more = np.repeat(starts[codes[long]] + 1, n_more) + places_of(n_more)
-    codes = np.asarray(distinct.indices)[np.concatenate([starts[codes], more])]
-    return distinct.dictionary, codes, np.concatenate([owners, np.repeat(owners[long], n_more)])
-
-
-def _cut_long(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The strings in order, each long one replaced by its pieces, and the number for each."""
-    stride = _LONGEST_TERM // 2
-    n_pieces = np.maximum(1, (np.asarray(pc.utf8_length(strings)) - 1) // stride)
-    pieces = [
-        string[start : start + _LONGEST_TERM]
-        for string in strings.filter(n_pieces > 1).to_pylist()
-        for start in range(0, len(string) - stride, stride)
-    ]
-    is_piece = np.repeat(n_pieces > 1, n_pieces)
-    with_gaps = strings.take(pa.array(owners_of(n_pieces), mask=is_piece))
-    return pc.replace_with_mask(with_gaps, is_piece, pa.array(pieces, strings.type)), n_pieces
-
-
-def _occurrences(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Like `terms_of`, with each term once for each text."""
-    terms, codes, owners = terms_of(chunk["text"])
-    pairs = np.sort(owners << 32 | codes)
-    pairs = pairs[runs_of(pairs)[0]]
-    return terms, pairs & 0xFFFFFFFF, pairs >> 32
+def _summaries(texts: pa.Array, machine: KernelMachine, gaps: GapCloser) -> np.ndarray:
+    parts = []
+    for chunk in chunks([pa.record_batch({"text": texts})], "text", 2 * CHUNK_BYTES):
+        terms, codes, owners = terms_of(chunk["text"], gaps)
+        parts.append(summarise(machine.margins(terms)[codes], owners, len(chunk)))
+    return np.concatenate(parts)
+
+
+def _fit_pooling(sample: DataFrame, machine: KernelMachine, gaps: GapCloser) -> tuple[float, ...]:
+    width = len(WORST_TERM_ONLY)
+
+    @F.arrow_udf("array<double>")
+    def summary(texts: pa.Array) -> pa.Array:
+        return to_lists(_summaries(texts, machine, gaps).ravel(), np.full(len(texts), width))
+
+    rows = sample.select("doc_id", "label", summary("text").alias("summary"))
+    table = rows.toArrow().sort_by("doc_id")
+    summaries = from_lists(table["summary"])[0].reshape(-1, width)
+    return fit_weights(summaries, np.asarray(table["label"]))
+
+
+def _ordinary_parts(toxic_terms: Iterable[str], clean: DataFrame) -> list[str]:
+    """The parts of the toxic terms, at most 209 of each, that are `clean` terms themselves."""
+    parts = literal_table(clean.sparkSession, zip(parts_of(toxic_terms)), "term string")
+    return [row.term for row in clean.select("term").join(F.broadcast(parts), "term").collect()]
 
 
 def _evidence(labelled: DataFrame) -> DataFrame:
@@ -190,7 +182,7 @@ def _evidence(labelled: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", CHUNK_BYTES):
-            terms, codes, owners = _occurrences(chunk)
+            terms, codes, owners = terms_of(chunk["text"])
             labels = np.asarray(chunk["label"])[owners]
             n_clean = np.bincount(codes[labels == 0], minlength=len(terms))
             n_toxic = np.bincount(codes[labels == 1], minlength=len(terms))
@@ -215,7 +207,7 @@ def _witnesses(sentences: DataFrame, evidence: DataFrame) -> DataFrame:
     def distinct_terms(texts: pa.Array) -> pa.Array:
         lists = []
         for chunk in chunks([pa.record_batch({"text": texts})], "text", CHUNK_BYTES):
-            terms, codes, owners = _occurrences(chunk)
+            terms, codes, owners = terms_of(chunk["text"])
             lists.append(to_lists(terms.take(codes), np.bincount(owners, minlength=len(chunk))))
         return pa.concat_arrays(lists)
 

@@ -1,12 +1,15 @@
-"""Choosing the labelled documents that a classifier learns from."""
+"""Choosing the labelled documents that a classifier learns from, and keeping what it learnt."""
 
 from __future__ import annotations
 
+from typing import Any
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscore.llm.rows import limit_batches, one_row_per_id
+from firmscore.sources.store import Store
 from firmscore.sources.workspace import Scratch
 
 
@@ -35,6 +38,21 @@ def labelled_sample(
     return one_row_per_id(scratch.materialize(sample), "doc_id")
 
 
+def save_model(spark: SparkSession, path: str, kind: str, values: dict[str, Any]) -> None:
+    """Publish a model's numbers as JSON in one step. Models of other kinds at `path` stay."""
+    store = Store(spark, path)
+    store.properties[kind] = values
+    store.commit()
+
+
+def load_model(spark: SparkSession, path: str, kind: str) -> dict[str, Any]:
+    """The values that `save_model` last published for this kind of model."""
+    models = Store(spark, path).properties
+    if kind not in models:
+        raise FileNotFoundError(f"no {kind} model has been saved at {path}")
+    return models[kind]
+
+
 def logistic(margins: np.ndarray) -> np.ndarray:
     """Margins as probabilities, without overflow."""
     return 0.5 + 0.5 * np.tanh(np.asarray(margins, np.float64) / 2)

@@ -11,12 +11,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmscore.llm import queries
+from firmscore.llm import pooling, queries
 from firmscore.llm.factorisation import FactorisationMachine, SparseRows
 from firmscore.llm.quality import QualityClassifier
 from firmscore.llm.rows import read_table
 from firmscore.llm.string_kernel import DECAY, kernel
-from firmscore.llm.toxicity import ToxicityClassifier, terms_of
+from firmscore.llm.terms import GapCloser, terms_of
+from firmscore.llm.toxicity import ToxicityClassifier
 from firmscore.llm.training import labelled_sample
 from firmscore.operators.frames import literal_table
 from firmscore.sources.workspace import Scratch
@@ -91,6 +92,56 @@ def test_terms_undo_disguises_and_cover_long_words():
     assert found == [{"idiot", "x"}, {"yzz", "ok"}, set(), pieces]
 
 
+@pytest.mark.parametrize(
+    ("texts", "closed"),
+    [
+        (["é", "an id iot!"], [("idiot", 1)]),
+        (["Id. - io\nt", "ду рак"], [("idiot", 0), ("дурак", 1)]),
+        (["an id", "iot device"], []),
+        (["solid iot", "id iota"], []),
+        (["it is worth less", "wor thless"], [("worthless", 1)]),
+        (["", "42"], []),
+    ],
+)
+def test_gaps_close_only_between_whole_words_of_one_text_that_are_not_all_ordinary(texts, closed):
+    gaps = GapCloser(["idiot", "worthless", "дурак"], ordinary=["worth", "less", "id"])
+    terms, codes, owners = terms_of(pa.array(texts), gaps)
+    found = zip(terms.take(codes).to_pylist(), owners)
+    assert [pair for pair in found if pair[0] in gaps.wanted] == closed
+
+
+def test_doubtful_terms_count_together_and_no_length_dilutes_a_sure_one():
+    def summaries(*texts: tuple[list[float], int]) -> np.ndarray:
+        margins = [[*suspects, *[-1.2] * n_clean] for suspects, n_clean in texts]
+        owners = np.repeat(range(len(texts)), list(map(len, margins)))
+        return pooling.summarise(np.concatenate(margins), owners, len(texts))
+
+    toxic = [([1.0], 200), ([-0.3, -0.4, -0.5], 200), ([-0.1], 20)]
+    clean = [([-0.1], 900), ([], 200), ([], 0)]
+    weights = pooling.fit_weights(summaries(*toxic * 20, *clean * 20), np.repeat([1, 0], 60))
+    scores = pooling.probabilities(summaries(*toxic, ([0.5], 100_000), *clean), weights)
+    assert scores[:4].min() > 0.8 and scores[4:].max() < 0.2
+
+
+def test_saved_classifiers_score_as_before(spark, tmp_path):
+    draw, labels = random.Random(5), labels_of(spark, [0, 1] * 30)
+    texts = [prose(draw, 2) + " IDIOT###" * (n % 2) for n in range(60)]
+    documents, metadata, path = documents_of(spark, texts), [F.col("lang")], str(tmp_path)
+    quality = QualityClassifier.fit(documents, labels, metadata)
+    toxicity = ToxicityClassifier.fit(documents, labels)
+    quality.save(spark, path)
+    with pytest.raises(FileNotFoundError, match="no toxicity model"):
+        ToxicityClassifier.load(spark, path)
+    with pytest.raises(ValueError, match="reads 1 metadata"):
+        QualityClassifier.load(spark, path)
+    toxicity.save(spark, path)
+
+    unseen = documents_of(spark, [*texts[:4], "an id iot", None])
+    loaded = QualityClassifier.load(spark, path, metadata), ToxicityClassifier.load(spark, path)
+    for before, after in zip((quality, toxicity), loaded):
+        assert sorted(after.apply(unseen).collect()) == sorted(before.apply(unseen).collect())
+
+
 def test_insults_are_found_despite_gaps_and_inserted_characters(spark):
     draw = random.Random(3)
     sentences = [(prose(draw, 1), 0) for _ in range(300)] + [(None, 1), ("idiot", None)]
@@ -98,10 +149,11 @@ def test_insults_are_found_despite_gaps_and_inserted_characters(spark):
     training = literal_table(spark, sentences, "text string, label int")
     classifier = ToxicityClassifier.fit_sentences(training)
     disguised = ["IDIOT", "i d i o t", "m.o.r.o.n", "stuupid", "idxiot", "worthlesss", "mor0on"]
+    disguised += ["stu pid", "mo r on", "wor- thl ess"]
     toxic = [f"{prose(draw, 3)} You {insult} there." for insult in disguised]
     clean = [prose(draw, 20_000), "An idea, a moral, a study of the world.", None, "", "123"]
     scores = scores_of(spark, classifier, [*toxic, f"{clean[0]} moron", *clean])
-    assert [score >= 0.3 for score in scores] == [True] * 8 + [False] * 5
+    assert [score >= 0.3 for score in scores] == [True] * 11 + [False] * 5
 
 
 def test_insults_that_never_stand_alone_are_learnt_and_their_look_alikes_stay_clean(spark):
