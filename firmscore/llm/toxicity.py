@@ -10,6 +10,7 @@ insult. Terms close gaps and drop symbols; the kernel tolerates inserted and dou
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -39,6 +40,10 @@ _PRIOR_TEXTS = 3
 _WITNESSES = 3
 _SURE_SHARE = 4 / (4 + _PRIOR_TEXTS)
 
+# Where toxic documents are common, chance gives many of their terms that share. A sure term's own
+# rate must also explain its documents' labels better than the overall rate does, by these odds.
+_SURE_ODDS = 1000
+
 # The machine is fitted again this often, each time with more of the clean terms that trouble it.
 _REFITS = 3
 
@@ -144,6 +149,8 @@ def label_sentences(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """
     sentences = documents.withColumn("text", F.explode(F.split("text", _SENTENCE_BREAK)))
     telling = scratch.materialize(_evidence(documents).where("is_telling AND n_toxic > 1"))
+    beyond_chance = F.col("log_odds") >= math.log(_SURE_ODDS)
+    telling = telling.withColumn("is_sure", F.col("is_sure") & beyond_chance)
     witnesses = scratch.materialize(_witnesses(sentences.where("label = 1"), telling))
     trusted = witnesses.groupBy("term", "is_sure").count().where("is_sure OR count > 1")
     toxic = with_key_in(witnesses, trusted, "term").select("text", F.lit(1)).distinct()
@@ -178,7 +185,10 @@ def _ordinary_parts(toxic_terms: Iterable[str], clean: DataFrame) -> list[str]:
 
 
 def _evidence(labelled: DataFrame) -> DataFrame:
-    """Per `term`: its texts by label, the estimated toxic `share`, and if it `is_telling`."""
+    """Per `term`: its texts by label, the estimated toxic `share`, and if it `is_telling`.
+
+    With a high share it `is_sure`; `log_odds` tells how unlikely its counts are to be chance.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", CHUNK_BYTES):
@@ -191,12 +201,17 @@ def _evidence(labelled: DataFrame) -> DataFrame:
     prior = labelled.agg(F.avg("label")).first()[0] or 0.0
     n_clean, n_toxic = F.col("n_clean"), F.col("n_toxic")
     share = (n_toxic + prior * _PRIOR_TEXTS) / (n_toxic + n_clean + _PRIOR_TEXTS)
+    log_odds = sum(
+        F.when(n > 0, n * F.log(F.try_divide(n, (n_toxic + n_clean) * rate))).otherwise(0)
+        for n, rate in ((n_toxic, prior), (n_clean, 1 - prior))
+    )
     return (
         labelled.select("text", "label")
         .mapInArrow(count, "term string, n_clean long, n_toxic long")
         .groupBy("term")
         .agg(F.sum(n_clean).alias("n_clean"), F.sum(n_toxic).alias("n_toxic"))
         .withColumns({"share": share, "is_telling": (n_toxic > n_clean) & (share > prior)})
+        .withColumns({"is_sure": share >= _SURE_SHARE, "log_odds": log_odds})
     )
 
 
@@ -216,10 +231,9 @@ def _witnesses(sentences: DataFrame, evidence: DataFrame) -> DataFrame:
     most_telling = Window.partitionBy("doc_id").orderBy(F.desc("share"), F.desc("term"))
     best = (
         join_many_to_one(terms, evidence.where("is_telling"), "term")
-        .groupBy("doc_id", "term", "share")
+        .groupBy("doc_id", "term", "share", "is_sure")
         .agg(F.max("sentence").alias("sentence"))
         .withColumn("place", F.row_number().over(most_telling))
-        .withColumn("is_sure", F.col("share") >= _SURE_SHARE)
         .where(f"place <= {_WITNESSES} AND (place = 1 OR is_sure)")
     )
     return best.join(keyed.distinct(), ["doc_id", "sentence"]).select("term", "is_sure", "text")
