@@ -93,7 +93,7 @@ def tiled_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the number and a digest of its secrets of the base kinds, and all spans."""
+    """Per document, the number and a digest of its matches of the base kinds, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -103,7 +103,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    return find_secrets(read_table(spark, folder, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

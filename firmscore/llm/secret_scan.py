@@ -96,19 +96,24 @@ FORMAT_RULES = (
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, whole_matches: bool = False
+) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and exclusive `end` of each, in code points of `text`.
 
     They are ordered by start, and then as the rules are. Matches of one kind are taken from the
     left and do not overlap; one that fails its check is dropped, but still uses up its text. A null
     text has no secrets. Every row is kept with all its columns, but for one named `secrets`.
+
+    With `whole_matches` a span covers all of its match, so an assignment starts at its name.
     """
 
     @F.arrow_udf(_SPANS)
     def spans_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(rules)
         for texts in batches:
-            yield pa.array([scanner.spans(text.as_py()) for text in texts], _ARROW_SPANS)
+            spans = [scanner.spans(text.as_py(), whole_matches) for text in texts]
+            yield pa.array(spans, _ARROW_SPANS)
 
     limit_batches(documents.sparkSession)
     return documents.withColumn("secrets", spans_of(text_or_empty()))
@@ -145,14 +150,15 @@ class Scanner:
             self._automaton.add_word(keyword, (len(keyword), numbers))
         self._automaton.make_automaton()
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
+    def spans(self, text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
         found, used_up_to = [], [0] * len(self._rules)
         for start, number in sorted(self._hits(text)):
             if start >= used_up_to[number] and (match := self._patterns[number].match(text, start)):
                 used_up_to[number] = match.end()
                 secret = match.lastindex or 0
                 if self._rules[number].is_valid(match[secret]):
-                    found.append((match.start(secret), number, match.end(secret)))
+                    shown = 0 if whole_matches else secret
+                    found.append((match.start(shown), number, match.end(shown)))
         return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def redact(self, text: str | None) -> str | None:

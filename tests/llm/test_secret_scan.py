@@ -38,9 +38,9 @@ FRAGMENTS = [
 BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 
 
-def spans_by_brute_force(text: str | None) -> list[tuple[str, int, int]]:
+def spans_by_brute_force(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in BASE
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -120,7 +120,7 @@ def test_empty_table(spark):
 def test_query_equals_brute_force_without_a_shuffle(spark, small):
     expected = []
     for doc_id, text in read_table(spark, small, "documents").select("doc_id", "text").collect():
-        spans = spans_by_brute_force(text)
+        spans = spans_by_brute_force(text, whole=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in BASE]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
@@ -128,3 +128,13 @@ def test_query_equals_brute_force_without_a_shuffle(spark, small):
     assert_same_rows(result.drop("spans"), expected)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and plan.count("spans_of(") == 1
+
+
+def test_the_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    documents = documents_of(spark, [f"é Token = '{'ab' * 16}' passwd=short"])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43"
+    assert_same_rows(
+        queries.secret_spans(spark, str(tmp_path)).drop("doc_id"),
+        [(1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)],
+    )
