@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmscore.operators import joins
 from firmscore.plans import audits, cleaning, features, history, identity, profile, sketches
-from firmscore.schema import COMPANY_TABLES, CONTACTS, REGISTRY
+from firmscore.schema import CHANGES, COMPANY_TABLES, CONTACTS, REGISTRY
 from firmscore.sources.tables import FrameSource
 from tests.support import final_plan, rows_moved, visit, write_tables
 
@@ -97,3 +97,27 @@ def test_an_id_with_a_third_of_all_rows_is_split_between_tasks(large):
     totals = features.contact_flags(large, source).agg(F.count("*"), F.sum("is_email"))
     assert "skew=true" in final_plan(totals)
     assert totals.collect() == [(150_000, 0)]
+
+
+def visited_often(session, n_companies: int, n_records: int) -> FrameSource:
+    """Companies with distinct changes, 100 to a visit, and no other satellite rows."""
+
+    def table_of(table, n_rows: int, company: str):
+        return session.range(0, n_rows, 1, 4).selectExpr(
+            f"string({company}) AS chanle_id",
+            f"concat('firm ', {company}) AS company_name",
+            f"string(date_add(DATE '2000-01-01', int(id DIV 100))) AS {table.time_column}",
+            *(f"md5(string(id)) AS {attribute}" for attribute in table.attributes),
+        )
+
+    tables = {table: table_of(table, 0, "id") for table in COMPANY_TABLES}
+    tables[REGISTRY] = table_of(REGISTRY, n_companies, "id")
+    tables[CHANGES] = table_of(CHANGES, n_records, f"id DIV 100 % {n_companies}")
+    return FrameSource(tables)
+
+
+def test_a_profile_shuffles_each_record_only_once(large, tmp_path):
+    with rows_moved(large, tmp_path / "log") as moved:
+        rows = profile.company_profile(large, visited_often(large, 300, 30_000)).collect()
+    assert [row.business_change_num for row in rows] == [100] * 300
+    assert moved["shuffled"] < 1.1 * 30_000
