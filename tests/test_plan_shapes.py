@@ -121,3 +121,9 @@ def test_a_profile_shuffles_each_record_only_once(large, tmp_path):
         rows = profile.company_profile(large, visited_often(large, 300, 30_000)).collect()
     assert [row.business_change_num for row in rows] == [100] * 300
     assert moved["shuffled"] < 1.1 * 30_000
+
+
+def test_counting_records_never_sorts_all_those_of_one_id(large):
+    counts = profile.record_counts(large, visited_often(large, 1, 30_000))
+    assert "SortMergeJoin" not in final_plan(counts)
+    assert [(row.n_records, row.n_facts) for row in counts.collect()] == [(30_000, 30_000)]
