@@ -167,3 +167,21 @@ def test_refreshed_scores_equal_a_full_run_also_under_a_new_model(
     merge_scores(store, read_tables(spark, empty, [REGISTRY]), ScoringModel.load(spark, other_path))
     assert_same_rows(stored_scores(store), score_job(spark, dirty, other_path, table=None))
     assert max(score for _, score in stored_scores(store).collect()) < 6
+
+
+def test_a_load_that_touches_most_companies_reads_the_store_only_a_few_times(
+    spark, tmp_path, monkeypatch
+):
+    def visits(numbers: range, time: str) -> list[dict]:
+        return [visit(REGISTRY, str(number), f"firm {number % n}", time) for number in numbers]
+
+    monkeypatch.setattr(buckets, "MAX_BROADCAST_BYTES", 0)
+    n, store = 5000, Store(spark, tmp_path / "store")
+    first, second = visits(range(n), "2018-01-01"), visits(range(2000, n + 1000), "2018-02-01")
+    merge_features(store, load_of(spark, tmp_path / "first", {REGISTRY: first}))
+    with rows_moved(spark, tmp_path / "log") as moved:
+        changed = merge_features(store, load_of(spark, tmp_path / "second", {REGISTRY: second}))
+    assert_same_rows(changed.groupBy("is_deleted").count(), [(True, 1000), (False, 1000)])
+    whole = write_tables(tmp_path / "whole", {REGISTRY: first + second})
+    assert_as_defined(store.read(FEATURES_TABLE), whole, "company_features")
+    assert moved["read"] < 12 * n

@@ -9,7 +9,7 @@ from firmscore.sources import buckets
 from firmscore.sources import store as store_module
 from firmscore.sources.buckets import KeySet
 from firmscore.sources.store import Store
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, rows_moved
 
 
 def changes(spark, *rows):
@@ -88,3 +88,13 @@ def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
 def test_reading_an_absent_table_names_it(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table scores"):
         Store(spark, tmp_path).read("scores")
+
+
+def test_the_first_write_of_a_table_causes_no_shuffle(spark, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    with rows_moved(spark, tmp_path / "log") as moved:
+        store.merge("keyed", spark.range(5000), ["id"], found_by=["id"])
+        store.append("log", spark.range(5000), found_by=["id"])
+    assert moved["shuffled"] == 0
+    for table in ("keyed", "log"):
+        assert_same_rows(store.read(table, KeySet(spark.range(7, 9))), [(7,), (8,)])
