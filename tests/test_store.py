@@ -98,3 +98,15 @@ def test_the_first_write_of_a_table_causes_no_shuffle(spark, tmp_path):
     assert moved["shuffled"] == 0
     for table in ("keyed", "log"):
         assert_same_rows(store.read(table, KeySet(spark.range(7, 9))), [(7,), (8,)])
+
+
+def test_a_lookup_of_many_keys_shuffles_little_more_than_it_finds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = Store(session, tmp_path / "store")
+    store.replace("numbers", session.range(100_000), found_by=["id"])
+    with rows_moved(session, tmp_path / "log") as moved:
+        found = store.read("numbers", KeySet(session.range(0, 100_000, 20, 1))).collect()
+    assert_same_rows(found, zip(range(0, 100_000, 20)))
+    assert moved["shuffled"] < 20_000
