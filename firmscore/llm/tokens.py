@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,11 +20,13 @@ from firmscore.llm.words import split_words
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-# Each distinct word of a chunk is encoded once, so larger chunks save more.
-_WORDWISE_CHUNK_BYTES = 12 << 20
+_WORDWISE_CHUNK_BYTES = 6 << 20
 _TEXTWISE_CHUNK_BYTES = 1 << 20
 _WORDS_PER_CALL = 200
 
+# How much a worker remembers of the words that it saw last, and of their ids.
+_REMEMBERED_BYTES = 24 << 20
+
 # A text on which any tokenizer that keeps or looks across white space gives itself away.
 _PROBE = " It's one,\ttwo  of the\r\nthree\x0b4 5\x0c. "
 
@@ -42,24 +47,52 @@ def token_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode, chunk_bytes = _encode_textwise, _TEXTWISE_CHUNK_BYTES
+    encode, chunk_bytes = partial(_encode_textwise, tokenizer), _TEXTWISE_CHUNK_BYTES
     if _ignores_white_space(tokenizer):
-        tokenizer.add_special_tokens(["\n"])
-        encode, chunk_bytes = _encode_wordwise, _WORDWISE_CHUNK_BYTES
+        encode, chunk_bytes = WordwiseEncoder(tokenizer), _WORDWISE_CHUNK_BYTES
     # A worker unpacks a broadcast once, and keeps it for all of its tasks.
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = documents.sparkSession.sparkContext.broadcast(encode)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core; the tokenizer's own threads would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for chunk in chunks(batches, "text", chunk_bytes):
-            ids, counts = encode(shared.value, chunk["text"])
+            ids, counts = shared.value(chunk["text"])
             ids = np.insert(ids, offsets_of(counts)[1:], end_id)
             yield _cut(chunk["doc_id"], ids, counts + 1, capacity)
 
     return ids_and_texts(documents).mapInArrow(tokenise, _PIECES)
 
 
+class WordwiseEncoder:
+    """Encodes texts word by word, asking the tokenizer only for words not seen lately."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.add_special_tokens(["\n"])
+        self._tokenizer = tokenizer
+        self._known = _encode_words(tokenizer, pa.array([], pa.string()))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids of each text."""
+        words = split_words(texts)
+        vocabulary = words.vocabulary.cast(pa.string())
+        codes = pc.index_in(self._known["word"], vocabulary)
+        known_codes = np.asarray(codes.drop_null())
+        new_codes = np.delete(np.arange(len(vocabulary)), known_codes)
+        latest_first = pa.concat_batches(
+            [
+                self._known.filter(codes.is_valid()),
+                _encode_words(self._tokenizer, vocabulary.take(new_codes)),
+                self._known.filter(codes.is_null()),
+            ]
+        )
+        self._known = _first_bytes(latest_first, _REMEMBERED_BYTES)
+        row_of_code = np.argsort(np.concatenate([known_codes, new_codes]))
+        ids = latest_first["ids"].take(row_of_code).take(words.codes)
+        bounds = np.asarray(ids.offsets)[offsets_of(words.counts)]
+        return np.asarray(ids.flatten()), np.diff(bounds)
+
+
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     def ids_of(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
@@ -76,18 +109,21 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndar
     return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
 
 
-def _encode_wordwise(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Encode each distinct word once, many to a call, with a line break as a token between them."""
-    words = split_words(texts)
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.RecordBatch:
+    """Each `word` with its `ids`, encoded many to a call with a line break as a token between."""
     calls = (
-        "\n".join([*words.vocabulary[start : start + _WORDS_PER_CALL].to_numpy(False), ""])
-        for start in range(0, len(words.vocabulary), _WORDS_PER_CALL)
+        "\n".join([*words[start : start + _WORDS_PER_CALL].to_numpy(False), ""])
+        for start in range(0, len(words) + 1, _WORDS_PER_CALL)
     )
     encoded = np.concatenate([_encode(tokenizer, [call])[0] for call in calls])
     is_break = encoded == tokenizer.token_to_id("\n")
     lengths = np.diff(np.flatnonzero(is_break), prepend=-1) - 1
-    ids = to_lists(encoded[~is_break], lengths).take(words.codes)
-    return np.asarray(ids.flatten()), np.diff(np.asarray(ids.offsets)[offsets_of(words.counts)])
+    return pa.record_batch({"word": words, "ids": to_lists(encoded[~is_break], lengths)})
+
+
+def _first_bytes(rows: pa.RecordBatch, n_bytes: int) -> pa.RecordBatch:
+    """As many of the first rows as fit into `n_bytes`."""
+    return rows[: bisect_right(range(1, len(rows) + 1), n_bytes, key=lambda n: rows[:n].nbytes)]
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:

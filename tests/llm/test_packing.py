@@ -8,13 +8,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from firmscore.llm import queries
+from firmscore.llm import queries, tokens
 from firmscore.llm.packing import assemble_sequences, pack_pieces
 from firmscore.llm.packing_plan import best_fit, knapsack_table, plan_sequences, size_of
 from firmscore.llm.rows import read_table
@@ -124,3 +125,20 @@ def test_query_reaches_the_lower_bound(spark, small):
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)
     n_tokens = sum(piece[3] for piece in pieces)
     assert count_gapless_sequences(packed, 4096) == math.ceil(n_tokens / 4096)
+
+
+@pytest.mark.parametrize(("memory", "asked_again"), [(1 << 20, set()), (0, {"One", "two,"})])
+def test_remembered_words_are_not_encoded_again(monkeypatch, memory, asked_again):
+    def recording(tokenizer, words):
+        asked.append(set(words.to_pylist()))
+        return encode_words(tokenizer, words)
+
+    asked, encode_words, plain = [], tokens._encode_words, Tokenizer.from_file(tokenizer_file())
+    encoder = tokens.WordwiseEncoder(Tokenizer.from_file(tokenizer_file()))
+    monkeypatch.setattr(tokens, "_encode_words", recording)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", memory)
+    for texts in (["One two, thrée", "two,"], ["four two,", "One"], ["two, One"]):
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        ids, counts = encoder(pa.array(texts))
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == list(map(len, expected))
+    assert asked == [{"One", "two,", "thrée"}, {"four"} | asked_again, asked_again]
