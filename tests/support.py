@@ -89,7 +89,7 @@ def final_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Count the rows that tasks `read` and `shuffled` in the block, from an event log."""
+    """Count the rows `read` and `shuffled` in the block, and the `bytes` shuffled, from a log."""
     folder.mkdir()
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf()
@@ -109,6 +109,7 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if metrics := json.loads(line).get("Task Metrics"):
             moved["read"] += metrics["Input Metrics"]["Records Read"]
             moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:

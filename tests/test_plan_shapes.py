@@ -127,3 +127,26 @@ def test_counting_records_never_sorts_all_those_of_one_id(large):
     counts = profile.record_counts(large, visited_often(large, 1, 30_000))
     assert "SortMergeJoin" not in final_plan(counts)
     assert [(row.n_records, row.n_facts) for row in counts.collect()] == [(30_000, 30_000)]
+
+
+def seen_once(session, n_companies: int, tables=COMPANY_TABLES) -> FrameSource:
+    """Companies with one row in each of the `tables`, each collected at a time of its own."""
+
+    def table_of(table):
+        time = f"string(timestamp_seconds(1500000000 + pmod(hash(id, '{table.name}'), 10000000)))"
+        return session.range(0, n_companies * (table in tables), 1, 1).selectExpr(
+            "string(id) AS chanle_id",
+            "concat('firm ', id) AS company_name",
+            f"{time} AS {table.time_column}",
+            *(f"'some text' AS {attribute}" for attribute in table.attributes),
+        )
+
+    return FrameSource({table: table_of(table) for table in COMPANY_TABLES})
+
+
+def test_a_profile_shuffles_few_bytes_per_company(large, tmp_path):
+    with rows_moved(large, tmp_path / "log") as moved:
+        rows = profile.company_profile(large, seen_once(large, 10_000)).collect()
+    defaults = [(row.execute_type, row.execute_persons_num) for row in rows]
+    assert defaults == [("some text", 1)] * 10_000
+    assert moved["bytes"] < 650 * 10_000
