@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +17,33 @@ from firmscore.jobs.stored_profiles import (
     merge_features,
     merge_registry,
     merge_scores,
+    rescore,
+    stored_features,
     stored_scores,
 )
 from firmscore.jobs.stored_registry import StoredRegistry
-from firmscore.model.provision import saved_model
-from firmscore.model.saved import COMPANY_SCORE
+from firmscore.model.dataset import TrainingSet
+from firmscore.model.provision import default_model_path, save_fitted
+from firmscore.model.saved import COMPANY_SCORE, ScoringModel
 from firmscore.operators.diff import UNCHANGED, UPDATE, changed_rows, compare_versions, row_actions
 from firmscore.plans.features import FEATURE_INPUTS, FEATURES_TABLE
-from firmscore.schema import COMPANY_TABLES, ID, LOAD_DATE, NAME, REGISTRY
-from firmscore.sources.store import Store
+from firmscore.plans.lookups import code_lookups
+from firmscore.schema import (
+    ALL_TABLES,
+    COMPANY_TABLES,
+    ID,
+    LABELS,
+    LOAD_DATE,
+    NAME,
+    REGISTRY,
+    STANDARD_CODES,
+)
+from firmscore.sources.store import Draft, Store
 from firmscore.sources.tables import SourceLike, Tables, read_tables
 from firmscore.sources.workspace import output_folder
 
+Load = TypeVar("Load")
+
 # The days on which the loads after the first begin: two monthly ones, or one for the last days.
 MONTHLY_LOADS = (date(2018, 5, 1), date(2018, 6, 1))
 LATEST_LOAD = (date(2018, 5, 25),)
@@ -95,19 +111,22 @@ def score_refresh(
 ) -> DataFrame:
     """Store the scores of the first load, merge in the others, and compare each name's scores.
 
-    `action` is `insert`, `delete`, `rescore` if any feature changed, or `keep`.
+    `action` is `insert`, `delete`, `rescore` if any feature changed, or `keep`. If no model is
+    saved at `model_path`, one is fitted on the whole input and saved before anything is scored.
     """
-
-    def features_and_scores(store: Store) -> DataFrame:
-        return store.read(FEATURES_TABLE).drop(ID).join(stored_scores(store), NAME)
-
-    model = saved_model(spark, source, model_path)
-    first, final = _merge_in_turn(
-        Store(spark, store_path or output_folder(spark, "refreshed-scores")),
-        split_into_loads(read_tables(spark, source, COMPANY_TABLES), load_starts),
-        merge=lambda store, load: merge_scores(store, load, model),
-        read=features_and_scores,
-    )
+    models = Store(spark, model_path or default_model_path(spark, source))
+    scores = Store(spark, store_path or output_folder(spark, "refreshed-scores"))
+    if models.version:
+        model = ScoringModel(models)
+        first, final = _merge_in_turn(
+            scores,
+            split_into_loads(read_tables(spark, source, COMPANY_TABLES), load_starts),
+            merge=lambda store, load: merge_scores(store, load, model),
+            read=_features_and_scores,
+        )
+    else:
+        tables = read_tables(spark, source, ALL_TABLES)
+        first, final = _fit_and_merge(scores, models, tables, load_starts)
     return (
         compare_versions(first, final, NAME)
         .replace({UPDATE: "rescore", UNCHANGED: "keep"}, subset=["action"])
@@ -120,10 +139,38 @@ def score_refresh(
     )
 
 
+def _fit_and_merge(
+    scores: Store, models: Store, tables: Tables, load_starts: Sequence[date]
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the features of all loads, fit a model on them, then score and publish load by load.
+
+    The merged features are those of the whole input, so the fit need not build them a second time.
+    """
+    lookups = code_lookups(tables[STANDARD_CODES])
+    scores.start_over()
+    merged = [
+        (stored_features(scores, lookups).merge(load), scores.draft())
+        for load in split_into_loads(tables, load_starts)
+    ]
+    training = TrainingSet.build(scores.read(FEATURES_TABLE), lookups, tables[LABELS])
+    model = save_fitted(models, training)
+
+    def score(store: Store, load: tuple[DataFrame, Draft]) -> None:
+        changed, draft = load
+        store.restore(draft)
+        rescore(store, changed, model)
+
+    return _merge_in_turn(scores, merged, merge=score, read=_features_and_scores)
+
+
+def _features_and_scores(store: Store) -> DataFrame:
+    return store.read(FEATURES_TABLE).drop(ID).join(stored_scores(store), NAME)
+
+
 def _merge_in_turn(
     store: Store,
-    loads: Sequence[Tables],
-    merge: Callable[[Store, Tables], object],
+    loads: Sequence[Load],
+    merge: Callable[[Store, Load], object],
     read: Callable[[Store], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
     """Merge the loads one by one; return the stored table after the first and after the last.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -19,10 +19,11 @@ from firmscore.jobs.stored_profiles import (
 )
 from firmscore.jobs.stored_registry import StoredRegistry
 from firmscore.jobs.train import train_job
+from firmscore.model import provision
 from firmscore.model.fitting import BoostingSettings
 from firmscore.model.saved import ScoringModel
 from firmscore.plans.features import FEATURE_INPUTS, FEATURES_TABLE
-from firmscore.schema import COMPANY_TABLES, ID, MANAGERS, NAME, REGISTRY
+from firmscore.schema import COMPANY_TABLES, ID, LABEL_LINE, LABELS, MANAGERS, NAME, REGISTRY
 from firmscore.sources import buckets
 from firmscore.sources.store import Store
 from firmscore.sources.tables import read_tables
@@ -185,3 +186,27 @@ def test_a_load_that_touches_most_companies_reads_the_store_only_a_few_times(
     whole = write_tables(tmp_path / "whole", {REGISTRY: first + second})
     assert_as_defined(store.read(FEATURES_TABLE), whole, "company_features")
     assert moved["read"] < 12 * n
+
+
+def test_a_refresh_that_fits_its_model_reduces_the_records_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(provision, "DEFAULT_SETTINGS", BoostingSettings(n_trees=3))
+    n_records, late = 20_000, {"load_date": date(2018, 6, 1)}
+    keys = [(str(number), f"firm {number}") for number in range(40)]
+    registry = [visit(REGISTRY, *key, "2018-01-01") for key in keys]
+    managers = [visit(MANAGERS, *keys[n % 20], "2018-01-01", str(n)) for n in range(n_records)]
+    rows = {
+        REGISTRY: [*registry, visit(REGISTRY, "0", "renamed", "2018-06-01") | late],
+        MANAGERS: [*managers, visit(MANAGERS, *keys[30], "2018-06-01") | late],
+        LABELS: [{LABEL_LINE: f"{name}_省_{number}"} for number, name in keys],
+    }
+    folder, path = write_tables(tmp_path / "tables", rows), str(tmp_path / "store")
+    with rows_moved(spark, tmp_path / "log") as moved:
+        report = score_refresh(spark, folder, str(tmp_path / "model"), path).collect()
+    assert {row.action for row in report} == {"insert", "delete", "rescore", "keep"}
+    assert Store(spark, path).version == 2
+
+    fitted_apart = str(tmp_path / "other-model")
+    full_run = score_job(spark, folder, fitted_apart, table=None)
+    assert_same_rows(stored_scores(Store(spark, path)), full_run)
+    assert_same_rows(report, score_refresh(spark, folder, fitted_apart, str(tmp_path / "other")))
+    assert moved["shuffled"] < 1.5 * n_records
