@@ -18,6 +18,7 @@ from firmscore.schema import (
     CHANGES,
     COLLECTED_AT,
     COMPANY_TABLES,
+    CONTACTS,
     COURT_DEFAULTS,
     ID,
     KEYS,
@@ -34,6 +35,7 @@ from tests.support import (
     assert_as_defined,
     assert_same_rows,
     defined_rows,
+    rows_moved,
     visit,
     write_file,
     write_tables,
@@ -211,3 +213,31 @@ def test_each_alert_is_raised_exactly_once(spark, consume, whole, stop_after_com
     assert expected
     store = consume([COURT_DEFAULTS], start, stop_after_commit)
     assert_same_rows(store.read(monitors.ALERTS_TABLE), expected)
+
+
+def test_the_status_stream_carries_texts_only_as_far_as_they_break_ties(spark, tmp_path):
+    def noise() -> str:
+        """Text made up for the test, which no shuffle can compress."""
+        return draws.randbytes(length // 2).hex()
+
+    draws, n, length = random.Random(1), 200, 10_000
+    keys = [(str(number), f"firm {number}", "2018-01-01") for number in range(n)]
+    rivals = [("1", "注销"), ("2", "在营")]
+    rows = {
+        REGISTRY: [visit(REGISTRY, *key, *rival, noise()) for key in keys for rival in rivals],
+        CONTACTS: [visit(CONTACTS, *key, noise(), "-") for key in keys]
+        + [visit(CONTACTS, *keys[0], "-", "0")],
+        COURT_DEFAULTS: [visit(COURT_DEFAULTS, *keys[0])],
+    }
+    for table, own in rows.items():
+        write_file(tmp_path / "inbox" / table.name / "0.parquet", table, own)
+    streams = arriving_files(spark, str(tmp_path / "inbox"), rows)
+    sink = StoreSink(str(tmp_path / "store"))
+    with rows_moved(spark, tmp_path / "log") as moved:
+        companies.keep_status_current(streams, sink).awaitTermination()
+    defined = defined_rows(write_tables(tmp_path / "whole", rows), "company_features")
+    assert_same_rows(
+        Store(spark, sink.path).read(companies.STATUS_TABLE),
+        [[row[column] for column in (*KEYS, *companies.STATUS_FEATURES)] for row in defined],
+    )
+    assert moved["bytes"] < 1.5 * n * length
