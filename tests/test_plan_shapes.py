@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmscore.operators import joins
 from firmscore.plans import audits, cleaning, features, history, identity, profile, sketches
-from firmscore.schema import CHANGES, COMPANY_TABLES, CONTACTS, REGISTRY
+from firmscore.schema import CHANGES, COMPANY_TABLES, CONTACTS, RECORD_TABLES, REGISTRY
 from firmscore.sources.tables import FrameSource
 from tests.support import final_plan, rows_moved, visit, write_tables
 
@@ -150,3 +150,11 @@ def test_a_profile_shuffles_few_bytes_per_company(large, tmp_path):
     defaults = [(row.execute_type, row.execute_persons_num) for row in rows]
     assert defaults == [("some text", 1)] * 10_000
     assert moved["bytes"] < 650 * 10_000
+
+
+def test_records_that_are_grouped_by_name_are_joined_by_name_in_place(large, tmp_path):
+    source = seen_once(large, 2000, [REGISTRY, *RECORD_TABLES])
+    with rows_moved(large, tmp_path / "log") as moved:
+        rows = profile.company_profile_by_name(large, source).collect()
+    assert [(row.senior_manager_num, row.company_email) for row in rows] == [(1, None)] * 2000
+    assert moved["shuffled"] <= 13 * 2000
