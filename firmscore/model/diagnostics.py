@@ -7,9 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscore.model.dataset import label_features, model_matrix
+from firmscore.model.dataset import model_matrix
 from firmscore.model.fitting import PREDICTION, WEIGHT, feature_vector, residual
-from firmscore.model.provision import model_and_features, saved_model
+from firmscore.model.provision import model_and_features, model_and_labelled, saved_model
 from firmscore.model.saved import COMPANY_SCORE, ScoringModel
 from firmscore.model.splits import TEST, TRAIN, on_side, with_splits
 from firmscore.operators.frames import literal_table
@@ -18,8 +18,8 @@ from firmscore.operators.ranking import ROWS_BEFORE, with_rows_before
 from firmscore.plans.features import CAPITAL_CLASS, STATE
 from firmscore.plans.labels import SCORE
 from firmscore.plans.lookups import INDUSTRIES
-from firmscore.schema import KEYS, LABELS
-from firmscore.sources.tables import SourceLike, read_table
+from firmscore.schema import KEYS
+from firmscore.sources.tables import SourceLike
 from firmscore.sources.workspace import materialize
 
 SECTOR = INDUSTRIES.feature
@@ -156,6 +156,5 @@ def _place_in(scope: Column) -> Column:
 def _model_and_labelled(
     spark: SparkSession, source: SourceLike, model_path: str | None
 ) -> tuple[ScoringModel, DataFrame]:
-    label_lines = read_table(spark, source, LABELS)
-    model, features = model_and_features(spark, source, model_path)
-    return model, with_splits(label_features(features, label_lines))
+    model, labelled = model_and_labelled(spark, source, model_path)
+    return model, with_splits(labelled)
