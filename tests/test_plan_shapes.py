@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmscore.operators import joins
 from firmscore.plans import audits, cleaning, features, history, identity, profile, sketches
 from firmscore.schema import CHANGES, COMPANY_TABLES, CONTACTS, RECORD_TABLES, REGISTRY
-from firmscore.sources.tables import FrameSource
+from firmscore.sources.tables import FrameSource, read_tables
 from tests.support import final_plan, rows_moved, visit, write_tables
 
 
@@ -158,3 +158,33 @@ def test_records_that_are_grouped_by_name_are_joined_by_name_in_place(large, tmp
         rows = profile.company_profile_by_name(large, source).collect()
     assert [(row.senior_manager_num, row.company_email) for row in rows] == [(1, None)] * 2000
     assert moved["shuffled"] <= 13 * 2000
+
+
+def visited_hourly(session, company: str, n_records: int) -> FrameSource:
+    """100 companies whose changes each stem from a visit of their own and were loaded twice."""
+    changes = session.range(0, n_records, 1, 2).selectExpr(
+        f"string({company}) AS chanle_id",
+        f"concat('firm ', {company}) AS company_name",
+        "string(timestampadd(HOUR, id, TIMESTAMP_NTZ '2000-01-01')) AS company_gather_time",
+        "'2015-01-01' AS change_time",
+    )
+    tables = seen_once(session, 100, [REGISTRY]).frames
+    return FrameSource(tables | {CHANGES: changes.union(changes)})
+
+
+def test_all_visits_to_a_company_leave_the_first_shuffle_as_one_row(large, tmp_path):
+    tables = read_tables(large, visited_hourly(large, "id % 100", 10_000), COMPANY_TABLES)
+    with rows_moved(large, tmp_path / "log") as moved:
+        rows = profile.build_profile(tables, counted_only=features.COUNTED_ONLY).collect()
+    assert [row.business_change_num for row in rows] == [100] * 100
+    assert moved["shuffled"] < 1.1 * 20_000
+
+
+@pytest.mark.parametrize("counted_only", [(), features.COUNTED_ONLY], ids=["described", "counted"])
+def test_the_records_of_a_hot_id_are_counted_exactly_by_many_tasks(large, counted_only):
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tables = read_tables(large, visited_hourly(large, "id % 1", 50_000), [REGISTRY, CHANGES])
+    tasks = profile.summarize_satellites(tables, counted_only).select(F.spark_partition_id())
+    assert tasks.distinct().count() > 10
+    rows = profile.build_profile(tables, counted_only=counted_only).collect()
+    assert sorted(row.business_change_num for row in rows) == [0] * 99 + [50_000]
