@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from firmscore.operators import joins
 from firmscore.plans import audits, cleaning, features, history, identity, profile, sketches
-from firmscore.schema import CHANGES, COMPANY_TABLES, CONTACTS, RECORD_TABLES, REGISTRY
+from firmscore.schema import (
+    CHANGES,
+    COMPANY_TABLES,
+    CONTACTS,
+    RECORD_TABLES,
+    REGISTRY,
+    STANDARD_CODES,
+)
 from firmscore.sources.tables import FrameSource, read_tables
 from tests.support import final_plan, rows_moved, visit, write_tables
 
@@ -188,3 +195,15 @@ def test_the_records_of_a_hot_id_are_counted_exactly_by_many_tasks(large, counte
     assert tasks.distinct().count() > 10
     rows = profile.build_profile(tables, counted_only=counted_only).collect()
     assert sorted(row.business_change_num for row in rows) == [0] * 99 + [50_000]
+
+
+def test_features_by_name_carry_contact_texts_only_while_they_break_ties(large, tmp_path):
+    tables = seen_once(large, 2000, [REGISTRY, CONTACTS]).frames
+    long_text = F.concat(*(F.sha2(F.concat("chanle_id", F.lit(f":{n}")), 512) for n in range(8)))
+    texts = {"company_email": long_text, "company_telephone": F.lit("-")}
+    tables[CONTACTS] = tables[CONTACTS].withColumns(texts)
+    tables[STANDARD_CODES] = large.createDataFrame([], STANDARD_CODES.schema)
+    with rows_moved(large, tmp_path / "log") as moved:
+        rows = features.company_features_by_name(large, FrameSource(tables)).collect()
+    assert [(row.is_email, row.is_telephone, row.is_web_site) for row in rows] == [(1, 0, 1)] * 2000
+    assert moved["bytes"] < 3 * 1024 * 2000
