@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmscore.plans.cleaning import companies_of
 from firmscore.plans.features import AGE, build_features, feature
-from firmscore.plans.labelled import for_labelled_companies
+from firmscore.plans.labelled import for_labelled_companies, possibly_labelled
 from firmscore.plans.labels import SCORE, count_malformed, join_labels, labels_of
 from firmscore.plans.lookups import code_lookups
 from firmscore.schema import ALL_TABLES, FEATURES, ID, KEYS, LABELS, NAME, REGISTRY, STANDARD_CODES
@@ -79,7 +79,8 @@ class TrainingSet:
 
 def label_features(features: DataFrame, label_lines: DataFrame) -> DataFrame:
     """One row per label of a company, with its unscaled features. Repeated labels each keep one."""
-    return join_labels(labels_of(label_lines), features).select(*KEYS, SCORE, *FEATURES)
+    candidates = possibly_labelled(features, label_lines)
+    return join_labels(labels_of(label_lines), candidates).select(*KEYS, SCORE, *FEATURES)
 
 
 def age_statistics(labelled: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmscore.model import dataset
 from firmscore.plans import labelled
-from firmscore.schema import CHANGES, LABEL_LINE, LABELS, REGISTRY
+from firmscore.schema import CHANGES, FEATURES, LABEL_LINE, LABELS, REGISTRY
+from firmscore.sources.tables import read_table
 from tests.support import assert_as_defined, rows_moved, visit, write_tables
 
 N_COMPANIES = 4000
@@ -47,3 +49,11 @@ def test_training_shuffles_few_records_of_unlabelled_companies(large, few_labels
 
 def test_shared_names_and_odd_rows_reach_the_labelled_companies(large, dirty, tmp_path):
     assert_as_defined(dataset.training_set(large, dirty, str(tmp_path)), dirty, "training_set")
+
+
+def test_the_label_join_shuffles_few_unlabelled_feature_rows(large, few_labels, tmp_path):
+    table = read_table(large, few_labels, REGISTRY).withColumns(dict.fromkeys(FEATURES, F.lit(0)))
+    with rows_moved(large, tmp_path / "log") as moved:
+        rows = dataset.label_features(table, read_table(large, few_labels, LABELS)).collect()
+    assert sorted(int(row.chanle_id) for row in rows) == list(range(0, N_COMPANIES, 100))
+    assert moved["shuffled"] < N_COMPANIES / 4
