@@ -34,7 +34,7 @@ def boosting_curve(
     `is_best` marks the fewest trees that reach the lowest test error.
     """
     model, labelled = _model_and_labelled(spark, source, model_path)
-    rows = model_matrix(materialize(labelled, "labelled"), model.scaling)
+    rows = model_matrix(labelled, model.scaling)
 
     def errors_on(side: str) -> list[float | None]:
         examples = rows.where(on_side(side)).select(
