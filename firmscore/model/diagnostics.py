@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscore.model.dataset import model_matrix
@@ -117,7 +117,8 @@ def rank_scores(scores: DataFrame) -> DataFrame:
     """The scored companies with their `overall_rank`, `industry_rank` and `decile`.
 
     Rank 1 and decile 1 are the best, and equal scores share them. Distinct scores are ranked once
-    in each sector and once in a scope that holds all sectors, and the ranks are joined back.
+    in each sector and once in a scope that holds all sectors. One join brings back all ranks of a
+    score, so the companies are shuffled only once.
     """
     scopes = {"overall_rank": F.lit(-1), "industry_rank": F.col(SECTOR)}
     counts = (
@@ -125,17 +126,18 @@ def rank_scores(scores: DataFrame) -> DataFrame:
         .groupBy("scope", COMPANY_SCORE)
         .count()
     )
-    ranks = with_rows_before(counts, F.desc(COMPANY_SCORE), within=["scope"]).select(
-        _place_in(F.col("scope")), F.col(ROWS_BEFORE) + 1
+    scoped_rank = F.struct("scope", F.col(ROWS_BEFORE) + 1)
+    ranks = (
+        with_rows_before(counts, F.desc(COMPANY_SCORE), within=["scope"])
+        .groupBy(COMPANY_SCORE)
+        .agg(F.map_from_entries(F.collect_list(scoped_rank)).alias("_ranks"))
     )
-    ranked = scores
-    for rank, scope in scopes.items():
-        ranked = ranked.withColumn("_place", _place_in(scope))
-        ranked = join_many_to_one(ranked, ranks.toDF("_place", rank), "_place")
     return (
-        ranked.withColumn("_n", scores.agg(F.count("*")).scalar())
+        join_many_to_one(scores, ranks, COMPANY_SCORE)
+        .withColumns({rank: F.col("_ranks")[scope] for rank, scope in scopes.items()})
+        .withColumn("_n", scores.agg(F.count("*")).scalar())
         .withColumn("decile", F.expr("CAST(10 * (overall_rank - 1) DIV _n + 1 AS int)"))
-        .drop("_place", "_n")
+        .drop("_ranks", "_n")
     )
 
 
@@ -148,11 +150,6 @@ def score_ranking(
     return rank_scores(materialize(scores, "scores"))
 
 
-def _place_in(scope: Column) -> Column:
-    """A score and scope as one join key. Adding zero gives -0.0 the same text as 0.0."""
-    return F.concat_ws(":", F.col(COMPANY_SCORE) + 0.0, scope)
-
-
 def _model_and_labelled(
     spark: SparkSession, source: SourceLike, model_path: str | None
 ) -> tuple[ScoringModel, DataFrame]:

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from firmscore.model.diagnostics import rank_scores
 from firmscore.operators import joins
 from firmscore.plans import audits, cleaning, features, history, identity, profile, sketches
 from firmscore.schema import (
@@ -207,3 +208,15 @@ def test_features_by_name_carry_contact_texts_only_while_they_break_ties(large,
         rows = features.company_features_by_name(large, FrameSource(tables)).collect()
     assert [(row.is_email, row.is_telephone, row.is_web_site) for row in rows] == [(1, 0, 1)] * 2000
     assert moved["bytes"] < 3 * 1024 * 2000
+
+
+def test_ranking_shuffles_each_company_once_and_splits_a_common_score(large, tmp_path):
+    scores = large.range(0, 30_000, 1, 8).selectExpr(
+        "md5(string(id)) AS chanle_id",
+        "int(id % 2) AS category_class",
+        "if(id % 3 = 0, 0, id % 100) / 7 AS company_score",
+    )
+    with rows_moved(large, tmp_path / "log") as moved:
+        plan = final_plan(rank_scores(scores))
+    assert "skew=true" in plan
+    assert moved["shuffled"] < 1.2 * 30_000
