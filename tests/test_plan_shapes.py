@@ -220,3 +220,10 @@ def test_ranking_shuffles_each_company_once_and_splits_a_common_score(large, tmp
         plan = final_plan(rank_scores(scores))
     assert "skew=true" in plan
     assert moved["shuffled"] < 1.2 * 30_000
+
+
+def test_counted_records_are_shuffled_without_table_names_or_unused_slots(large):
+    tables = read_tables(large, seen_once(large, 10), features.COUNTED_ONLY)
+    counts = profile.summarize_satellites(tables, features.COUNTED_ONLY)
+    assert not re.search("source_table|attribute_[23]", final_plan(counts))
+    assert [row.senior_managers.n_records for row in counts.collect()] == [1] * 10
