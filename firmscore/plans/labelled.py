@@ -37,6 +37,8 @@ def for_labelled_companies(tables: Tables) -> Tables:
     ids = BloomFilter.of(rated.candidates(tables[REGISTRY]).select(ID), n_words).materialized()
     names = BloomFilter.of(ids.candidates(pairs).select(NAME), n_words).materialized()
     needed = {table: names.candidates(tables[table]) for table in SATELLITES}
+    # All keys and times stay, as they decide which companies exist and what fills a missing time.
+    needed[REGISTRY] = rated.blank_others(tables[REGISTRY], REGISTRY.attributes)
     return dict(tables) | needed
 
 

@@ -57,3 +57,9 @@ def test_the_label_join_shuffles_few_unlabelled_feature_rows(large, few_labels,
         rows = dataset.label_features(table, read_table(large, few_labels, LABELS)).collect()
     assert sorted(int(row.chanle_id) for row in rows) == list(range(0, N_COMPANIES, 100))
     assert moved["shuffled"] < N_COMPANIES / 4
+
+
+def test_training_shuffles_few_attributes_of_unlabelled_companies(large, few_labels, tmp_path):
+    with rows_moved(large, tmp_path / "log") as moved:
+        assert dataset.read_training_set(large, few_labels).rows.count() == 40
+    assert moved["bytes"] < 100 * N_COMPANIES
