@@ -7,11 +7,12 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from firmscore.model import dataset
+from firmscore.model import dataset, diagnostics, provision
+from firmscore.model.fitting import BoostingSettings
 from firmscore.plans import labelled
 from firmscore.schema import CHANGES, FEATURES, LABEL_LINE, LABELS, REGISTRY
 from firmscore.sources.tables import read_table
-from tests.support import assert_as_defined, rows_moved, visit, write_tables
+from tests.support import assert_as_defined, assert_same_rows, rows_moved, visit, write_tables
 
 N_COMPANIES = 4000
 
@@ -63,3 +64,12 @@ def test_training_shuffles_few_attributes_of_unlabelled_companies(large, few_lab
     with rows_moved(large, tmp_path / "log") as moved:
         assert dataset.read_training_set(large, few_labels).rows.count() == 40
     assert moved["bytes"] < 100 * N_COMPANIES
+
+
+def test_calibrating_a_saved_model_shuffles_as_little(large, few_labels, tmp_path, monkeypatch):
+    monkeypatch.setattr(provision, "DEFAULT_SETTINGS", BoostingSettings(n_trees=2))
+    model_path = str(tmp_path / "model")
+    with_fit = diagnostics.score_calibration(large, few_labels, model_path).collect()
+    with rows_moved(large, tmp_path / "log") as moved:
+        assert_same_rows(diagnostics.score_calibration(large, few_labels, model_path), with_fit)
+    assert with_fit and moved["shuffled"] < 7 * N_COMPANIES
